@@ -1,0 +1,31 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by ``join_bounded``.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_bounded(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join, broadcasting ``right`` only when it is proven to hold at most ``max_rows`` rows.
+
+    Beyond that the join is left to Spark: a sort-merge join whose hot keys
+    adaptive execution splits at run time.
+    """
+    if has_at_most(right, max_rows):
+        right = F.broadcast(right)
+    return left.join(right, on, how)
