@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import MULTILINE_SOURCES, SOURCE_SCHEMAS, raw_table_name
 
+# Marker that never occurs in data.  Readers use it as the null token, so an
+# unquoted empty field still reads as null while a quoted "" reads as an empty
+# string; writers keep the default (null as an empty field).
+NO_NULL_TOKEN = "\u0000\u2400null\u2400\u0000"
+
 # CSV options shared by readers and writers: quotes inside a field are doubled,
 # and spaces around values are data, not padding.
 CSV_OPTIONS = {
@@ -36,7 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False,
     ``multiline`` lets quoted fields hold line breaks; such files are read
     one task per file, so only sources that need it should set it.
     """
-    opts = {**CSV_OPTIONS, "multiLine": str(bool(multiline)).lower(), **options}
+    opts = {**CSV_OPTIONS, "nullValue": NO_NULL_TOKEN, "multiLine": str(bool(multiline)).lower(),
+            **options}
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
