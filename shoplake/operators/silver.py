@@ -31,24 +31,32 @@ def stamp(df: DataFrame, at=None) -> DataFrame:
 
 def consolidate_orders(orders: DataFrame, items: DataFrame, customers: DataFrame,
                        products: DataFrame, sellers: DataFrame, reviews: DataFrame,
-                       at=None) -> DataFrame:
-    """Clean orders joined to items, reviews, customers, products and sellers.
+                       at=None, payment_summary: DataFrame | None = None) -> DataFrame:
+    """Clean orders joined to customers, items, reviews, products and sellers.
 
     All joins are inner equi-joins, so null keys never match and every
     matching combination is a row: an order with two reviews repeats each of
-    its items twice, and unreviewed orders drop out.  Orders, items and
-    reviews are joined first because they share ``order_id``, so one hash
-    partitioning serves all three; the three dimensions follow.  Spark picks
-    broadcast or sort-merge per dimension from its size, and adaptive
-    execution splits a hot seller or product key at run time.
+    its items twice, and unreviewed orders drop out.
+
+    The join order is chosen for large data.  Customers join the clean
+    orders while those are still one row per order, so the shuffle on
+    ``customer_id`` moves narrow rows.  Items and reviews (and, when given,
+    the per-order ``payment_summary``, which keeps only paid orders and adds
+    ``total_pago``) then join on ``order_id`` under one hash partitioning.
+    Products and sellers come last; Spark broadcasts them when small and
+    adaptive execution splits a hot seller or product key otherwise.
     """
-    wide = (clean_orders(orders.select(*columns("orders")))
+    per_order = (clean_orders(orders.select(*columns("orders")))
+                 .join(customers.select(*columns("customers")), "customer_id"))
+    if payment_summary is not None:
+        per_order = per_order.join(payment_summary.select("order_id", "total_pago"), "order_id")
+    wide = (per_order
             .join(items.select(*columns("order_items")), "order_id")
             .join(reviews.select("order_id", *REVIEW_COLUMNS), "order_id")
-            .join(customers.select(*columns("customers")), "customer_id")
             .join(products.select(*columns("products")), "product_id")
             .join(sellers.select(*columns("sellers")), "seller_id"))
-    return stamp(wide, at).select(*CONSOLIDATED_COLUMNS)
+    out = CONSOLIDATED_COLUMNS if payment_summary is None else CONSOLIDATED_COLUMNS[:-1] + ["total_pago"]
+    return (stamp(wide, at) if payment_summary is None else wide).select(*out)
 
 
 def summarize_payments(payments: DataFrame, at=None) -> DataFrame:

@@ -22,7 +22,7 @@ from ..operators import gold, silver
 from ..session import run_folder
 from ..sources.catalog import Warehouse
 from ..sources.export import export_gold, read_export
-from ..sources.raw import Sources, extract_path, read_extract
+from ..sources.raw import Sources, extract_path, load_sources, read_extract
 from ..sources.schemas import SOURCE_SCHEMAS, columns
 from .bronze import BRONZE, ingest
 from .summaries import scratch_warehouse
@@ -146,12 +146,31 @@ def restart_interrupted_refresh(spark: SparkSession, source_dir: str, stop_at: s
 EXPORT_SCHEMA = "table_name string, rows_written bigint"
 
 
+def build_silver_and_gold(spark: SparkSession, sources: Sources, warehouse: Warehouse) -> None:
+    """Write the two silver tables, then the three gold tables built from them."""
+    wide = silver.consolidate_orders(sources.orders, sources.order_items, sources.customers,
+                                     sources.products, sources.sellers, sources.reviews)
+    warehouse.write(wide, "silver", "orders_consolidated")
+    warehouse.write(silver.summarize_payments(sources.payments), "silver", "payments_summary")
+    paid = silver.paid_rows(warehouse.read(spark, "silver", "orders_consolidated"),
+                            warehouse.read(spark, "silver", "payments_summary"))
+    builders = {"customer_summary": gold.customer_summary, "product_summary": gold.product_summary,
+                "seller_summary": gold.seller_summary}
+    for table in GOLD_TABLES:
+        warehouse.write(builders[table](paid), "gold", table)
+
+
 def export_gold_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                     fmt: str = "parquet") -> DataFrame:
-    """Build the gold summaries and publish them as CSV; reports rows per export."""
+    """Build the gold summaries and publish them as CSV; reports rows per export.
+
+    Silver is written once and the three gold tables read it, so the wide
+    join runs a single time.
+    """
     warehouse = scratch_warehouse(spark, "export_gold")
     out_dir = out_dir or run_folder(spark, "gold_exports")
-    refresh_all_layers(spark, source_dir, warehouse, export_dir=out_dir, fmt=fmt)
+    build_silver_and_gold(spark, load_sources(spark, source_dir, fmt), warehouse)
+    export_gold({t: warehouse.read(spark, "gold", t) for t in GOLD_TABLES}, out_dir)
     counts = []
     for table in GOLD_TABLES:
         schema = warehouse.read(spark, "gold", table).schema

@@ -41,7 +41,10 @@ def wide_rows(src: Sources, at=None) -> DataFrame:
 
 
 def paid_wide_rows(src: Sources) -> DataFrame:
-    return silver.paid_rows(wide_rows(src), silver.summarize_payments(src.payments))
+    """Wide rows of paid orders with ``total_pago``, the payment join done per order."""
+    return silver.consolidate_orders(src.orders, src.order_items, src.customers, src.products,
+                                     src.sellers, src.reviews,
+                                     payment_summary=silver.summarize_payments(src.payments))
 
 
 # --- silver ---------------------------------------------------------------
