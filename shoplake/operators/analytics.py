@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import line_revenue, normalized_status, utc_date, utc_month
+from ..session import materialize
 from .cleaning import clean_orders
 from .joins import join_bounded
 from .ranking import count_beyond, quintile_score
@@ -53,6 +54,12 @@ def person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .join(person_of_customer(customers), "customer_id"))
 
 
+def order_spend(items: DataFrame) -> DataFrame:
+    """(order_id, order_spend): summed line revenue of each order's item rows, repeats included."""
+    return (items.select("order_id", "price", "freight_value")
+            .groupBy("order_id").agg(F.sum(line_revenue()).alias("order_spend")))
+
+
 def customer_rfm_scores(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per person, scored 1-5 by rank.
 
@@ -62,17 +69,16 @@ def customer_rfm_scores(orders: DataFrame, items: DataFrame, customers: DataFram
     """
     clean = clean_orders(orders)
     as_of = clean.agg(F.max("order_purchase_timestamp")).scalar()
-    placed = person_orders(orders, customers)
-    spend = (placed.select("order_id").join(items.select("order_id", "price", "freight_value"), "order_id")
-             .groupBy("order_id").agg(F.sum(line_revenue()).alias("order_spend")))
-    people = (placed.join(spend, "order_id", "left")
-              .groupBy("customer_unique_id")
-              .agg(F.max("order_purchase_timestamp").alias("last_purchase"),
-                   F.count_distinct("order_id").alias("frequency"),
-                   F.coalesce(F.sum("order_spend"), F.lit(0)).cast("decimal(21,2)").alias("monetary"))
-              .withColumn("recency_days",
-                          F.floor((F.unix_micros(as_of) - F.unix_micros("last_purchase"))
-                                  / F.lit(SECONDS_PER_DAY * 1_000_000)).cast("int")))
+    people = materialize(
+        person_orders(orders, customers)
+        .join(order_spend(items), "order_id", "left")
+        .groupBy("customer_unique_id")
+        .agg(F.max("order_purchase_timestamp").alias("last_purchase"),
+             F.count_distinct("order_id").alias("frequency"),
+             F.coalesce(F.sum("order_spend"), F.lit(0)).cast("decimal(21,2)").alias("monetary"))
+        .withColumn("recency_days",
+                    F.floor((F.unix_micros(as_of) - F.unix_micros("last_purchase"))
+                            / F.lit(SECONDS_PER_DAY * 1_000_000)).cast("int")))
     population = people.agg(F.count(F.lit(1))).scalar()
     scored = people
     for value, larger_is_worse, score in (("recency_days", True, "r_score"),
@@ -96,12 +102,14 @@ def cohort_retention_monthly(orders: DataFrame, customers: DataFrame) -> DataFra
               .select("customer_unique_id",
                       F.trunc(utc_date("order_purchase_timestamp"), "month").alias("month"))
               .distinct())
-    first = months.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (months.join(first, "customer_unique_id")
+    # Windows here run over one person's months, or one cohort's offsets: small by construction.
+    person = Window.partitionBy("customer_unique_id")
+    active = (months.withColumn("cohort_month", F.min("month").over(person))
               .withColumn("month_offset", F.months_between("month", "cohort_month").cast("int"))
               .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active")))
-    return (active.join(sizes, "cohort_month")
+    # Every member buys in the cohort month itself, so offset 0 counts the whole cohort.
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_size", size)
             .select(F.date_format("cohort_month", "yyyy-MM").alias("cohort"), "month_offset",
                     "cohort_size", "active",
                     (F.col("active") / F.col("cohort_size")).cast("double").alias("retention")))
@@ -109,10 +117,7 @@ def cohort_retention_monthly(orders: DataFrame, customers: DataFrame) -> DataFra
 
 def repeat_buyers(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """People with two or more clean orders: first and last purchase, item spend."""
-    placed = person_orders(orders, customers)
-    spend = (placed.select("order_id").join(items.select("order_id", "price", "freight_value"), "order_id")
-             .groupBy("order_id").agg(F.sum(line_revenue()).alias("order_spend")))
-    return (placed.join(spend, "order_id", "left")
+    return (person_orders(orders, customers).join(order_spend(items), "order_id", "left")
             .groupBy("customer_unique_id")
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.min("order_purchase_timestamp").alias("first_purchase"),
@@ -131,8 +136,9 @@ def customer_address_history(orders: DataFrame, customers: DataFrame) -> DataFra
              .agg(F.min("order_purchase_timestamp").alias("first_seen"),
                   F.max("order_purchase_timestamp").alias("last_seen"),
                   F.count_distinct("order_id").alias("orders")))
-    latest = spans.groupBy("customer_unique_id").agg(F.max("last_seen").alias("_latest"))
-    return (spans.join(latest, "customer_unique_id")
+    # One row per person and ZIP: a person's window holds only their ZIP prefixes.
+    latest = F.max("last_seen").over(Window.partitionBy("customer_unique_id"))
+    return (spans.withColumn("_latest", latest)
             .withColumn("is_current", F.coalesce(F.col("last_seen") == F.col("_latest"), F.lit(False)))
             .select("customer_unique_id", "customer_zip_code_prefix", "first_seen", "last_seen",
                     "orders", "is_current"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def _order(col: str, worse_first: bool) -> Column:
     c = F.col(col)
@@ -31,7 +33,8 @@ def count_beyond(df: DataFrame, col: str, larger_is_worse: bool,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = _order(col, larger_is_worse)
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    placed = counts.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
+    # Stored once: both uses below must see the same range boundaries.
+    placed = materialize(counts.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id()))
     before_in_part = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = placed.withColumn("_local", F.coalesce(F.sum("_n").over(before_in_part), F.lit(0)))
     # One row per partition: how many rows all earlier partitions hold.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import report
+from ..session import materialize
 from ..sources.raw import load_sources
 from . import sql_parts as q
 from .summaries import customer_summary_of, paid_wide_rows
@@ -38,9 +39,38 @@ ORDER BY CAST(total_revenue AS DECIMAL(38,10)) / total_orders DESC NULLS LAST, s
 LIMIT 1"""
 
 
+EXECUTIVE_SUMMARY_SQL = "WITH " + q.GOLD_CTE + f""",
+top_category AS (
+  SELECT product_category_name AS label, CAST(sum(total_revenue) AS DECIMAL(38,2)) AS value
+  FROM product_summary GROUP BY product_category_name
+  ORDER BY value DESC NULLS LAST, label ASC NULLS LAST LIMIT 3),
+top_state AS (
+  SELECT customer_state AS label, CAST(sum(total_orders) AS DECIMAL(38,2)) AS value
+  FROM customer_summary GROUP BY customer_state ORDER BY value DESC NULLS LAST, label ASC NULLS LAST LIMIT 1),
+top_seller AS (
+  SELECT seller_id AS label, CAST(total_revenue * 100 AS HUGEINT) AS cents, total_orders
+  FROM seller_summary WHERE total_orders >= 10
+  ORDER BY CAST(total_revenue AS DOUBLE) / total_orders DESC NULLS LAST, seller_id ASC NULLS LAST LIMIT 1)
+SELECT 'total_customers' AS metric, 1 AS rank, CAST(NULL AS VARCHAR) AS label,
+       CAST(count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS DECIMAL(38,2)) AS value
+FROM customer_summary
+UNION ALL
+SELECT 'total_revenue', 1, NULL, CAST(sum(total_revenue) AS DECIMAL(38,2)) FROM customer_summary
+UNION ALL
+SELECT 'top_category', CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, label ASC NULLS LAST) AS INT), label, value
+FROM top_category
+UNION ALL
+SELECT 'top_state', 1, label, value FROM top_state
+UNION ALL
+SELECT 'top_seller', 1, label, CAST({q.half_even_cents('cents', 'total_orders')} * 0.01 AS DECIMAL(38,2))
+FROM top_seller"""
+
+
 def _gold(spark: SparkSession, source_dir: str):
-    paid = paid_wide_rows(load_sources(spark, source_dir))
-    return gold.customer_summary(paid), gold.product_summary(paid), gold.seller_summary(paid)
+    """The three gold summaries, each stored once, from one stored copy of the paid rows."""
+    paid = materialize(paid_wide_rows(load_sources(spark, source_dir)))
+    return (materialize(gold.customer_summary(paid)), materialize(gold.product_summary(paid)),
+            materialize(gold.seller_summary(paid)))
 
 
 def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:

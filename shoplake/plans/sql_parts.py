@@ -62,8 +62,7 @@ def half_up_int_mean_cents(expr: str) -> str:
     return f"((200 * sum({expr}) + count({expr})) // (2 * count({expr})))"
 
 
-CUSTOMER_SUMMARY_CTE = PAID_CTE + f""",
-customer_summary AS (
+CUSTOMER_SUMMARY_DEF = f"""customer_summary AS (
   SELECT customer_id, customer_city, customer_state,
          count(order_id) AS total_orders,
          CAST(sum(price + freight_value) AS DECIMAL(21,2)) AS total_revenue,
@@ -72,8 +71,7 @@ customer_summary AS (
               THEN CAST({half_up_int_mean_cents('review_score')} * 0.01 AS DECIMAL(3,2)) END AS avg_review_score
   FROM paid GROUP BY customer_id, customer_city, customer_state)"""
 
-PRODUCT_SUMMARY_CTE = PAID_CTE + f""",
-product_summary AS (
+PRODUCT_SUMMARY_DEF = f"""product_summary AS (
   SELECT product_category_name,
          count(order_item_id) AS total_units_sold,
          CAST(sum(price + freight_value) AS DECIMAL(21,2)) AS total_revenue,
@@ -81,11 +79,22 @@ product_summary AS (
          {half_up_money_mean('freight_value', 'DECIMAL(11,2)')} AS avg_freight_value
   FROM paid GROUP BY product_category_name)"""
 
-SELLER_SUMMARY_CTE = PAID_CTE + f""",
-seller_summary AS (
+SELLER_SUMMARY_DEF = f"""seller_summary AS (
   SELECT seller_id, seller_city, seller_state,
          count(DISTINCT order_id) AS total_orders,
          CAST(sum(total_pago) AS DECIMAL(30,2)) AS total_revenue,
          CASE WHEN count(review_score) > 0
               THEN CAST({half_up_int_mean_cents('review_score')} AS DOUBLE) / 100 END AS avg_review_score
   FROM paid GROUP BY seller_id, seller_city, seller_state)"""
+
+CUSTOMER_SUMMARY_CTE = PAID_CTE + ",\n" + CUSTOMER_SUMMARY_DEF
+PRODUCT_SUMMARY_CTE = PAID_CTE + ",\n" + PRODUCT_SUMMARY_DEF
+SELLER_SUMMARY_CTE = PAID_CTE + ",\n" + SELLER_SUMMARY_DEF
+GOLD_CTE = PAID_CTE + ",\n" + CUSTOMER_SUMMARY_DEF + ",\n" + PRODUCT_SUMMARY_DEF + ",\n" + SELLER_SUMMARY_DEF
+
+
+def half_even_cents(cents: str, divisor: str) -> str:
+    """cents / divisor rounded half to even, in cents (non-negative integers)."""
+    q, r = f"({cents}) // ({divisor})", f"({cents}) % ({divisor})"
+    return (f"(CASE WHEN 2 * {r} > ({divisor}) THEN {q} + 1 "
+            f"WHEN 2 * {r} = ({divisor}) THEN {q} + ({q}) % 2 ELSE {q} END)")

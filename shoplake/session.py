@@ -67,3 +67,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame reading it.
+
+    Use it where one intermediate result feeds several later steps: the
+    steps then read the stored rows instead of recomputing the whole plan,
+    and a lost executor cannot make two readers see different results.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -23,6 +23,7 @@ CASES = [
     (headlines.top_state_by_orders, headlines.TOP_STATE_BY_ORDERS_SQL),
     (headlines.top_seller_by_order_value, headlines.TOP_SELLER_BY_ORDER_VALUE_SQL),
     (headlines.table_preview, headlines.TABLE_PREVIEW_SQL),
+    (headlines.executive_summary, headlines.EXECUTIVE_SUMMARY_SQL),
 ]
 
 
