@@ -380,3 +380,40 @@ def review_answer_lag(reviews: DataFrame) -> DataFrame:
                  F.avg("lag").alias("avg_lag_hours"))
             .withColumn("unparsed", F.col("reviews") - F.col("parsed"))
             .select("month", "reviews", "parsed", "unparsed", "avg_lag_hours"))
+
+
+# --- further views ----------------------------------------------------------
+
+def seller_review_summary(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: reviews of its clean orders, each review counted once per seller.
+
+    The gold seller summary averages scores over item-by-review rows, so an
+    order with many lines weighs more; here a review counts once for every
+    seller in its order.  low_share is the share of valid scores of 2 or less.
+    """
+    seller_orders = clean_item_rows(orders, items).filter(F.col("seller_id").isNotNull()) \
+        .select("seller_id", "order_id").distinct()
+    valid = (reviews.filter(F.col("order_id").isNotNull() & F.col("review_score").between(1, 5))
+             .select("order_id", "review_score"))
+    return (seller_orders.join(valid, "order_id")
+            .groupBy("seller_id")
+            .agg(F.count_distinct("order_id").alias("reviewed_orders"),
+                 F.count(F.lit(1)).alias("reviews"),
+                 F.avg("review_score").alias("avg_score"),
+                 (F.count_if(F.col("review_score") <= 2) / F.count(F.lit(1))).alias("low_share")))
+
+
+def customer_state_revenue_trend(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly item revenue per customer state, with the previous month's revenue and the change.
+
+    The lag window runs over one state's months, a few dozen rows.
+    """
+    monthly = (clean_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp")
+               .join(state_of(customers, "customer_id", "customer_state"), "customer_id")
+               .join(items.select("order_id", "price", "freight_value"), "order_id")
+               .groupBy("customer_state", utc_month("order_purchase_timestamp").alias("month"))
+               .agg(F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue"),
+                    F.count_distinct("order_id").alias("orders")))
+    previous = F.lag("revenue").over(Window.partitionBy("customer_state").orderBy(F.col("month").asc_nulls_first()))
+    return (monthly.withColumn("previous_revenue", previous)
+            .withColumn("change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(22,2)")))

@@ -356,3 +356,39 @@ GROUP BY 1"""
 def review_answer_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per review month: answer timestamps that parse and mean hours to answer."""
     return A.review_answer_lag(load_sources(spark, source_dir).reviews)
+
+
+SELLER_REVIEW_SUMMARY_SQL = "WITH " + q.CLEAN_ORDERS_CTE + """,
+seller_orders AS (
+  SELECT DISTINCT i.seller_id, o.order_id FROM clean_orders o JOIN shop_order_items i ON i.order_id = o.order_id
+  WHERE i.seller_id IS NOT NULL),
+valid AS (SELECT order_id, review_score FROM shop_reviews
+          WHERE order_id IS NOT NULL AND review_score BETWEEN 1 AND 5)
+SELECT s.seller_id, count(DISTINCT s.order_id) AS reviewed_orders, count(*) AS reviews,
+       avg(v.review_score) AS avg_score, count(*) FILTER (WHERE v.review_score <= 2) / count(*) AS low_share
+FROM seller_orders s JOIN valid v ON v.order_id = s.order_id GROUP BY s.seller_id"""
+
+
+def seller_review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews per seller counted once per order: reviewed orders, mean score, low share."""
+    s = load_sources(spark, source_dir)
+    return A.seller_review_summary(s.orders, s.order_items, s.reviews)
+
+
+CUSTOMER_STATE_REVENUE_TREND_SQL = "WITH " + q.CLEAN_ORDERS_CTE + ",\n" + CUSTOMER_STATE_CTE + f""",
+monthly AS (
+  SELECT c.customer_state, {UTC_MONTH} AS month,
+         CAST(sum(i.price + i.freight_value) AS DECIMAL(21,2)) AS revenue, count(DISTINCT o.order_id) AS orders
+  FROM clean_orders o JOIN cstate c ON c.customer_id = o.customer_id
+  JOIN shop_order_items i ON i.order_id = o.order_id
+  GROUP BY 1, 2)
+SELECT *, lag(revenue) OVER (PARTITION BY customer_state ORDER BY month ASC NULLS FIRST) AS previous_revenue,
+       CAST(revenue - lag(revenue) OVER (PARTITION BY customer_state ORDER BY month ASC NULLS FIRST)
+            AS DECIMAL(22,2)) AS change
+FROM monthly"""
+
+
+def customer_state_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly item revenue per customer state with month-over-month change."""
+    s = load_sources(spark, source_dir)
+    return A.customer_state_revenue_trend(s.orders, s.order_items, s.customers)

@@ -14,11 +14,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are designed for.  Adaptive execution re-plans joins from
+# measured shuffle sizes (late broadcast, partition coalescing) and splits a
+# shuffle partition that is far above the median (a hot seller or order) into
+# several tasks.  Streaming state lives in RocksDB, which spills to disk, since
+# the stateful streams keep one entry per key without a watermark.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

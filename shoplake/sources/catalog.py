@@ -78,8 +78,10 @@ class Warehouse:
         self.ensure_layer(spark, layer)
         name = self.table_name(layer, table)
         if not self.exists(spark, layer, table):
-            (df.limit(0).withColumn(LOAD_ID, _lit_string(load_id))
+            # The first load creates the table with its own partition in one write.
+            (df.withColumn(LOAD_ID, _lit_string(load_id))
              .write.format(self.fmt).mode("append").partitionBy(LOAD_ID).saveAsTable(name))
+            return load_id
         view = f"_load_{uuid.uuid4().hex}"
         df.createOrReplaceTempView(view)
         cols = ", ".join(f"`{c}`" for c in df.columns)

@@ -23,6 +23,8 @@ CASES = [
     (P.order_payment_reconciliation, P.ORDER_PAYMENT_RECONCILIATION_SQL),
     (P.review_word_counts, P.REVIEW_WORD_COUNTS_SQL),
     (P.review_answer_lag, P.REVIEW_ANSWER_LAG_SQL),
+    (P.seller_review_summary, P.SELLER_REVIEW_SUMMARY_SQL),
+    (P.customer_state_revenue_trend, P.CUSTOMER_STATE_REVENUE_TREND_SQL),
 ]
 
 
