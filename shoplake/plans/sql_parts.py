@@ -1,7 +1,7 @@
-"""Common table expressions shared by the reference SQL of several jobs.
+"""Common table expressions shared by the expected-result SQL of several jobs.
 
 They restate the business rules in SQL over the raw extract views, so each
-job's reference query can be read on its own.  The surviving copy of a
+job's expected-result query can be read on its own.  The surviving copy of a
 repeated order is the smallest in column order, nulls first, as in
 ``operators.cleaning.dedupe``.
 """

@@ -134,7 +134,7 @@ def stream_seller_revenue(spark: SparkSession, landing_dir: str, setup: StreamSe
     return latest(log, ["seller_id"]).select("seller_id", "lines", "revenue", "last_shipping_limit")
 
 
-# Reference SQL: what each stream holds once every extract has landed.
+# Expected-result SQL: what each stream holds once every extract has landed.
 STREAM_DAILY_ORDER_COUNTS_SQL = """
 SELECT CAST(order_purchase_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT order_id) AS orders
 FROM shop_orders WHERE order_id IS NOT NULL GROUP BY 1"""

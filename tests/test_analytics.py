@@ -29,10 +29,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_sf001(spark, sf001, duck_sf001, job, sql):
+def test_matches_expected_sql_sf001(spark, sf001, duck_sf001, job, sql):
     assert_same(job(spark, sf001), duck_sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_odd(spark, odd, duck_odd, job, sql):
+def test_matches_expected_sql_odd(spark, odd, duck_odd, job, sql):
     assert_same(job(spark, odd), duck_odd, sql)

@@ -106,8 +106,8 @@ def test_refresh_matches_product_summary(spark, sf001, duck_sf001):
 @pytest.mark.parametrize("stop_at", ["bronze:customers", "silver:payments_summary", "export:gold"])
 def test_restart_after_interruption(spark, sf0001, stop_at):
     warehouse = summaries.scratch_warehouse(spark, "restart_test")
-    reference = refresh.refresh_all_layers(spark, sf0001, summaries.scratch_warehouse(spark, "clean_run"))
-    want = normalize(spark_rows(reference))
+    clean_run = refresh.refresh_all_layers(spark, sf0001, summaries.scratch_warehouse(spark, "clean_run"))
+    want = normalize(spark_rows(clean_run))
 
     def stop(step):
         if step == stop_at:

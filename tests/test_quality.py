@@ -14,7 +14,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     con = request.getfixturevalue(f"duck_{which}")
     assert_same(job(spark, folder), con, sql)
