@@ -58,13 +58,22 @@ class Warehouse:
         return spark.table(self.table_name(layer, table))
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a table of ``layer``; ``overwrite`` replaces, ``append`` adds."""
+              partition_by: list[str] | None = None,
+              bucket_by: tuple[int, list[str]] | None = None) -> str:
+        """Write ``df`` as a table of ``layer``; ``overwrite`` replaces, ``append`` adds.
+
+        ``bucket_by=(n, columns)`` hash-buckets the table (sorted within each
+        bucket); two tables bucketed the same way on a join key join without
+        a shuffle.
+        """
         self.ensure_layer(df.sparkSession, layer)
         name = self.table_name(layer, table)
         writer = df.write.format(self.fmt).mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            buckets, cols = bucket_by
+            writer = writer.bucketBy(buckets, *cols).sortBy(*cols)
         writer.saveAsTable(name)
         return name
 
