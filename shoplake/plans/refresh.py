@@ -34,15 +34,19 @@ STEPS = ([f"bronze:{s}" for s in SOURCE_SCHEMAS]
          + ["export:gold"])
 
 
-def silver_buckets(spark: SparkSession) -> int:
-    """Bucket count of the silver tables: ``shoplake.silver.buckets``, else the shuffle partitions.
-
-    Both silver tables are bucketed by ``order_id`` with this count, so the
-    gold jobs join them without shuffling either side.  Size it so a bucket
-    holds a few hundred megabytes.
+def silver_bucketing(spark: SparkSession) -> tuple[int, list[str]] | None:
+    """Bucketing of the silver tables by ``order_id``, when ``shoplake.silver.buckets`` is set.
+
+    Bucketing both silver tables the same way lets the gold jobs join them
+    without shuffling either side.  It is off by default: a bucketed join
+    cannot split a bucket, so one order holding a large share of the rows
+    would run in a single task, while a shuffled join lets adaptive
+    execution split that partition.  Turn it on where order sizes are known
+    to be bounded, with a count that keeps a bucket to a few hundred
+    megabytes.
     """
-    value = spark.conf.get("shoplake.silver.buckets", None) or spark.conf.get("spark.sql.shuffle.partitions")
-    return int(value)
+    value = spark.conf.get("shoplake.silver.buckets", None)
+    return (int(value), ["order_id"]) if value else None
 
 
 class RefreshInterrupted(RuntimeError):
@@ -99,18 +103,18 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehous
         step(f"bronze:{source}", lambda s=source: ingest(
             spark, s, extract_path(source_dir, s, fmt), warehouse, fmt, load_id=f"{run_id}-{s}"))
 
-    buckets = silver_buckets(spark)
+    buckets = silver_bucketing(spark)
 
     def build_silver_wide() -> None:
         b = bronze_sources(spark, warehouse)
         wide = silver.consolidate_orders(b.orders, b.order_items, b.customers, b.products,
                                          b.sellers, b.reviews)
-        warehouse.write(wide, "silver", "orders_consolidated", bucket_by=(buckets, ["order_id"]))
+        warehouse.write(wide, "silver", "orders_consolidated", bucket_by=buckets)
 
     def build_silver_payments() -> None:
         b = bronze_sources(spark, warehouse)
         warehouse.write(silver.summarize_payments(b.payments), "silver", "payments_summary",
-                        bucket_by=(buckets, ["order_id"]))
+                        bucket_by=buckets)
 
     step("silver:orders_consolidated", build_silver_wide)
     step("silver:payments_summary", build_silver_payments)
@@ -164,10 +168,10 @@ def build_silver_and_gold(spark: SparkSession, sources: Sources, warehouse: Ware
     """Write the two silver tables, then the three gold tables built from them."""
     wide = silver.consolidate_orders(sources.orders, sources.order_items, sources.customers,
                                      sources.products, sources.sellers, sources.reviews)
-    buckets = silver_buckets(spark)
-    warehouse.write(wide, "silver", "orders_consolidated", bucket_by=(buckets, ["order_id"]))
+    buckets = silver_bucketing(spark)
+    warehouse.write(wide, "silver", "orders_consolidated", bucket_by=buckets)
     warehouse.write(silver.summarize_payments(sources.payments), "silver", "payments_summary",
-                    bucket_by=(buckets, ["order_id"]))
+                    bucket_by=buckets)
     paid = silver.paid_rows(warehouse.read(spark, "silver", "orders_consolidated"),
                             warehouse.read(spark, "silver", "payments_summary"))
     builders = {"customer_summary": gold.customer_summary, "product_summary": gold.product_summary,

@@ -51,7 +51,10 @@ def read_extract(spark: SparkSession, path: str, source: str, fmt: str = "csv",
     """Read one raw extract of ``source`` (``orders``, ``reviews``, ...) at ``path``."""
     schema = SOURCE_SCHEMAS[source]
     if fmt == "csv":
-        return read_csv(spark, path, schema, multiline=source in MULTILINE_SOURCES, **options)
+        multiline = source in MULTILINE_SOURCES
+        df = read_csv(spark, path, schema, multiline=multiline, **options)
+        # A multi-line file is read by one task; spread its rows before any further work.
+        return df.repartition(spark.sparkContext.defaultParallelism) if multiline else df
     return spark.read.format(fmt).options(**options).schema(schema).load(path)
 
 
