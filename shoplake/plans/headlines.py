@@ -12,7 +12,7 @@ from .summaries import customer_summary_of, paid_wide_rows
 from ..operators import gold
 
 TOTAL_CUSTOMERS_SQL = "WITH " + q.CUSTOMER_SUMMARY_CTE + """
-SELECT CAST(count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+SELECT CAST(count(DISTINCT customer_id) + coalesce(max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
        AS total_customers
 FROM customer_summary"""
 
@@ -52,7 +52,7 @@ top_seller AS (
   FROM seller_summary WHERE total_orders >= 10
   ORDER BY CAST(total_revenue AS DOUBLE) / total_orders DESC NULLS LAST, seller_id ASC NULLS LAST LIMIT 1)
 SELECT 'total_customers' AS metric, 1 AS rank, CAST(NULL AS VARCHAR) AS label,
-       CAST(count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS DECIMAL(38,2)) AS value
+       CAST(count(DISTINCT customer_id) + coalesce(max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END), 0) AS DECIMAL(38,2)) AS value
 FROM customer_summary
 UNION ALL
 SELECT 'total_revenue', 1, NULL, CAST(sum(total_revenue) AS DECIMAL(38,2)) FROM customer_summary
