@@ -27,11 +27,15 @@ from ..sources.schemas import SOURCE_SCHEMAS, columns
 from .bronze import BRONZE, ingest
 from .summaries import scratch_warehouse
 
-GOLD_TABLES = ("customer_summary", "product_summary", "seller_summary")
+GOLD_BUILDERS = {"customer_summary": gold.customer_summary, "product_summary": gold.product_summary,
+                 "seller_summary": gold.seller_summary}
+GOLD_TABLES = tuple(GOLD_BUILDERS)
+# Step names in the order a refresh runs them.
 STEPS = ([f"bronze:{s}" for s in SOURCE_SCHEMAS]
          + ["silver:orders_consolidated", "silver:payments_summary"]
          + [f"gold:{t}" for t in GOLD_TABLES]
          + ["export:gold"])
+LEDGER = ("ops", "refresh_ledger")
 
 
 def silver_bucketing(spark: SparkSession) -> tuple[int, list[str]] | None:
@@ -53,13 +57,9 @@ class RefreshInterrupted(RuntimeError):
     """Raised by an interruption hook to stop a refresh between or inside steps."""
 
 
-def _ledger_name(warehouse: Warehouse) -> tuple[str, str]:
-    return "ops", "refresh_ledger"
-
-
 def committed_steps(spark: SparkSession, warehouse: Warehouse, run_id: str) -> set[str]:
     """Steps of ``run_id`` already committed (a handful of rows)."""
-    layer, table = _ledger_name(warehouse)
+    layer, table = LEDGER
     if not warehouse.exists(spark, layer, table):
         return set()
     rows = warehouse.read(spark, layer, table).filter(F.col("run_id") == run_id).select("step").collect()
@@ -67,7 +67,7 @@ def committed_steps(spark: SparkSession, warehouse: Warehouse, run_id: str) -> s
 
 
 def _commit(spark: SparkSession, warehouse: Warehouse, run_id: str, step: str) -> None:
-    layer, table = _ledger_name(warehouse)
+    layer, table = LEDGER
     row = spark.createDataFrame([(run_id, step)], "run_id string, step string") \
         .withColumn("committed_at", F.current_timestamp())
     warehouse.write(row, layer, table, mode="append")
@@ -78,6 +78,24 @@ def bronze_sources(spark: SparkSession, warehouse: Warehouse) -> Sources:
     return Sources(**{s: warehouse.read(spark, BRONZE, s).select(*columns(s)) for s in SOURCE_SCHEMAS})
 
 
+def write_silver_wide(sources: Sources, warehouse: Warehouse) -> None:
+    wide = silver.consolidate_orders(sources.orders, sources.order_items, sources.customers,
+                                     sources.products, sources.sellers, sources.reviews)
+    warehouse.write(wide, "silver", "orders_consolidated", bucket_by=silver_bucketing(wide.sparkSession))
+
+
+def write_silver_payments(sources: Sources, warehouse: Warehouse) -> None:
+    summary = silver.summarize_payments(sources.payments)
+    warehouse.write(summary, "silver", "payments_summary", bucket_by=silver_bucketing(summary.sparkSession))
+
+
+def write_gold(spark: SparkSession, warehouse: Warehouse, table: str) -> None:
+    """Build one gold table from the stored silver tables."""
+    paid = silver.paid_rows(warehouse.read(spark, "silver", "orders_consolidated"),
+                            warehouse.read(spark, "silver", "payments_summary"))
+    warehouse.write(GOLD_BUILDERS[table](paid), "gold", table)
+
+
 def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                        export_dir: str | None = None, fmt: str = "parquet", run_id: str | None = None,
                        before_step: Callable[[str], None] | None = None) -> DataFrame:
@@ -103,31 +121,10 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehous
         step(f"bronze:{source}", lambda s=source: ingest(
             spark, s, extract_path(source_dir, s, fmt), warehouse, fmt, load_id=f"{run_id}-{s}"))
 
-    buckets = silver_bucketing(spark)
-
-    def build_silver_wide() -> None:
-        b = bronze_sources(spark, warehouse)
-        wide = silver.consolidate_orders(b.orders, b.order_items, b.customers, b.products,
-                                         b.sellers, b.reviews)
-        warehouse.write(wide, "silver", "orders_consolidated", bucket_by=buckets)
-
-    def build_silver_payments() -> None:
-        b = bronze_sources(spark, warehouse)
-        warehouse.write(silver.summarize_payments(b.payments), "silver", "payments_summary",
-                        bucket_by=buckets)
-
-    step("silver:orders_consolidated", build_silver_wide)
-    step("silver:payments_summary", build_silver_payments)
-
-    builders = {"customer_summary": gold.customer_summary, "product_summary": gold.product_summary,
-                "seller_summary": gold.seller_summary}
+    step("silver:orders_consolidated", lambda: write_silver_wide(bronze_sources(spark, warehouse), warehouse))
+    step("silver:payments_summary", lambda: write_silver_payments(bronze_sources(spark, warehouse), warehouse))
     for table in GOLD_TABLES:
-        def build_gold(t: str = table) -> None:
-            paid = silver.paid_rows(warehouse.read(spark, "silver", "orders_consolidated"),
-                                    warehouse.read(spark, "silver", "payments_summary"))
-            warehouse.write(builders[t](paid), "gold", t)
-        step(f"gold:{table}", build_gold)
-
+        step(f"gold:{table}", lambda t=table: write_gold(spark, warehouse, t))
     step("export:gold", lambda: export_gold(
         {t: warehouse.read(spark, "gold", t) for t in GOLD_TABLES}, export_dir))
     return warehouse.read(spark, "gold", "product_summary")
@@ -166,18 +163,10 @@ EXPORT_SCHEMA = "table_name string, rows_written bigint"
 
 def build_silver_and_gold(spark: SparkSession, sources: Sources, warehouse: Warehouse) -> None:
     """Write the two silver tables, then the three gold tables built from them."""
-    wide = silver.consolidate_orders(sources.orders, sources.order_items, sources.customers,
-                                     sources.products, sources.sellers, sources.reviews)
-    buckets = silver_bucketing(spark)
-    warehouse.write(wide, "silver", "orders_consolidated", bucket_by=buckets)
-    warehouse.write(silver.summarize_payments(sources.payments), "silver", "payments_summary",
-                    bucket_by=buckets)
-    paid = silver.paid_rows(warehouse.read(spark, "silver", "orders_consolidated"),
-                            warehouse.read(spark, "silver", "payments_summary"))
-    builders = {"customer_summary": gold.customer_summary, "product_summary": gold.product_summary,
-                "seller_summary": gold.seller_summary}
+    write_silver_wide(sources, warehouse)
+    write_silver_payments(sources, warehouse)
     for table in GOLD_TABLES:
-        warehouse.write(builders[table](paid), "gold", table)
+        write_gold(spark, warehouse, table)
 
 
 def export_gold_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None,
