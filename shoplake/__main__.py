@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import uuid
 
 from .plans import analytics, bronze, cleaning, exports, headlines, merges, models, quality, refresh, summaries
 from .session import build_session
@@ -52,8 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("shoplake")
     if args.command == "refresh":
         warehouse = Warehouse(root=args.warehouse, env=args.env)
+        run_id = args.run_id or uuid.uuid4().hex
+        print(f"refresh run {run_id} (pass --run-id {run_id} to resume it)")
         refresh.refresh_all_layers(spark, args.source, warehouse, export_dir=args.exports,
-                                   fmt=args.format, run_id=args.run_id)
+                                   fmt=args.format, run_id=run_id)
     else:
         result = available_jobs()[args.name](spark, args.source)
         result.write.mode("overwrite").parquet(args.output)
