@@ -49,6 +49,13 @@ def paid_wide_rows(src: Sources) -> DataFrame:
 
 # --- silver ---------------------------------------------------------------
 
+# Expected rows of the two silver tables, without their load stamp.
+ORDERS_CONSOLIDATED_SQL = "WITH " + q.WIDE_CTE + "\nSELECT * FROM wide"
+PAYMENTS_SUMMARY_SQL = "WITH " + q.PAYMENT_SUMMARY_CTE + """
+SELECT order_id, CAST(total_pago AS DECIMAL(20,2)) AS total_pago, quantidade_parcelas,
+       formas_pagamento_utilizadas
+FROM payment_summary"""
+
 def build_orders_consolidated(spark: SparkSession, source_dir: str,
                               warehouse: Warehouse | None = None) -> DataFrame:
     """Wide silver table: clean orders x items x reviews with customer, product and seller."""
