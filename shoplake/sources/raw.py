@@ -9,7 +9,7 @@ declared, never inferred.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,17 +63,28 @@ def extract_path(source_dir: str, source: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{raw_table_name(source)}.{fmt}"
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The seven raw extracts as DataFrames."""
+    """The seven raw extracts as DataFrames (``orders``, ``order_items``, ...).
 
-    orders: DataFrame
-    order_items: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
+    Built either from given DataFrames or from a loader; a loaded extract is
+    read on first use, so a job touching two tables lists only those two.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(SOURCE_SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown sources: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"source {name} was not given")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SOURCE_SCHEMAS}
@@ -85,5 +96,5 @@ def read_source(spark: SparkSession, source_dir: str, source: str,
 
 
 def load_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sources:
-    """All seven extracts found in ``source_dir`` as ``shop_<name>.<fmt>``."""
-    return Sources(**{name: read_source(spark, source_dir, name, fmt) for name in SOURCE_SCHEMAS})
+    """All seven extracts found in ``source_dir`` as ``shop_<name>.<fmt>``, each read on first use."""
+    return Sources(loader=lambda name: read_source(spark, source_dir, name, fmt))
