@@ -14,7 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for.  Adaptive execution re-plans joins from
+# Settings the jobs are designed for (cluster-specific sizes such as
+# spark.sql.shuffle.partitions are left to the deployment).  Adaptive execution re-plans joins from
 # measured shuffle sizes (late broadcast, partition coalescing) and splits a
 # shuffle partition that is far above the median (a hot seller or order) into
 # several tasks.  Streaming state lives in RocksDB, which spills to disk, since
@@ -29,6 +30,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Stored intermediates (checkpoints) are removed by Spark once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
