@@ -70,3 +70,20 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     df = cleaning.keep_sale_statuses(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(order_status, [delivered,shipped])]" in plan
+
+
+@pytest.mark.parametrize("job,sql", [
+    (analytics.order_status_funnel, analytics.ORDER_STATUS_FUNNEL_SQL),
+    (analytics.cohort_retention_monthly, analytics.COHORT_RETENTION_MONTHLY_SQL),
+    (analytics.seller_daily_running_revenue, analytics.SELLER_DAILY_RUNNING_REVENUE_SQL),
+    (analytics.review_answer_lag, analytics.REVIEW_ANSWER_LAG_SQL),
+], ids=["funnel", "cohorts", "running_revenue", "answer_lag"])
+def test_utc_calendar_whatever_the_session_zone(spark, sf001, duck_sf001, job, sql):
+    from tests.compare import assert_same
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert_same(job(spark, sf001), duck_sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
