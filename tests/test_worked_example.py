@@ -128,3 +128,45 @@ def test_dedupe_is_deterministic_and_order_independent(spark, example):
     b = rows(cleaning.dedupe(conflict.repartition(7), ["order_id"]), "*")
     assert a == b
     assert ("o6", "c2", "canceled") in [r[:3] for r in a]
+
+
+def test_null_price_leaves_revenue_but_not_counts(spark):
+    # Made-up paid rows: one line has no price.
+    rows = spark.createDataFrame(
+        [("o1", 1, "toys", D("10.00"), D("1.00"), 5, "c1", "x", "SP"),
+         ("o2", 1, "toys", None, D("2.00"), 4, "c1", "x", "SP")],
+        "order_id string, order_item_id int, product_category_name string, price decimal(10,2), "
+        "freight_value decimal(10,2), review_score int, customer_id string, customer_city string, "
+        "customer_state string")
+    p = gold.product_summary(rows).first()
+    assert (p.total_units_sold, p.total_revenue, p.total_orders, p.avg_freight_value) == (2, D("11.00"), 2, D("1.50"))
+    c = gold.customer_summary(rows).first()
+    assert (c.total_orders, c.total_revenue, c.avg_order_value) == (2, D("11.00"), D("11.00"))
+
+
+def test_mean_score_of_ten_or_more_is_null(spark):
+    # Made-up rows with scores outside the intended 1-5 range.
+    rows = spark.createDataFrame(
+        [("o1", 10, "c1", D("1.00"), D("0.00")), ("o2", 11, "c1", D("1.00"), D("0.00")),
+         ("o3", 3, "c2", D("1.00"), D("0.00")), ("o4", 4, "c2", D("1.00"), D("0.00"))],
+        "order_id string, review_score int, customer_id string, price decimal(10,2), freight_value decimal(10,2)"
+    ).selectExpr("*", "'x' AS customer_city", "'SP' AS customer_state")
+    got = {r.customer_id: r.avg_review_score for r in gold.customer_summary(rows).collect()}
+    assert got == {"c1": None, "c2": D("3.50")}
+
+
+def test_rankings_break_ties_by_label_nulls_last(spark):
+    summary = spark.createDataFrame(
+        [("b", D("5.00")), (None, D("5.00")), ("a", D("5.00")), ("c", None)],
+        "product_category_name string, total_revenue decimal(21,2)")
+    got = [(r.rank, r.product_category_name) for r in report.top_categories(summary, 4).collect()]
+    assert got == [(1, "a"), (2, "b"), (3, None), (4, "c")]
+    empty = summary.limit(0).selectExpr("product_category_name AS customer_state", "1L AS total_orders")
+    assert report.top_states(empty).count() == 0
+
+
+def test_missing_extract_raises(spark, tmp_path):
+    from shoplake.plans import cleaning as jobs
+
+    with pytest.raises(Exception):
+        jobs.clean_orders(spark, str(tmp_path / "nowhere")).collect()
