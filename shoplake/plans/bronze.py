@@ -30,23 +30,27 @@ class LoadReport:
     table_name: str
     load_id: str
     load_type: str
-    rows_loaded: int
+    rows_loaded: int | None
 
 
 def ingest_frame(df: DataFrame, source: str, warehouse: Warehouse,
-                 load_id: str | None = None) -> LoadReport:
-    """Append an already-read extract of ``source`` to its bronze table as one load."""
+                 load_id: str | None = None, count_rows: bool = True) -> LoadReport:
+    """Append an already-read extract of ``source`` to its bronze table as one load.
+
+    ``rows_loaded`` is counted from the written partition (Parquet footers
+    only) unless ``count_rows`` is off.
+    """
     spark = df.sparkSession
     load_type = warehouse.load_type(spark, BRONZE, source)
     load_id = warehouse.write_load(stamp(df.select(*columns(source))), BRONZE, source, load_id)
-    rows = warehouse.read_load(spark, BRONZE, source, load_id).count()
+    rows = warehouse.read_load(spark, BRONZE, source, load_id).count() if count_rows else None
     return LoadReport(source, load_id, load_type, rows)
 
 
 def ingest(spark: SparkSession, source: str, path: str, warehouse: Warehouse, fmt: str = "csv",
-           load_id: str | None = None) -> LoadReport:
+           load_id: str | None = None, count_rows: bool = True) -> LoadReport:
     """Load the extract of ``source`` at ``path`` into ``bronze.<source>``."""
-    return ingest_frame(read_extract(spark, path, source, fmt), source, warehouse, load_id)
+    return ingest_frame(read_extract(spark, path, source, fmt), source, warehouse, load_id, count_rows)
 
 
 def loaded_rows(spark: SparkSession, warehouse: Warehouse, report: LoadReport) -> DataFrame:

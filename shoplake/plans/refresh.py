@@ -119,7 +119,8 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehous
 
     for source in SOURCE_SCHEMAS:
         step(f"bronze:{source}", lambda s=source: ingest(
-            spark, s, extract_path(source_dir, s, fmt), warehouse, fmt, load_id=f"{run_id}-{s}"))
+            spark, s, extract_path(source_dir, s, fmt), warehouse, fmt, load_id=f"{run_id}-{s}",
+            count_rows=False))
 
     step("silver:orders_consolidated", lambda: write_silver_wide(bronze_sources(spark, warehouse), warehouse))
     step("silver:payments_summary", lambda: write_silver_payments(bronze_sources(spark, warehouse), warehouse))
