@@ -15,7 +15,8 @@ def test_components_match_transitive_closure(spark, request, which):
 
 
 def test_components_follow_chains(spark):
-    # a-b share p1, b-c share p2, c-d share p3: one chain; e is alone; f only has a null product.
+    # Made-up sellers: a-b share p1, b-c share p2, c-d share p3 (one chain); e is alone;
+    # f only has a null product.
     rows = [("a", "p1"), ("b", "p1"), ("b", "p2"), ("c", "p2"), ("c", "p3"), ("d", "p3"),
             ("e", "p9"), ("f", None), (None, "p1")]
     items = spark.createDataFrame(rows, "seller_id string, product_id string")

@@ -21,6 +21,7 @@ def test_matches_expected_sql(spark, request, which, job, sql):
 
 
 def test_quarantine_rules_in_order(spark):
+    # Review rows made up for the test, one per rule plus valid and repeated rows.
     rows = [(None, None, 9, "no id at all"), ("r1", None, 3, "no order"), ("r2", "o2", 0, "zero"),
             ("r3", "o3", None, "no score"), ("r4", "o4", 5, "fine"), ("r4", "o4", 5, "fine"),
             ("r5", "o5", 11, "eleven"), ("r6", "o6", 1, "low")]
