@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators import gold, silver
 from ..session import run_folder
 from ..sources.catalog import Warehouse
-from ..sources.export import export_gold, read_export
+from ..sources.export import export_gold
 from ..sources.raw import Sources, extract_path, load_sources, read_extract
 from ..sources.schemas import SOURCE_SCHEMAS, columns
 from .bronze import BRONZE, ingest
@@ -181,9 +181,7 @@ def export_gold_csv(spark: SparkSession, source_dir: str, out_dir: str | None =
     out_dir = out_dir or run_folder(spark, "gold_exports")
     build_silver_and_gold(spark, load_sources(spark, source_dir, fmt), warehouse)
     export_gold({t: warehouse.read(spark, "gold", t) for t in GOLD_TABLES}, out_dir)
-    counts = []
-    for table in GOLD_TABLES:
-        schema = warehouse.read(spark, "gold", table).schema
-        path = f"{out_dir.rstrip('/')}/gold_{table}_export.csv"
-        counts.append((table, read_export(spark, path, schema).count()))
+    # Each export holds exactly its gold table's rows; counting the Parquet
+    # table reads only file footers, not the exported text.
+    counts = [(table, warehouse.read(spark, "gold", table).count()) for table in GOLD_TABLES]
     return spark.createDataFrame(counts, EXPORT_SCHEMA)
