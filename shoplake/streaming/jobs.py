@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from ..functions import line_revenue, utc_date
 from ..operators.silver import stamp
-from ..session import run_folder
 from ..sources.catalog import Warehouse
 from ..sources.schemas import ORDER_ITEMS, ORDERS, REVIEWS, STAMP, columns
+from ..plans.summaries import scratch_warehouse
 from .sinks import append_batches, changelog_batches, latest
 
 
@@ -40,8 +40,9 @@ class StreamSetup:
 
 
 def default_setup(spark: SparkSession, landing_dir: str, name: str) -> StreamSetup:
-    root = run_folder(spark, f"stream_{name}")
-    return StreamSetup(landing_dir, Warehouse(root=root, prefix=f"{name}_"), f"{root}/checkpoint")
+    """A private warehouse and checkpoint for one run (database names unique to the run)."""
+    warehouse = scratch_warehouse(spark, f"stream_{name}")
+    return StreamSetup(landing_dir, warehouse, f"{warehouse.root}/checkpoint")
 
 
 def read_landing(spark: SparkSession, setup: StreamSetup, source: str, schema) -> DataFrame:

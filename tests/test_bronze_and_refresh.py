@@ -1,5 +1,6 @@
 import datetime as dt
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.plans import bronze, exports, refresh, summaries
 from shoplake.sources.catalog import Warehouse
 from shoplake.sources.export import export_csv, read_export
-from shoplake.sources.raw import load_sources, read_extract
+from shoplake.sources.raw import load_sources
 from shoplake.sources.schemas import SOURCE_SCHEMAS, STAMP, columns
 from tests.compare import assert_same, normalize, spark_rows
 
@@ -40,7 +41,7 @@ def test_csv_extract_round_trip(spark, odd, source):
     raw = load_sources(spark, odd).as_dict()[source]
     path = tempfile.mkdtemp(prefix="extract-") + f"/shop_{source}.csv"
     export_csv(raw, path)
-    warehouse = Warehouse(root=tempfile.mkdtemp(prefix="wh-"), prefix="csv_rt_")
+    warehouse = summaries.scratch_warehouse(spark, f"csv_{source}")
     report = bronze.ingest(spark, source, path, warehouse, fmt="csv")
     assert report.load_type == "full" and report.rows_loaded == raw.count()
     same_multiset(bronze.loaded_rows(spark, warehouse, report).drop(STAMP), raw)
@@ -53,19 +54,19 @@ def test_repeat_load_appends(spark, sf0001):
 
 
 def test_environments_are_kept_apart(spark, sf0001):
-    root = tempfile.mkdtemp(prefix="wh-")
-    dev, prd = Warehouse(root, "dev", prefix="envs_"), Warehouse(root, "prd", prefix="envs_")
+    root, prefix = tempfile.mkdtemp(prefix="wh-"), f"envs{uuid.uuid4().hex[:8]}_"
+    dev, prd = Warehouse(root, "dev", prefix=prefix), Warehouse(root, "prd", prefix=prefix)
     first = bronze.ingest_all_sources(spark, sf0001, dev)
     assert {r.load_type for r in first.collect()} == {"full"}
     again = bronze.ingest_all_sources(spark, sf0001, dev)
     assert {r.load_type for r in again.collect()} == {"incremental"}
     other = bronze.ingest_all_sources(spark, sf0001, prd)
     assert {r.load_type for r in other.collect()} == {"full"}
-    assert dev.table_name("bronze", "orders") == "envs_bronze_dev.orders"
+    assert dev.table_name("bronze", "orders") == f"{prefix}bronze_dev.orders"
 
 
 def test_quarantine_plus_accepted_is_input(spark, odd, duck_odd):
-    warehouse = Warehouse(root=tempfile.mkdtemp(prefix="wh-"), prefix="quar_")
+    warehouse = summaries.scratch_warehouse(spark, "quarantine")
     quarantined = bronze.quarantine_bad_reviews(spark, odd, warehouse)
     from shoplake.plans.quality import QUARANTINE_BAD_REVIEWS_SQL
 

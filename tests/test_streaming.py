@@ -4,8 +4,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from shoplake.session import run_folder
-from shoplake.sources.catalog import Warehouse
+from shoplake.plans.summaries import scratch_warehouse
 from shoplake.sources.schemas import STAMP
 from shoplake.streaming import jobs
 from shoplake.streaming.sinks import append_batches
@@ -21,8 +20,8 @@ def land(source_folder, table, landing, parts, first, last):
 
 
 def setup_for(spark, landing, name):
-    root = run_folder(spark, name)
-    return jobs.StreamSetup(landing, Warehouse(root=root, prefix=f"{name}_"), f"{root}/cp", files_per_batch=2)
+    warehouse = scratch_warehouse(spark, name)
+    return jobs.StreamSetup(landing, warehouse, f"{warehouse.root}/cp", files_per_batch=2)
 
 
 @pytest.mark.parametrize("job,table,sql", [
@@ -56,7 +55,7 @@ def test_ingest_stream_resumes_without_loss_or_doubles(spark, odd):
 
 
 def test_replayed_batch_replaces_itself(spark, sf0001):
-    warehouse = Warehouse(root=tempfile.mkdtemp(prefix="wh-"), prefix="replay_")
+    warehouse = scratch_warehouse(spark, "replay")
     sink = append_batches(warehouse, "bronze", "orders", "s")
     batch = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
     sink(batch, 0)
