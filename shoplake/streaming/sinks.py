@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.catalog import LOAD_ID, Warehouse
 
 BATCH = "batch_id"
@@ -55,3 +56,22 @@ def latest(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in changelog.columns if c not in keys and c not in (BATCH, LOAD_ID)]
     newest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_changelog(spark: SparkSession, warehouse: Warehouse, layer: str, table: str,
+                      keys: Sequence[str]) -> int:
+    """Replace a changelog's batch partitions with one partition holding the latest row per key.
+
+    Run it between stream runs (not while the stream writes): the table is
+    rewritten whole from a stored copy of its latest rows.  The compacted
+    rows keep the newest batch number, so later batches still win in
+    ``latest``.  Returns that batch number, or -1 for an empty changelog.
+    """
+    log = warehouse.read(spark, layer, table)
+    newest = log.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return -1
+    stored = materialize(latest(log, keys).withColumn(BATCH, F.lit(newest).cast("bigint"))
+                         .withColumn(LOAD_ID, F.lit(f"compacted-{newest:012d}")))
+    warehouse.write(stored.select(*log.columns), layer, table, mode="overwrite", partition_by=[LOAD_ID])
+    return newest

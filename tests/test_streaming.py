@@ -3,6 +3,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.plans.summaries import scratch_warehouse
 from shoplake.sources.schemas import STAMP
@@ -62,3 +63,40 @@ def test_replayed_batch_replaces_itself(spark, sf0001):
     sink(batch.limit(10), 1)
     sink(batch.limit(10), 1)
     assert warehouse.read(spark, "bronze", "orders").count() == batch.count() + 10
+
+
+def test_late_rows_still_count(spark, sf0001):
+    # Made-up order rows: the second file lands long after the first but holds older days.
+    landing = tempfile.mkdtemp(prefix="landing-")
+    raw = pq.read_table(f"{sf0001}/shop_orders.parquet")
+    newest_first = raw.sort_by([("order_purchase_timestamp", "descending")])
+    half = newest_first.num_rows // 2
+    setup = setup_for(spark, landing, "late_rows")
+    pq.write_table(newest_first.slice(0, half), os.path.join(landing, "shop_orders-000.parquet"))
+    jobs.stream_daily_order_counts(spark, landing, setup)
+    pq.write_table(newest_first.slice(half), os.path.join(landing, "shop_orders-001.parquet"))
+    out = {r.day: r.orders for r in jobs.stream_daily_order_counts(spark, landing, setup).collect()}
+    want = {r.day: r.orders for r in spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+            .filter("order_id IS NOT NULL")
+            .selectExpr("to_date(order_purchase_timestamp) AS day", "order_id")
+            .groupBy("day").agg(F.count_distinct("order_id").alias("orders")).collect()}
+    assert out == want
+
+
+def test_compacted_changelog_keeps_latest_values(spark, odd):
+    from shoplake.streaming.sinks import compact_changelog
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    setup = setup_for(spark, landing, "compact")
+    land(odd, "shop_order_items", landing, 4, 0, 2)
+    before = normalize(spark_rows(jobs.stream_seller_revenue(spark, landing, setup)))
+    newest = compact_changelog(spark, setup.warehouse, "gold", "seller_revenue_log", ["seller_id"])
+    log = setup.warehouse.read(spark, "gold", "seller_revenue_log")
+    assert log.select("load_id").distinct().count() == 1 and newest >= 0
+    assert normalize(spark_rows(jobs.latest(log, ["seller_id"]).select(
+        "seller_id", "lines", "revenue", "last_shipping_limit"))) == before
+    land(odd, "shop_order_items", landing, 4, 2, 4)
+    after = jobs.stream_seller_revenue(spark, landing, setup)
+    full = spark.read.parquet(f"{odd}/shop_order_items.parquet").groupBy("seller_id").count()
+    assert sorted((r.seller_id or "", r.lines) for r in after.collect()) == \
+        sorted((r.seller_id or "", r["count"]) for r in full.collect())
