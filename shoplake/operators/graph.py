@@ -3,9 +3,10 @@
 The graph is kept bipartite (seller - product edges) instead of expanding
 seller pairs, whose number grows with the square of a product's sellers.
 Labels spread by minimum: each product takes the smallest label of its
-sellers, each seller the smallest label of its products, until nothing
-changes.  Every round is two joins and two aggregations that combine
-map-side; the labels are checkpointed each round to keep the plan short.
+sellers, each seller the smallest label of its products and then the label
+of the seller its label names (pointer jumping), until nothing changes.
+Every round is a few joins and aggregations that combine map-side; the
+labels are checkpointed each round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -32,9 +33,14 @@ def min_label_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
                         .groupBy(right).agg(F.min("label").alias("label")))
         offered = (edges.join(right_labels, right)
                    .groupBy(left).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, left, "left")
-                   .select(left, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved"))
+        hooked = labels.join(offered, left, "left").select(
+            left, F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
+        # Pointer jumping: a node also takes the label of the node its label names,
+        # so a long chain settles in about log(length) rounds instead of length.
+        target = hooked.select(F.col(left).alias("_target"), F.col("label").alias("_jump"))
+        updated = (hooked.join(target, hooked["label"] == target["_target"], "left")
+                   .select(left, F.least("label", F.coalesce("_jump", "label")).alias("label"),
+                           (F.least("label", F.coalesce("_jump", "label")) < F.col("_old")).alias("_moved"))
                    .checkpoint(eager=True))
         labels = updated.select(left, "label")
         if updated.filter(F.col("_moved")).limit(1).count() == 0:

@@ -66,14 +66,23 @@ def upsert_orders(warehouse: Warehouse, rows: DataFrame, table: str = "orders_cu
 
 
 def arrival_batches(orders: DataFrame) -> Sequence[DataFrame]:
-    """The extract cut into the yearly batches it would arrive in (undated rows last)."""
-    year = F.year("order_purchase_timestamp")
-    years = [2021, 2022, 2023]
-    batches = [orders.filter(year == y) for y in years]
-    batches.append(orders.filter(year.isNull() | ~year.isin(years)))
+    """The extract cut into the yearly batches it would arrive in (UTC years; undated rows last).
+
+    Each batch is a purchase-time range, which the Parquet scan can use to
+    skip row groups.
+    """
+    ts = F.col("order_purchase_timestamp")
+    bounds = [F.timestamp_seconds(F.lit(s)) for s in YEAR_STARTS]
+    batches = [orders.filter(ts < bounds[0])]
+    batches += [orders.filter((ts >= lo) & (ts < hi)) for lo, hi in zip(bounds, bounds[1:])]
+    batches.append(orders.filter((ts >= bounds[-1]) | ts.isNull()))
     return batches
 
 
+# Epoch seconds of 2021-01-01, 2022-01-01, 2023-01-01 and 2024-01-01 UTC.
+YEAR_STARTS = [1609459200, 1640995200, 1672531200, 1704067200]
+
+
 MERGE_ORDER_UPDATES_SQL = f"""
 SELECT {q.ORDER_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY

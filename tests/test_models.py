@@ -75,3 +75,14 @@ def test_low_review_model_auc(spark, request, which):
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_low", labelCol="low",
                                         metricName="areaUnderROC").evaluate(scored)
     assert auc >= 0.70, auc
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up chain of 30 sellers, neighbours sharing one product, ids out of order.
+    names = [f"s{(i * 7) % 30:02d}" for i in range(30)]
+    rows = [(names[i], f"p{i}") for i in range(29)] + [(names[i + 1], f"p{i}") for i in range(29)]
+    rows += [("z1", "q1"), ("z2", "q1")]
+    items = spark.createDataFrame(rows, "seller_id string, product_id string")
+    got = {r.seller_id: (r.component, r.component_sellers) for r in graph.seller_overlap_components(items).collect()}
+    assert all(got[n] == ("s00", 30) for n in names)
+    assert got["z1"] == got["z2"] == ("z1", 2)
