@@ -12,14 +12,15 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings the jobs are designed for (cluster-specific sizes such as
-# spark.sql.shuffle.partitions are left to the deployment).  Adaptive execution re-plans joins from
-# measured shuffle sizes (late broadcast, partition coalescing) and splits a
-# shuffle partition that is far above the median (a hot seller or order) into
-# several tasks.  Streaming state lives in RocksDB, which spills to disk, since
-# the stateful streams keep one entry per key without a watermark.
+from pyspark.sql import DataFrame, SparkSession
+
+# Settings the jobs are designed for; cluster-specific sizes such as
+# spark.sql.shuffle.partitions are left to the deployment.  Adaptive execution
+# re-plans joins from measured shuffle sizes (late broadcast, partition
+# coalescing) and splits a shuffle partition that is far above the median (a
+# hot seller or order) into several tasks.  Streaming state lives in RocksDB,
+# which spills to disk, since the stateful streams keep one entry per key
+# without a watermark.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -82,7 +83,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and return a DataFrame reading it.
 
     Use it where one intermediate result feeds several later steps: the

@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOAD_ID = "load_id"
 
@@ -93,7 +94,8 @@ class Warehouse:
             return load_id
         view = f"_load_{uuid.uuid4().hex}"
         df.createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in df.columns)
+        # INSERT binds by position, so name the columns in the table's own order.
+        cols = ", ".join(f"`{c}`" for c in spark.table(name).columns if c != LOAD_ID)
         try:
             spark.sql(f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION ({LOAD_ID} = '{load_id}') "
                       f"SELECT {cols} FROM `{view}`")
@@ -103,13 +105,9 @@ class Warehouse:
 
     def read_load(self, spark: SparkSession, layer: str, table: str, load_id: str) -> DataFrame:
         """Rows one load wrote, without the partition column."""
-        from pyspark.sql import functions as F
-
         df = self.read(spark, layer, table)
         return df.filter(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
 
 def _lit_string(value: str):
-    from pyspark.sql import functions as F
-
     return F.lit(value).cast("string")

@@ -142,3 +142,13 @@ def test_gold_export_reads_back_exactly(spark, sf0001):
         same_multiset(back, want)
     text = open([p for p in __import__("glob").glob(f"{out_dir}/gold_product_summary_export.csv/*.csv")][0]).read()
     assert text.splitlines()[0] == "product_category_name,total_units_sold,total_revenue,total_orders,avg_freight_value"
+
+
+def test_loads_bind_columns_by_name(spark, sf0001):
+    warehouse = summaries.scratch_warehouse(spark, "by_name")
+    raw = load_sources(spark, sf0001).sellers
+    warehouse.write_load(raw, "bronze", "sellers", "a")
+    warehouse.write_load(raw.select(*reversed(raw.columns)), "bronze", "sellers", "b")
+    first = warehouse.read_load(spark, "bronze", "sellers", "a")
+    second = warehouse.read_load(spark, "bronze", "sellers", "b")
+    assert normalize(spark_rows(first)) == normalize(spark_rows(second.select(*first.columns)))
