@@ -67,10 +67,16 @@ def committed_steps(spark: SparkSession, warehouse: Warehouse, run_id: str) -> s
 
 
 def _commit(spark: SparkSession, warehouse: Warehouse, run_id: str, step: str) -> None:
+    """Record that ``step`` of ``run_id`` committed (one row appended to the ledger)."""
     layer, table = LEDGER
-    row = spark.createDataFrame([(run_id, step)], "run_id string, step string") \
-        .withColumn("committed_at", F.current_timestamp())
-    warehouse.write(row, layer, table, mode="append")
+    if not warehouse.exists(spark, layer, table):
+        row = spark.createDataFrame([(run_id, step)], "run_id string, step string") \
+            .withColumn("committed_at", F.current_timestamp())
+        warehouse.write(row, layer, table, mode="append")
+        return
+    name = ".".join(f"`{part}`" for part in warehouse.table_name(layer, table).split("."))
+    spark.sql(f"INSERT INTO {name} SELECT :run_id, :step, current_timestamp()",
+              args={"run_id": run_id, "step": step})
 
 
 def bronze_sources(spark: SparkSession, warehouse: Warehouse) -> Sources:
