@@ -22,7 +22,7 @@ from ..operators import gold, silver
 from ..session import run_folder
 from ..sources.catalog import Warehouse
 from ..sources.export import export_gold
-from ..sources.raw import Sources, extract_path, load_sources, read_extract
+from ..sources.raw import Sources, extract_path, load_sources
 from ..sources.schemas import SOURCE_SCHEMAS, columns
 from .bronze import BRONZE, ingest
 from .summaries import scratch_warehouse
@@ -139,10 +139,12 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehous
 
 def restart_interrupted_refresh(spark: SparkSession, source_dir: str, stop_at: str = "bronze:products",
                                 fmt: str = "parquet") -> DataFrame:
-    """Stop a refresh inside a step, leaving part of its rows behind, then restart the run.
+    """Stop a refresh at ``stop_at``, then restart the same run.
 
-    The partial load is replaced on restart and committed steps are skipped,
-    so the result equals an uninterrupted refresh.
+    For a bronze step the stop comes after the load's rows are written but
+    before the ledger records it, the case a naive restart would double.  The
+    restart redoes that load into the same partition, replacing the rows, and
+    skips every committed step, so the result equals an uninterrupted refresh.
     """
     warehouse = scratch_warehouse(spark, "refresh_restart")
     run_id = uuid.uuid4().hex
@@ -152,10 +154,8 @@ def restart_interrupted_refresh(spark: SparkSession, source_dir: str, stop_at: s
             return
         layer, _, source = step_name.partition(":")
         if layer == BRONZE:
-            # A crashed load may leave some of its rows in its partition.
-            part = read_extract(spark, extract_path(source_dir, source, fmt), source, fmt)
-            half = part.limit(max(1, part.count() // 2))
-            warehouse.write_load(silver.stamp(half), BRONZE, source, load_id=f"{run_id}-{source}")
+            ingest(spark, source, extract_path(source_dir, source, fmt), warehouse, fmt,
+                   load_id=f"{run_id}-{source}", count_rows=False)
         raise RefreshInterrupted(step_name)
 
     try:

@@ -152,3 +152,19 @@ def test_loads_bind_columns_by_name(spark, sf0001):
     first = warehouse.read_load(spark, "bronze", "sellers", "a")
     second = warehouse.read_load(spark, "bronze", "sellers", "b")
     assert normalize(spark_rows(first)) == normalize(spark_rows(second.select(*first.columns)))
+
+
+def test_restart_after_a_written_but_unrecorded_load(spark, sf0001):
+    warehouse = summaries.scratch_warehouse(spark, "unrecorded")
+
+    def stop(step):
+        if step == "bronze:order_items":
+            bronze.ingest(spark, "order_items", f"{sf0001}/shop_order_items.parquet", warehouse, "parquet",
+                          load_id="run2-order_items")
+            raise refresh.RefreshInterrupted(step)
+
+    with pytest.raises(refresh.RefreshInterrupted):
+        refresh.refresh_all_layers(spark, sf0001, warehouse, run_id="run2", before_step=stop)
+    refresh.refresh_all_layers(spark, sf0001, warehouse, run_id="run2")
+    items = warehouse.read(spark, "bronze", "order_items").count()
+    assert items == load_sources(spark, sf0001).order_items.count()
