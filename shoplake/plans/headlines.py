@@ -67,10 +67,13 @@ FROM top_seller"""
 
 
 def _gold(spark: SparkSession, source_dir: str):
-    """The three gold summaries, each stored once, from one stored copy of the paid rows."""
+    """The three gold summaries from one stored copy of the paid rows.
+
+    The customer summary feeds three figures, so it is stored too; the
+    other two feed one figure each.
+    """
     paid = materialize(paid_wide_rows(load_sources(spark, source_dir)))
-    return (materialize(gold.customer_summary(paid)), materialize(gold.product_summary(paid)),
-            materialize(gold.seller_summary(paid)))
+    return materialize(gold.customer_summary(paid)), gold.product_summary(paid), gold.seller_summary(paid)
 
 
 def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
