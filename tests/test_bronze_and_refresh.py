@@ -26,7 +26,8 @@ def same_multiset(a, b):
 
 @pytest.mark.parametrize("source", list(INGEST_JOBS))
 def test_ingest_keeps_every_row_and_stamps_once(spark, odd, source):
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    # Collected timestamps are naive local times, so compare with local time.
+    started = dt.datetime.now().replace(microsecond=0)
     out = INGEST_JOBS[source](spark, odd)
     assert out.columns == columns(source) + [STAMP]
     assert [f.dataType for f in out.schema.fields[:-1]] == [f.dataType for f in SOURCE_SCHEMAS[source].fields]
