@@ -25,9 +25,8 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        # Spark gives naive local times, DuckDB aware ones: compare both in UTC.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(sorted((_norm(x) for x in v), key=repr))
     if isinstance(v, bool):
