@@ -286,17 +286,27 @@ def lateness_bucket(days_late: Column) -> Column:
             .when(days_late <= 14, "8-14").otherwise("15+"))
 
 
+def valid_review_totals(reviews: DataFrame) -> DataFrame:
+    """Per order: valid review rows (score 1-5, repeats included), their score sum and low ones.
+
+    Reduced to one row per order before any join, so an order with many
+    reviews never lands whole in one join task.
+    """
+    return (reviews.filter(F.col("order_id").isNotNull() & F.col("review_score").between(1, 5))
+            .groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("review_score").alias("score_sum"),
+                 F.count_if(F.col("review_score") <= 2).alias("n_low")))
+
+
 def review_score_by_lateness(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Mean review score of delivered orders by days late against the estimate."""
     days_late = F.ceil(_days_between("order_delivered_customer_date", "order_estimated_delivery_date"))
     delivered = delivered_orders(orders).select("order_id", lateness_bucket(days_late).alias("bucket"))
-    valid = (reviews.filter(F.col("order_id").isNotNull() & F.col("review_score").between(1, 5))
-             .select("order_id", "review_score"))
-    return (delivered.join(valid, "order_id", "left")
+    return (delivered.join(valid_review_totals(reviews), "order_id", "left")
             .groupBy("bucket")
             .agg(F.count_distinct("order_id").alias("orders"),
-                 F.count("review_score").alias("reviews"),
-                 F.avg("review_score").alias("avg_score")))
+                 F.coalesce(F.sum("n_reviews"), F.lit(0)).alias("reviews"),
+                 (F.sum("score_sum") / F.sum("n_reviews")).cast("double").alias("avg_score")))
 
 
 # --- payments -------------------------------------------------------------
@@ -393,14 +403,12 @@ def seller_review_summary(orders: DataFrame, items: DataFrame, reviews: DataFram
     """
     seller_orders = clean_item_rows(orders, items).filter(F.col("seller_id").isNotNull()) \
         .select("seller_id", "order_id").distinct()
-    valid = (reviews.filter(F.col("order_id").isNotNull() & F.col("review_score").between(1, 5))
-             .select("order_id", "review_score"))
-    return (seller_orders.join(valid, "order_id")
+    return (seller_orders.join(valid_review_totals(reviews), "order_id")
             .groupBy("seller_id")
             .agg(F.count_distinct("order_id").alias("reviewed_orders"),
-                 F.count(F.lit(1)).alias("reviews"),
-                 F.avg("review_score").alias("avg_score"),
-                 (F.count_if(F.col("review_score") <= 2) / F.count(F.lit(1))).alias("low_share")))
+                 F.sum("n_reviews").alias("reviews"),
+                 (F.sum("score_sum") / F.sum("n_reviews")).cast("double").alias("avg_score"),
+                 (F.sum("n_low") / F.sum("n_reviews")).cast("double").alias("low_share")))
 
 
 def customer_state_revenue_trend(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
