@@ -19,7 +19,7 @@ from ..operators.quality import split_reviews
 from ..operators.silver import stamp
 from ..sources.catalog import Warehouse
 from ..sources.raw import extract_path, read_extract
-from ..sources.schemas import SOURCE_SCHEMAS, STAMP, columns
+from ..sources.schemas import SOURCE_SCHEMAS, STAMP, columns, raw_table_name
 from .summaries import scratch_warehouse
 
 BRONZE = "bronze"
@@ -114,6 +114,18 @@ def ingest_all(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt:
             for source in SOURCE_SCHEMAS]
 
 
+# Expected report of loading every extract into an empty bronze layer.
+INGEST_ALL_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{source}' AS table_name, count(*) AS rows_loaded, 'full' AS load_type FROM {raw_table_name(source)}"
+    for source in SOURCE_SCHEMAS)
+
+# Expected report of loading the payments extract twice into an empty bronze layer.
+REPEAT_LOAD_APPEND_SQL = """
+SELECT 1 AS load_number, 'full' AS load_type, count(*) AS rows_loaded, count(*) AS table_rows FROM shop_payments
+UNION ALL
+SELECT 2, 'incremental', count(*), 2 * count(*) FROM shop_payments"""
+
+
 def ingest_all_sources(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                        fmt: str = "parquet") -> DataFrame:
     """Load all seven extracts into bronze and report (table_name, rows_loaded, load_type)."""

@@ -10,6 +10,10 @@ from ..sources.raw import load_sources
 from ..sources.schemas import REVIEWS
 
 
+# Expected rows: the review extract itself, exactly.
+EXPORT_TABLE_CSV_SQL = "SELECT * FROM shop_reviews"
+
+
 def export_table_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the raw reviews as CSV and read them back with the same schema.
 

@@ -24,6 +24,7 @@ from ..sources.catalog import Warehouse
 from ..sources.export import export_gold
 from ..sources.raw import Sources, extract_path, load_sources
 from ..sources.schemas import SOURCE_SCHEMAS, columns
+from . import sql_parts as q
 from .bronze import BRONZE, ingest
 from .summaries import scratch_warehouse
 
@@ -167,6 +168,12 @@ def restart_interrupted_refresh(spark: SparkSession, source_dir: str, stop_at: s
 
 EXPORT_SCHEMA = "table_name string, rows_written bigint"
 
+# Expected rows written per gold export: the row count of each gold table.
+EXPORT_GOLD_CSV_SQL = "WITH " + q.GOLD_CTE + """
+SELECT 'customer_summary' AS table_name, count(*) AS rows_written FROM customer_summary
+UNION ALL SELECT 'product_summary', count(*) FROM product_summary
+UNION ALL SELECT 'seller_summary', count(*) FROM seller_summary"""
+
 
 def build_silver_and_gold(spark: SparkSession, sources: Sources, warehouse: Warehouse) -> None:
     """Write the two silver tables, then the three gold tables built from them."""

@@ -169,3 +169,13 @@ def test_restart_after_a_written_but_unrecorded_load(spark, sf0001):
     refresh.refresh_all_layers(spark, sf0001, warehouse, run_id="run2")
     items = warehouse.read(spark, "bronze", "order_items").count()
     assert items == load_sources(spark, sf0001).order_items.count()
+
+
+@pytest.mark.parametrize("job,sql", [
+    (bronze.ingest_all_sources, bronze.INGEST_ALL_SOURCES_SQL),
+    (bronze.repeat_load_append, bronze.REPEAT_LOAD_APPEND_SQL),
+    (exports.export_table_csv, exports.EXPORT_TABLE_CSV_SQL),
+    (refresh.export_gold_csv, refresh.EXPORT_GOLD_CSV_SQL),
+], ids=["ingest_all_sources", "repeat_load_append", "export_table_csv", "export_gold_csv"])
+def test_load_and_export_reports(spark, odd, duck_odd, job, sql):
+    assert_same(job(spark, odd), duck_odd, sql)
