@@ -1,6 +1,7 @@
 """Command line: run the full refresh, or one job, against a folder of extracts.
 
     python -m shoplake refresh --source /landing --warehouse /lake --env prd --format csv
+    python -m shoplake layer silver --warehouse /lake --env prd
     python -m shoplake job customer_rfm_scores --source /landing --output /reports/rfm
     python -m shoplake jobs
 """
@@ -14,6 +15,9 @@ import uuid
 from .plans import analytics, bronze, cleaning, exports, headlines, merges, models, quality, refresh, summaries
 from .session import build_session
 from .sources.catalog import Warehouse
+from .sources.export import export_gold
+from .sources.raw import extract_path
+from .sources.schemas import SOURCE_SCHEMAS
 
 JOB_MODULES = [cleaning, summaries, headlines, analytics, quality, bronze, exports, merges, models, refresh]
 
@@ -39,6 +43,14 @@ def main(argv: list[str] | None = None) -> None:
     ref.add_argument("--format", default="csv", choices=["csv", "parquet"])
     ref.add_argument("--exports", default=None, help="folder for the gold CSV exports")
     ref.add_argument("--run-id", default=None, help="resume this run, skipping its committed steps")
+    layer = sub.add_parser("layer", help="run one layer against an existing warehouse")
+    layer.add_argument("name", choices=["bronze", "silver", "gold", "export"])
+    layer.add_argument("--warehouse", required=True)
+    layer.add_argument("--env", default="dev", choices=["dev", "prd"])
+    layer.add_argument("--source", default=None, help="extract folder (bronze only)")
+    layer.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    layer.add_argument("--tables", default=None, help="comma-separated sources to load (bronze only)")
+    layer.add_argument("--exports", default=None, help="export folder (export only)")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
     job.add_argument("--source", required=True)
@@ -57,10 +69,35 @@ def main(argv: list[str] | None = None) -> None:
         print(f"refresh run {run_id} (pass --run-id {run_id} to resume it)")
         refresh.refresh_all_layers(spark, args.source, warehouse, export_dir=args.exports,
                                    fmt=args.format, run_id=run_id)
+    elif args.command == "layer":
+        run_layer(spark, args)
     else:
         result = available_jobs()[args.name](spark, args.source)
         result.write.mode("overwrite").parquet(args.output)
 
 
+def run_layer(spark, args: argparse.Namespace) -> None:
+    """One layer of the refresh, reading what the layer before it stored."""
+    warehouse = Warehouse(root=args.warehouse, env=args.env)
+    if args.name == "bronze":
+        if not args.source:
+            raise SystemExit("--source is required for the bronze layer")
+        tables = args.tables.split(",") if args.tables else list(SOURCE_SCHEMAS)
+        for source in tables:
+            report = bronze.ingest(spark, source, extract_path(args.source, source, args.format), warehouse,
+                                   args.format)
+            print(f"{report.table_name}: {report.rows_loaded} rows, {report.load_type} load")
+    elif args.name == "silver":
+        sources = refresh.bronze_sources(spark, warehouse)
+        refresh.write_silver_wide(sources, warehouse)
+        refresh.write_silver_payments(sources, warehouse)
+    elif args.name == "gold":
+        for table in refresh.GOLD_TABLES:
+            refresh.write_gold(spark, warehouse, table)
+    else:
+        export_dir = args.exports or f"{warehouse.root.rstrip('/')}/exports"
+        export_gold({t: warehouse.read(spark, "gold", t) for t in refresh.GOLD_TABLES}, export_dir)
+
+
 if __name__ == "__main__":
     main()

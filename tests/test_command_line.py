@@ -21,3 +21,18 @@ def test_refresh_command_resumes_a_run(spark, sf0001, capsys):
 def test_every_registered_style_job_is_listed():
     jobs = available_jobs()
     assert {"refresh_all_layers", "customer_rfm_scores", "ingest_orders", "null_profile"} <= set(jobs)
+
+
+def test_layers_one_by_one_match_a_refresh(spark, sf0001):
+    from shoplake.plans import summaries
+    from tests.compare import normalize, spark_rows
+
+    root = tempfile.mkdtemp(prefix="cli-layers-")
+    main(["layer", "bronze", "--source", sf0001, "--warehouse", root, "--env", "prd", "--format", "parquet"])
+    main(["layer", "silver", "--warehouse", root, "--env", "prd"])
+    main(["layer", "gold", "--warehouse", root, "--env", "prd"])
+    main(["layer", "export", "--warehouse", root, "--env", "prd"])
+    got = spark.table("gold_prd.product_summary")
+    assert normalize(spark_rows(got)) == normalize(spark_rows(summaries.product_summary_of(spark, sf0001)))
+    exported = spark.read.option("header", "true").csv(f"{root}/exports/gold_product_summary_export.csv")
+    assert exported.count() == got.count()
