@@ -18,7 +18,14 @@ from .sources.catalog import Warehouse
 from .sources.export import export_gold
 from .sources.raw import extract_path
 from .sources.schemas import SOURCE_SCHEMAS
+from .streaming import jobs as streams
 
+STREAMS = {
+    "ingest_orders": streams.run_ingest_orders,
+    "daily_order_counts": streams.run_daily_order_counts,
+    "dedupe_reviews": streams.run_dedupe_reviews,
+    "seller_revenue": streams.run_seller_revenue,
+}
 JOB_MODULES = [cleaning, summaries, headlines, analytics, quality, bronze, exports, merges, models, refresh]
 
 
@@ -43,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     ref.add_argument("--format", default="csv", choices=["csv", "parquet"])
     ref.add_argument("--exports", default=None, help="folder for the gold CSV exports")
     ref.add_argument("--run-id", default=None, help="resume this run, skipping its committed steps")
+    ref.add_argument("--prefix", default="", help="prefix of the layer database names")
     layer = sub.add_parser("layer", help="run one layer against an existing warehouse")
     layer.add_argument("name", choices=["bronze", "silver", "gold", "export"])
     layer.add_argument("--warehouse", required=True)
@@ -51,6 +59,17 @@ def main(argv: list[str] | None = None) -> None:
     layer.add_argument("--format", default="csv", choices=["csv", "parquet"])
     layer.add_argument("--tables", default=None, help="comma-separated sources to load (bronze only)")
     layer.add_argument("--exports", default=None, help="export folder (export only)")
+    layer.add_argument("--prefix", default="", help="prefix of the layer database names")
+    stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("--landing", required=True, help="folder where extract files land")
+    stream.add_argument("--warehouse", required=True)
+    stream.add_argument("--env", default="dev", choices=["dev", "prd"])
+    stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress and state")
+    stream.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    stream.add_argument("--every", default=None, help="keep running, e.g. '1 minute'; default: drain and stop")
+    stream.add_argument("--files-per-batch", type=int, default=10)
+    stream.add_argument("--prefix", default="", help="prefix of the layer database names")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
     job.add_argument("--source", required=True)
@@ -64,13 +83,18 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session("shoplake")
     if args.command == "refresh":
-        warehouse = Warehouse(root=args.warehouse, env=args.env)
+        warehouse = Warehouse(root=args.warehouse, env=args.env, prefix=args.prefix)
         run_id = args.run_id or uuid.uuid4().hex
         print(f"refresh run {run_id} (pass --run-id {run_id} to resume it)")
         refresh.refresh_all_layers(spark, args.source, warehouse, export_dir=args.exports,
                                    fmt=args.format, run_id=run_id)
     elif args.command == "layer":
         run_layer(spark, args)
+    elif args.command == "stream":
+        warehouse = Warehouse(root=args.warehouse, env=args.env, prefix=args.prefix)
+        setup = streams.StreamSetup(args.landing, warehouse, args.checkpoint,
+                                    files_per_batch=args.files_per_batch, fmt=args.format, every=args.every)
+        STREAMS[args.name](spark, setup)
     else:
         result = available_jobs()[args.name](spark, args.source)
         result.write.mode("overwrite").parquet(args.output)
@@ -78,7 +102,7 @@ def main(argv: list[str] | None = None) -> None:
 
 def run_layer(spark, args: argparse.Namespace) -> None:
     """One layer of the refresh, reading what the layer before it stored."""
-    warehouse = Warehouse(root=args.warehouse, env=args.env)
+    warehouse = Warehouse(root=args.warehouse, env=args.env, prefix=args.prefix)
     if args.name == "bronze":
         if not args.source:
             raise SystemExit("--source is required for the bronze layer")

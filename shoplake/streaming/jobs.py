@@ -23,20 +23,27 @@ from pyspark.sql import functions as F
 from ..functions import line_revenue, utc_date
 from ..operators.silver import stamp
 from ..sources.catalog import Warehouse
-from ..sources.schemas import ORDER_ITEMS, ORDERS, REVIEWS, STAMP, columns
+from ..sources.raw import CSV_OPTIONS, NO_NULL_TOKEN
+from ..sources.schemas import MULTILINE_SOURCES, ORDER_ITEMS, ORDERS, REVIEWS, STAMP, columns
 from ..plans.summaries import scratch_warehouse
 from .sinks import append_batches, changelog_batches, latest
 
 
 @dataclass(frozen=True)
 class StreamSetup:
-    """Where a streaming job reads, writes and keeps its checkpoint."""
+    """Where a streaming job reads, writes and keeps its checkpoint, and how often it runs.
+
+    With ``every`` unset the job processes what has landed and stops
+    (``availableNow``); with an interval such as ``"1 minute"`` it keeps
+    running and picks up new files at that pace.
+    """
 
     landing_dir: str
     warehouse: Warehouse
     checkpoint: str
     files_per_batch: int = 1
     fmt: str = "parquet"
+    every: str | None = None
 
 
 def default_setup(spark: SparkSession, landing_dir: str, name: str) -> StreamSetup:
@@ -46,16 +53,25 @@ def default_setup(spark: SparkSession, landing_dir: str, name: str) -> StreamSet
 
 
 def read_landing(spark: SparkSession, setup: StreamSetup, source: str, schema) -> DataFrame:
-    """Stream the extract files of ``source`` (``shop_<source>*``) landing in the folder."""
-    return (spark.readStream.format(setup.fmt).schema(schema)
-            .option("pathGlobFilter", f"shop_{source}*.{setup.fmt}")
-            .option("maxFilesPerTrigger", setup.files_per_batch)
-            .load(setup.landing_dir))
+    """Stream the extract files of ``source`` (``shop_<source>*``) landing in the folder.
+
+    CSV files are read like batch extracts: header skipped, fields bound by
+    position, quoted ``""`` kept as an empty string, review text across lines.
+    """
+    reader = (spark.readStream.format(setup.fmt).schema(schema)
+              .option("pathGlobFilter", f"shop_{source}*.{setup.fmt}")
+              .option("maxFilesPerTrigger", setup.files_per_batch))
+    if setup.fmt == "csv":
+        reader = (reader.options(**CSV_OPTIONS).option("nullValue", NO_NULL_TOKEN)
+                  .option("multiLine", str(source in MULTILINE_SOURCES).lower()))
+    return reader.load(setup.landing_dir)
 
 
-def _run(query_writer) -> None:
-    query = query_writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(query_writer, setup: StreamSetup) -> None:
+    if setup.every:
+        query_writer.trigger(processingTime=setup.every).start().awaitTermination()
+    else:
+        query_writer.trigger(availableNow=True).start().awaitTermination()
 
 
 # --- bronze ingestion -----------------------------------------------------
@@ -64,7 +80,7 @@ def run_ingest_orders(spark: SparkSession, setup: StreamSetup) -> None:
     """Append every landed order row to bronze orders, stamped with its micro-batch time."""
     stream = read_landing(spark, setup, "orders", ORDERS)
     sink = append_batches(setup.warehouse, "bronze", "orders", "orders_stream", stamp)
-    _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", setup.checkpoint))
+    _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", setup.checkpoint), setup)
 
 
 def stream_ingest_orders(spark: SparkSession, landing_dir: str, setup: StreamSetup | None = None) -> DataFrame:
@@ -85,7 +101,7 @@ def run_daily_order_counts(spark: SparkSession, setup: StreamSetup) -> None:
               .groupBy("day").agg(F.count(F.lit(1)).alias("orders")))
     sink = changelog_batches(setup.warehouse, "gold", "daily_order_counts_log", "daily_orders")
     _run(counts.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", setup.checkpoint))
+         .option("checkpointLocation", setup.checkpoint), setup)
 
 
 def stream_daily_order_counts(spark: SparkSession, landing_dir: str,
@@ -100,10 +116,10 @@ def stream_daily_order_counts(spark: SparkSession, landing_dir: str,
 # --- review dedupe --------------------------------------------------------
 
 def run_dedupe_reviews(spark: SparkSession, setup: StreamSetup) -> None:
-    """Land each distinct review row once; repeats in later batches are dropped."""
+    """Land each distinct review row once, stamped like any bronze load; later repeats are dropped."""
     distinct = read_landing(spark, setup, "reviews", REVIEWS).dropDuplicates(columns("reviews"))
-    sink = append_batches(setup.warehouse, "bronze", "reviews", "reviews_stream")
-    _run(distinct.writeStream.foreachBatch(sink).option("checkpointLocation", setup.checkpoint))
+    sink = append_batches(setup.warehouse, "bronze", "reviews", "reviews_stream", stamp)
+    _run(distinct.writeStream.foreachBatch(sink).option("checkpointLocation", setup.checkpoint), setup)
 
 
 def stream_dedupe_reviews(spark: SparkSession, landing_dir: str, setup: StreamSetup | None = None) -> DataFrame:
@@ -124,7 +140,7 @@ def run_seller_revenue(spark: SparkSession, setup: StreamSetup) -> None:
                    F.max("shipping_limit_date").alias("last_shipping_limit")))
     sink = changelog_batches(setup.warehouse, "gold", "seller_revenue_log", "seller_revenue")
     _run(totals.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", setup.checkpoint))
+         .option("checkpointLocation", setup.checkpoint), setup)
 
 
 def stream_seller_revenue(spark: SparkSession, landing_dir: str, setup: StreamSetup | None = None) -> DataFrame:

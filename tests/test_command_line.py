@@ -11,9 +11,11 @@ def test_job_command_writes_the_result(spark, sf0001):
 
 def test_refresh_command_resumes_a_run(spark, sf0001, capsys):
     root = tempfile.mkdtemp(prefix="cli-wh-")
-    main(["refresh", "--source", sf0001, "--warehouse", root, "--format", "parquet", "--run-id", "r1"])
-    main(["refresh", "--source", sf0001, "--warehouse", root, "--format", "parquet", "--run-id", "r1"])
-    orders = spark.table("bronze_dev.orders").count()
+    args = ["refresh", "--source", sf0001, "--warehouse", root, "--format", "parquet", "--run-id", "r1",
+            "--prefix", "cli_refresh_"]
+    main(args)
+    main(args)
+    orders = spark.table("cli_refresh_bronze_dev.orders").count()
     assert orders == spark.read.parquet(f"{sf0001}/shop_orders.parquet").count()
     assert "r1" in capsys.readouterr().out
 
@@ -28,11 +30,33 @@ def test_layers_one_by_one_match_a_refresh(spark, sf0001):
     from tests.compare import normalize, spark_rows
 
     root = tempfile.mkdtemp(prefix="cli-layers-")
-    main(["layer", "bronze", "--source", sf0001, "--warehouse", root, "--env", "prd", "--format", "parquet"])
-    main(["layer", "silver", "--warehouse", root, "--env", "prd"])
-    main(["layer", "gold", "--warehouse", root, "--env", "prd"])
-    main(["layer", "export", "--warehouse", root, "--env", "prd"])
-    got = spark.table("gold_prd.product_summary")
+    common = ["--warehouse", root, "--env", "prd", "--prefix", "cli_layers_"]
+    main(["layer", "bronze", "--source", sf0001, "--format", "parquet"] + common)
+    main(["layer", "silver"] + common)
+    main(["layer", "gold"] + common)
+    main(["layer", "export"] + common)
+    got = spark.table("cli_layers_gold_prd.product_summary")
     assert normalize(spark_rows(got)) == normalize(spark_rows(summaries.product_summary_of(spark, sf0001)))
     exported = spark.read.option("header", "true").csv(f"{root}/exports/gold_product_summary_export.csv")
     assert exported.count() == got.count()
+
+
+def test_stream_command_reads_csv_landing_files(spark, odd):
+    from shoplake.sources.export import export_csv
+    from shoplake.sources.raw import load_sources
+    from tests.compare import normalize, spark_rows
+
+    reviews = load_sources(spark, odd).reviews
+    staging = tempfile.mkdtemp(prefix="cli-stage-")
+    export_csv(reviews, f"{staging}/reviews")
+    landing = tempfile.mkdtemp(prefix="cli-landing-")
+    import glob
+    import shutil
+
+    for i, part in enumerate(sorted(glob.glob(f"{staging}/reviews/part-*.csv"))):
+        shutil.copy(part, f"{landing}/shop_reviews-{i:03d}.csv")
+    root = tempfile.mkdtemp(prefix="cli-stream-")
+    main(["stream", "dedupe_reviews", "--landing", landing, "--warehouse", root, "--checkpoint", f"{root}/cp",
+          "--format", "csv", "--prefix", "cli_stream_"])
+    landed = spark.table("cli_stream_bronze_dev.reviews").drop("load_id", "ingestion_timestamp")
+    assert normalize(spark_rows(landed)) == normalize(spark_rows(reviews.distinct()))
