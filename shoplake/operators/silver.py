@@ -38,23 +38,26 @@ def consolidate_orders(orders: DataFrame, items: DataFrame, customers: DataFrame
     matching combination is a row: an order with two reviews repeats each of
     its items twice, and unreviewed orders drop out.
 
-    The join order is chosen for large data.  Customers join the clean
-    orders while those are still one row per order, so the shuffle on
-    ``customer_id`` moves narrow rows.  Items and reviews (and, when given,
-    the per-order ``payment_summary``, which keeps only paid orders and adds
-    ``total_pago``) then join on ``order_id`` under one hash partitioning.
-    Products and sellers come last; Spark broadcasts them when small and
-    adaptive execution splits a hot seller or product key otherwise.
+    The join order is chosen for large data.  Item rows, which are narrow,
+    take their product and seller attributes first (Spark broadcasts those
+    tables when small; otherwise adaptive execution splits a hot seller or
+    product key).  Customers join the clean orders while those are one row
+    per order, so that shuffle moves narrow rows too.  Orders, enriched
+    items and reviews (and, when given, the per-order ``payment_summary``,
+    which keeps only paid orders and adds ``total_pago``) then meet on
+    ``order_id`` under one hash partitioning, so the review text is shuffled
+    once.
     """
+    enriched_items = (items.select(*columns("order_items"))
+                      .join(products.select(*columns("products")), "product_id")
+                      .join(sellers.select(*columns("sellers")), "seller_id"))
     per_order = (clean_orders(orders.select(*columns("orders")))
                  .join(customers.select(*columns("customers")), "customer_id"))
     if payment_summary is not None:
         per_order = per_order.join(payment_summary.select("order_id", "total_pago"), "order_id")
     wide = (per_order
-            .join(items.select(*columns("order_items")), "order_id")
-            .join(reviews.select("order_id", *REVIEW_COLUMNS), "order_id")
-            .join(products.select(*columns("products")), "product_id")
-            .join(sellers.select(*columns("sellers")), "seller_id"))
+            .join(enriched_items, "order_id")
+            .join(reviews.select("order_id", *REVIEW_COLUMNS), "order_id"))
     out = CONSOLIDATED_COLUMNS if payment_summary is None else CONSOLIDATED_COLUMNS[:-1] + ["total_pago"]
     return (stamp(wide, at) if payment_summary is None else wide).select(*out)
 
