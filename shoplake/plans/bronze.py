@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 
 from ..operators.quality import split_reviews
 from ..operators.silver import stamp
-from ..sources.catalog import Warehouse
+from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.raw import extract_path, read_extract
 from ..sources.schemas import SOURCE_SCHEMAS, STAMP, columns, raw_table_name
-from .summaries import scratch_warehouse
 
 BRONZE = "bronze"
 

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from ..operators import merge, silver
 from ..session import ensure_checkpoint_dir
-from ..sources.catalog import Warehouse
+from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.raw import load_sources
 from . import sql_parts as q
-from .summaries import scratch_warehouse
 
 PAYMENT_COLUMNS = ["order_id", "total_pago", "quantidade_parcelas", "formas_pagamento_utilizadas"]
 

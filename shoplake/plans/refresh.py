@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from ..operators import gold, silver
 from ..session import run_folder
-from ..sources.catalog import Warehouse
+from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.export import export_gold
 from ..sources.raw import Sources, extract_path, load_sources
 from ..sources.schemas import SOURCE_SCHEMAS, columns
 from . import sql_parts as q
 from .bronze import BRONZE, ingest
-from .summaries import scratch_warehouse
 
 GOLD_BUILDERS = {"customer_summary": gold.customer_summary, "product_summary": gold.product_summary,
                  "seller_summary": gold.seller_summary}

@@ -7,26 +7,14 @@ returns the table as written.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import gold, silver
-from ..session import run_folder
-from ..sources.catalog import Warehouse
+from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.raw import Sources, load_sources
 from . import sql_parts as q
 
 
-def scratch_warehouse(spark: SparkSession, name: str, env: str = "dev") -> Warehouse:
-    """A fresh, private warehouse for one run of a job.
-
-    The database prefix is unique, so tables of earlier runs in the same
-    session are never seen.
-    """
-    return Warehouse(root=run_folder(spark, name), env=env, prefix=f"r{uuid.uuid4().hex[:10]}_")
-
-
 def publish(df: DataFrame, warehouse: Warehouse | None, layer: str, table: str) -> DataFrame:
     """Overwrite ``layer.table`` with ``df`` and return the table as written."""
     spark = df.sparkSession

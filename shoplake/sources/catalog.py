@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+
 LOAD_ID = "load_id"
 
 
@@ -111,3 +113,12 @@ class Warehouse:
 
 def _lit_string(value: str):
     return F.lit(value).cast("string")
+
+
+def scratch_warehouse(spark: SparkSession, name: str, env: str = "dev") -> Warehouse:
+    """A fresh, private warehouse for one run of a job, under the shared folder.
+
+    The database prefix is unique, so tables of earlier runs in the same
+    session are never seen.
+    """
+    return Warehouse(root=run_folder(spark, name), env=env, prefix=f"r{uuid.uuid4().hex[:10]}_")

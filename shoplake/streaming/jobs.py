@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from ..functions import line_revenue, utc_date
 from ..operators.silver import stamp
-from ..sources.catalog import Warehouse
+from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.raw import CSV_OPTIONS, NO_NULL_TOKEN
 from ..sources.schemas import MULTILINE_SOURCES, ORDER_ITEMS, ORDERS, REVIEWS, STAMP, columns
-from ..plans.summaries import scratch_warehouse
 from .sinks import append_batches, changelog_batches, latest
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import bronze, exports, refresh, summaries
-from shoplake.sources.catalog import Warehouse
+from shoplake.sources.catalog import Warehouse, scratch_warehouse
 from shoplake.sources.export import export_csv, read_export
 from shoplake.sources.raw import load_sources
 from shoplake.sources.schemas import SOURCE_SCHEMAS, STAMP, columns
@@ -42,7 +42,7 @@ def test_csv_extract_round_trip(spark, odd, source):
     raw = load_sources(spark, odd).as_dict()[source]
     path = tempfile.mkdtemp(prefix="extract-") + f"/shop_{source}.csv"
     export_csv(raw, path)
-    warehouse = summaries.scratch_warehouse(spark, f"csv_{source}")
+    warehouse = scratch_warehouse(spark, f"csv_{source}")
     report = bronze.ingest(spark, source, path, warehouse, fmt="csv")
     assert report.load_type == "full" and report.rows_loaded == raw.count()
     same_multiset(bronze.loaded_rows(spark, warehouse, report).drop(STAMP), raw)
@@ -67,7 +67,7 @@ def test_environments_are_kept_apart(spark, sf0001):
 
 
 def test_quarantine_plus_accepted_is_input(spark, odd, duck_odd):
-    warehouse = summaries.scratch_warehouse(spark, "quarantine")
+    warehouse = scratch_warehouse(spark, "quarantine")
     quarantined = bronze.quarantine_bad_reviews(spark, odd, warehouse)
     from shoplake.plans.quality import QUARANTINE_BAD_REVIEWS_SQL
 
@@ -107,8 +107,8 @@ def test_refresh_matches_product_summary(spark, sf001, duck_sf001):
 
 @pytest.mark.parametrize("stop_at", ["bronze:customers", "silver:payments_summary", "export:gold"])
 def test_restart_after_interruption(spark, sf0001, stop_at):
-    warehouse = summaries.scratch_warehouse(spark, "restart_test")
-    clean_run = refresh.refresh_all_layers(spark, sf0001, summaries.scratch_warehouse(spark, "clean_run"))
+    warehouse = scratch_warehouse(spark, "restart_test")
+    clean_run = refresh.refresh_all_layers(spark, sf0001, scratch_warehouse(spark, "clean_run"))
     want = normalize(spark_rows(clean_run))
 
     def stop(step):
@@ -146,7 +146,7 @@ def test_gold_export_reads_back_exactly(spark, sf0001):
 
 
 def test_loads_bind_columns_by_name(spark, sf0001):
-    warehouse = summaries.scratch_warehouse(spark, "by_name")
+    warehouse = scratch_warehouse(spark, "by_name")
     raw = load_sources(spark, sf0001).sellers
     warehouse.write_load(raw, "bronze", "sellers", "a")
     warehouse.write_load(raw.select(*reversed(raw.columns)), "bronze", "sellers", "b")
@@ -156,7 +156,7 @@ def test_loads_bind_columns_by_name(spark, sf0001):
 
 
 def test_restart_after_a_written_but_unrecorded_load(spark, sf0001):
-    warehouse = summaries.scratch_warehouse(spark, "unrecorded")
+    warehouse = scratch_warehouse(spark, "unrecorded")
 
     def stop(step):
         if step == "bronze:order_items":

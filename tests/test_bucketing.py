@@ -1,5 +1,6 @@
 from shoplake.operators import gold, silver
 from shoplake.plans import refresh, summaries
+from shoplake.sources.catalog import scratch_warehouse
 from shoplake.sources.raw import load_sources
 from tests.compare import normalize, spark_rows
 
@@ -7,7 +8,7 @@ from tests.compare import normalize, spark_rows
 def test_bucketed_silver_gives_same_gold_without_shuffled_join(spark, sf0001):
     spark.conf.set("shoplake.silver.buckets", "4")
     try:
-        warehouse = summaries.scratch_warehouse(spark, "bucketed")
+        warehouse = scratch_warehouse(spark, "bucketed")
         refresh.build_silver_and_gold(spark, load_sources(spark, sf0001), warehouse)
         paid = silver.paid_rows(warehouse.read(spark, "silver", "orders_consolidated"),
                                 warehouse.read(spark, "silver", "payments_summary"))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import merge
 from shoplake.plans import merges
-from shoplake.plans.summaries import scratch_warehouse
+from shoplake.sources.catalog import scratch_warehouse
 from shoplake.sources.raw import load_sources
 from tests.compare import assert_same, normalize, spark_rows
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.plans.summaries import scratch_warehouse
+from shoplake.sources.catalog import scratch_warehouse
 from shoplake.sources.schemas import STAMP
 from shoplake.streaming import jobs
 from shoplake.streaming.sinks import append_batches
