@@ -425,3 +425,36 @@ def customer_state_revenue_trend(orders: DataFrame, items: DataFrame, customers:
     previous = F.lag("revenue").over(Window.partitionBy("customer_state").orderBy(F.col("month").asc_nulls_first()))
     return (monthly.withColumn("previous_revenue", previous)
             .withColumn("change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(22,2)")))
+
+
+def seller_delivery_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller and UTC purchase month: orders, late deliveries, late dispatches, mean score.
+
+    A (seller, order) pair is one row: delivered late when the customer got
+    it after the estimate, dispatched late when the carrier took it after the
+    latest shipping limit of that seller's lines.  Review scores (1-5) are
+    reduced to one row per order before the join and count once per seller.
+    """
+    pairs = (clean_item_rows(orders, items, "order_purchase_timestamp", "order_status",
+                             "order_delivered_carrier_date", "order_delivered_customer_date",
+                             "order_estimated_delivery_date")
+             .filter(F.col("seller_id").isNotNull())
+             .groupBy("seller_id", "order_id")
+             .agg(F.max("shipping_limit_date").alias("limit"),
+                  F.max("order_purchase_timestamp").alias("purchased"),
+                  F.max("order_status").alias("status"),
+                  F.max("order_delivered_carrier_date").alias("carrier"),
+                  F.max("order_delivered_customer_date").alias("delivered"),
+                  F.max("order_estimated_delivery_date").alias("estimated")))
+    was_delivered = ((F.col("status") == "delivered") & F.col("delivered").isNotNull()
+                     & F.col("estimated").isNotNull())
+    late_delivery = was_delivered & (F.col("delivered") > F.col("estimated"))
+    late_dispatch = F.coalesce(F.col("carrier") > F.col("limit"), F.lit(False))
+    return (pairs.join(valid_review_totals(reviews), "order_id", "left")
+            .groupBy("seller_id", utc_month("purchased").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(was_delivered).alias("delivered_orders"),
+                 F.try_divide(F.count_if(late_delivery), F.count_if(was_delivered)).cast("double")
+                 .alias("late_delivery_share"),
+                 (F.count_if(late_dispatch) / F.count(F.lit(1))).cast("double").alias("late_dispatch_share"),
+                 (F.sum("score_sum") / F.sum("n_reviews")).cast("double").alias("avg_score")))

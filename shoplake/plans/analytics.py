@@ -392,3 +392,37 @@ def customer_state_revenue_trend(spark: SparkSession, source_dir: str) -> DataFr
     """Monthly item revenue per customer state with month-over-month change."""
     s = load_sources(spark, source_dir)
     return A.customer_state_revenue_trend(s.orders, s.order_items, s.customers)
+
+
+SELLER_DELIVERY_SCORECARD_SQL = "WITH " + q.CLEAN_ORDERS_CTE + """,
+pairs AS (
+  SELECT i.seller_id, o.order_id, max(i.shipping_limit_date) AS lim,
+         max(o.order_purchase_timestamp) AS purchased, max(o.order_status) AS status,
+         max(o.order_delivered_carrier_date) AS carrier, max(o.order_delivered_customer_date) AS delivered,
+         max(o.order_estimated_delivery_date) AS estimated
+  FROM clean_orders o JOIN shop_order_items i ON i.order_id = o.order_id
+  WHERE i.seller_id IS NOT NULL GROUP BY 1, 2),
+totals AS (
+  SELECT order_id, count(*) AS n_reviews, sum(review_score) AS score_sum FROM shop_reviews
+  WHERE order_id IS NOT NULL AND review_score BETWEEN 1 AND 5 GROUP BY order_id),
+flags AS (
+  SELECT p.*, t.n_reviews, t.score_sum,
+         coalesce(status = 'delivered' AND delivered IS NOT NULL AND estimated IS NOT NULL, false) AS was_delivered,
+         coalesce(status = 'delivered' AND delivered IS NOT NULL AND estimated IS NOT NULL
+                  AND delivered > estimated, false) AS late_delivery,
+         coalesce(carrier > lim, false) AS late_dispatch
+  FROM pairs p LEFT JOIN totals t ON t.order_id = p.order_id)
+SELECT seller_id, strftime(purchased AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS orders,
+       count(*) FILTER (WHERE was_delivered) AS delivered_orders,
+       CASE WHEN count(*) FILTER (WHERE was_delivered) > 0
+            THEN count(*) FILTER (WHERE late_delivery) / count(*) FILTER (WHERE was_delivered) END
+         AS late_delivery_share,
+       count(*) FILTER (WHERE late_dispatch) / count(*) AS late_dispatch_share,
+       CAST(sum(score_sum) AS DOUBLE) / sum(n_reviews) AS avg_score
+FROM flags GROUP BY 1, 2"""
+
+
+def seller_delivery_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase month: orders, late-delivery and late-dispatch shares, mean score."""
+    s = load_sources(spark, source_dir)
+    return A.seller_delivery_scorecard(s.orders, s.order_items, s.reviews)

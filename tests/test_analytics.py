@@ -25,6 +25,7 @@ CASES = [
     (P.review_answer_lag, P.REVIEW_ANSWER_LAG_SQL),
     (P.seller_review_summary, P.SELLER_REVIEW_SUMMARY_SQL),
     (P.customer_state_revenue_trend, P.CUSTOMER_STATE_REVENUE_TREND_SQL),
+    (P.seller_delivery_scorecard, P.SELLER_DELIVERY_SCORECARD_SQL),
 ]
 
 
