@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import merge, silver
-from ..session import ensure_checkpoint_dir
+from ..session import materialize
 from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.raw import load_sources
 from . import sql_parts as q
@@ -23,8 +23,7 @@ PAYMENT_COLUMNS = ["order_id", "total_pago", "quantidade_parcelas", "formas_paga
 
 def replace_table(warehouse: Warehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
     """Overwrite ``layer.table`` with ``df`` even when ``df`` was computed from that table."""
-    ensure_checkpoint_dir(df.sparkSession)
-    warehouse.write(df.checkpoint(eager=True), layer, table, mode="overwrite")
+    warehouse.write(materialize(df), layer, table, mode="overwrite")
     return warehouse.read(df.sparkSession, layer, table)
 
 
