@@ -87,3 +87,20 @@ def test_utc_calendar_whatever_the_session_zone(spark, sf001, duck_sf001, job, s
         assert_same(job(spark, sf001), duck_sf001, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (summaries.customer_summary_of, summaries.CUSTOMER_SUMMARY_SQL),
+    (headlines.executive_summary, headlines.EXECUTIVE_SUMMARY_SQL),
+    (analytics.customer_rfm_scores, analytics.CUSTOMER_RFM_SCORES_SQL),
+    (analytics.review_answer_lag, analytics.REVIEW_ANSWER_LAG_SQL),
+], ids=["customer_summary", "executive_summary", "rfm", "answer_lag"])
+def test_same_results_without_ansi_mode(spark, odd, duck_odd, job, sql):
+    from tests.compare import assert_same
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same(job(spark, odd), duck_odd, sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
