@@ -1,7 +1,7 @@
 """Data-quality profiles of the raw extracts.
 
 Each profile is one aggregation per table (all columns counted in a single
-pass), combined with ``unionByName``; nothing is collected to the driver.
+pass), combined with ``unionByName``; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
