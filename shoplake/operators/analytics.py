@@ -458,3 +458,29 @@ def seller_delivery_scorecard(orders: DataFrame, items: DataFrame, reviews: Data
                  .alias("late_delivery_share"),
                  (F.count_if(late_dispatch) / F.count(F.lit(1))).cast("double").alias("late_dispatch_share"),
                  (F.sum("score_sum") / F.sum("n_reviews")).cast("double").alias("avg_score")))
+
+
+# Lower edges of the price bands used by ``category_price_bands``.
+PRICE_BAND_EDGES = (0, 50, 100, 200, 500)
+
+
+def price_band(price: Column, edges: tuple[int, ...] = PRICE_BAND_EDGES) -> Column:
+    """'[lo,hi)' band of a price, '[last,+)' above the last edge, null for a null or negative price."""
+    band = F.lit(None).cast("string")
+    bounds = list(edges) + [None]
+    for lo, hi in reversed(list(zip(bounds, bounds[1:]))):
+        label = f"[{lo},{hi})" if hi is not None else f"[{lo},+)"
+        test = price >= lo if hi is None else (price >= lo) & (price < hi)
+        band = F.when(test, F.lit(label)).otherwise(band)
+    return band
+
+
+def category_price_bands(orders: DataFrame, items: DataFrame, products: DataFrame,
+                         edges: tuple[int, ...] = PRICE_BAND_EDGES) -> DataFrame:
+    """Item lines, orders and line revenue per product category and price band, over clean orders."""
+    return (clean_item_rows(orders, items)
+            .join(products.select("product_id", "product_category_name"), "product_id")
+            .groupBy("product_category_name", price_band(F.col("price"), edges).alias("price_band"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue")))

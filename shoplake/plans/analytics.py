@@ -426,3 +426,21 @@ def seller_delivery_scorecard(spark: SparkSession, source_dir: str) -> DataFrame
     """Per seller and purchase month: orders, late-delivery and late-dispatch shares, mean score."""
     s = load_sources(spark, source_dir)
     return A.seller_delivery_scorecard(s.orders, s.order_items, s.reviews)
+
+
+CATEGORY_PRICE_BANDS_SQL = "WITH " + q.CLEAN_ORDERS_CTE + """
+SELECT p.product_category_name,
+       CASE WHEN i.price >= 500 THEN '[500,+)' WHEN i.price >= 200 THEN '[200,500)'
+            WHEN i.price >= 100 THEN '[100,200)' WHEN i.price >= 50 THEN '[50,100)'
+            WHEN i.price >= 0 THEN '[0,50)' END AS price_band,
+       count(*) AS lines, count(DISTINCT o.order_id) AS orders,
+       CAST(sum(i.price + i.freight_value) AS DECIMAL(21,2)) AS revenue
+FROM clean_orders o JOIN shop_order_items i ON i.order_id = o.order_id
+JOIN shop_products p ON p.product_id = i.product_id
+GROUP BY 1, 2"""
+
+
+def category_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item lines, orders and revenue per product category and price band."""
+    s = load_sources(spark, source_dir)
+    return A.category_price_bands(s.orders, s.order_items, s.products)

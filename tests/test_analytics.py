@@ -26,6 +26,7 @@ CASES = [
     (P.seller_review_summary, P.SELLER_REVIEW_SUMMARY_SQL),
     (P.customer_state_revenue_trend, P.CUSTOMER_STATE_REVENUE_TREND_SQL),
     (P.seller_delivery_scorecard, P.SELLER_DELIVERY_SCORECARD_SQL),
+    (P.category_price_bands, P.CATEGORY_PRICE_BANDS_SQL),
 ]
 
 

@@ -170,3 +170,12 @@ def test_missing_extract_raises(spark, tmp_path):
 
     with pytest.raises(Exception):
         jobs.clean_orders(spark, str(tmp_path / "nowhere")).collect()
+
+
+def test_price_band_edges(spark):
+    from shoplake.operators.analytics import price_band
+
+    prices = [None, D("-1.00"), D("0.00"), D("49.99"), D("50.00"), D("199.99"), D("500.00"), D("9999.00")]
+    df = spark.createDataFrame([(p,) for p in prices], "price decimal(10,2)")
+    got = [r.band for r in df.select(price_band(df["price"]).alias("band")).collect()]
+    assert got == [None, None, "[0,50)", "[0,50)", "[50,100)", "[100,200)", "[500,+)", "[500,+)"]
