@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import report
+from ..operators import gold, report
 from ..session import materialize
 from ..sources.raw import load_sources
 from . import sql_parts as q
 from .summaries import customer_summary_of, paid_wide_rows
-from ..operators import gold
 
 TOTAL_CUSTOMERS_SQL = "WITH " + q.CUSTOMER_SUMMARY_CTE + """
 SELECT CAST(count(DISTINCT customer_id) + coalesce(max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
