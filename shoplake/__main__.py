@@ -41,6 +41,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the requested refresh, layer, stream or job."""
     parser = argparse.ArgumentParser(prog="shoplake")
     sub = parser.add_subparsers(dest="command", required=True)
     ref = sub.add_parser("refresh", help="raw extracts -> bronze -> silver -> gold -> CSV exports")

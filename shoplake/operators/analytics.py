@@ -282,6 +282,7 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
 
 
 def lateness_bucket(days_late: Column) -> Column:
+    """'on_time' for no days late, else '1-3', '4-7', '8-14' or '15+'."""
     return (F.when(days_late <= 0, "on_time").when(days_late <= 3, "1-3").when(days_late <= 7, "4-7")
             .when(days_late <= 14, "8-14").otherwise("15+"))
 

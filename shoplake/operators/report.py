@@ -31,6 +31,7 @@ def total_customers(customer_summary: DataFrame) -> DataFrame:
 
 
 def total_revenue(customer_summary: DataFrame) -> DataFrame:
+    """Exact sum of ``total_revenue`` over the customer summary; null when empty."""
     return customer_summary.agg(F.sum("total_revenue").cast("decimal(31,2)").alias("total_revenue"))
 
 

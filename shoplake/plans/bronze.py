@@ -26,6 +26,8 @@ BRONZE = "bronze"
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one bronze load did: its table, load id, load type and rows appended."""
+
     table_name: str
     load_id: str
     load_type: str

@@ -85,12 +85,14 @@ def bronze_sources(spark: SparkSession, warehouse: Warehouse) -> Sources:
 
 
 def write_silver_wide(sources: Sources, warehouse: Warehouse) -> None:
+    """Overwrite the silver wide table from the given sources."""
     wide = silver.consolidate_orders(sources.orders, sources.order_items, sources.customers,
                                      sources.products, sources.sellers, sources.reviews)
     warehouse.write(wide, "silver", "orders_consolidated", bucket_by=silver_bucketing(wide.sparkSession))
 
 
 def write_silver_payments(sources: Sources, warehouse: Warehouse) -> None:
+    """Overwrite the silver payment summary from the given sources."""
     summary = silver.summarize_payments(sources.payments)
     warehouse.write(summary, "silver", "payments_summary", bucket_by=silver_bucketing(summary.sparkSession))
 

@@ -24,6 +24,7 @@ def publish(df: DataFrame, warehouse: Warehouse | None, layer: str, table: str)
 
 
 def wide_rows(src: Sources, at=None) -> DataFrame:
+    """The wide silver rows of the given sources, stamped with ``at`` or the current time."""
     return silver.consolidate_orders(src.orders, src.order_items, src.customers, src.products,
                                      src.sellers, src.reviews, at=at)
 
@@ -78,14 +79,17 @@ SELLER_SUMMARY_SQL = "WITH " + q.SELLER_SUMMARY_CTE + "\nSELECT * FROM seller_su
 
 
 def customer_summary_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold customer summary computed from the extracts, without writing it."""
     return gold.customer_summary(paid_wide_rows(load_sources(spark, source_dir)))
 
 
 def product_summary_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold product summary computed from the extracts, without writing it."""
     return gold.product_summary(paid_wide_rows(load_sources(spark, source_dir)))
 
 
 def seller_summary_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold seller summary computed from the extracts, without writing it."""
     return gold.seller_summary(paid_wide_rows(load_sources(spark, source_dir)))
 
 

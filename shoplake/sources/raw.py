@@ -92,6 +92,7 @@ class Sources:
 
 def read_source(spark: SparkSession, source_dir: str, source: str,
                 fmt: str = "parquet") -> DataFrame:
+    """Read the extract ``shop_<source>.<fmt>`` from ``source_dir`` with its declared schema."""
     return read_extract(spark, extract_path(source_dir, source, fmt), source, fmt)
 
 

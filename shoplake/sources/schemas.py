@@ -83,4 +83,5 @@ def raw_table_name(source: str) -> str:
 
 
 def columns(source: str) -> list[str]:
+    """Declared column names of a source, in file order."""
     return SOURCE_SCHEMAS[source].fieldNames()

@@ -25,7 +25,7 @@ BATCH = "batch_id"
 
 
 def batch_load_id(stream: str, batch_id: int) -> str:
-    # Zero-padded so load ids sort in batch order.
+    """Partition name of one micro-batch, zero-padded so names sort in batch order."""
     return f"{stream}-{batch_id:012d}"
 
 
