@@ -179,3 +179,12 @@ def test_restart_after_a_written_but_unrecorded_load(spark, sf0001):
 ], ids=["ingest_all_sources", "repeat_load_append", "export_table_csv", "export_gold_csv"])
 def test_load_and_export_reports(spark, odd, duck_odd, job, sql):
     assert_same(job(spark, odd), duck_odd, sql)
+
+
+def test_catalog_qualified_names(spark, sf0001):
+    root, prefix = tempfile.mkdtemp(prefix="wh-"), f"cat{uuid.uuid4().hex[:8]}_"
+    warehouse = Warehouse(root, "prd", prefix=prefix, catalog="spark_catalog")
+    assert warehouse.table_name("gold", "product_summary") == f"spark_catalog.{prefix}gold_prd.product_summary"
+    report = bronze.ingest(spark, "sellers", f"{sf0001}/shop_sellers.parquet", warehouse, "parquet")
+    assert report.load_type == "full"
+    assert spark.table(f"{prefix}bronze_prd.sellers").count() == report.rows_loaded
