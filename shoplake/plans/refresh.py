@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,13 +105,52 @@ def write_gold(spark: SparkSession, warehouse: Warehouse, table: str) -> None:
     warehouse.write(GOLD_BUILDERS[table](paid), "gold", table)
 
 
+def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str, run_id: str,
+                done: set[str], before_step: Callable[[str], None] | None, parallel_loads: int) -> None:
+    """Run the bronze loads not yet committed, up to ``parallel_loads`` at a time.
+
+    The loads write different tables, so Spark runs them as concurrent jobs.
+    Each is recorded in the ledger, in source order, once it has finished;
+    when the run is stopped (``before_step`` raises) or a load fails, loads
+    already started still finish and are recorded before the error is
+    raised.
+    """
+    pending = [s for s in SOURCE_SCHEMAS if f"bronze:{s}" not in done]
+    if not pending:
+        return
+    warehouse.ensure_layer(spark, BRONZE)
+    started: dict[str, Future] = {}
+    error: BaseException | None = None
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        try:
+            for source in pending:
+                if before_step:
+                    before_step(f"bronze:{source}")
+                started[source] = pool.submit(
+                    ingest, spark, source, extract_path(source_dir, source, fmt), warehouse, fmt,
+                    load_id=f"{run_id}-{source}", count_rows=False)
+        except BaseException as exc:
+            error = exc
+        for source, future in started.items():
+            try:
+                future.result()
+            except BaseException as exc:
+                error = error or exc
+                continue
+            _commit(spark, warehouse, run_id, f"bronze:{source}")
+    if error is not None:
+        raise error
+
+
 def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                        export_dir: str | None = None, fmt: str = "parquet", run_id: str | None = None,
-                       before_step: Callable[[str], None] | None = None) -> DataFrame:
+                       before_step: Callable[[str], None] | None = None,
+                       parallel_loads: int = 4) -> DataFrame:
     """Run bronze, silver, gold and exports in dependency order; returns the product summary.
 
     ``before_step`` is called with each step name before it runs (progress
-    reporting, or stopping a run on purpose).
+    reporting, or stopping a run on purpose).  Bronze loads run up to
+    ``parallel_loads`` at a time.
     """
     warehouse = warehouse or scratch_warehouse(spark, "refresh")
     export_dir = export_dir or f"{warehouse.root}/exports"
@@ -125,10 +165,7 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehous
         work()
         _commit(spark, warehouse, run_id, name)
 
-    for source in SOURCE_SCHEMAS:
-        step(f"bronze:{source}", lambda s=source: ingest(
-            spark, s, extract_path(source_dir, s, fmt), warehouse, fmt, load_id=f"{run_id}-{s}",
-            count_rows=False))
+    load_bronze(spark, source_dir, warehouse, fmt, run_id, done, before_step, parallel_loads)
 
     step("silver:orders_consolidated", lambda: write_silver_wide(bronze_sources(spark, warehouse), warehouse))
     step("silver:payments_summary", lambda: write_silver_payments(bronze_sources(spark, warehouse), warehouse))
