@@ -10,6 +10,7 @@ reveals.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,11 +109,18 @@ REPORT_SCHEMA = T.StructType([
 
 
 def ingest_all(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str = "parquet",
-               load_ids: dict[str, str] | None = None) -> list[LoadReport]:
-    """Run the seven bronze loads of one environment in turn."""
-    return [ingest(spark, source, extract_path(source_dir, source, fmt), warehouse, fmt,
-                   (load_ids or {}).get(source))
-            for source in SOURCE_SCHEMAS]
+               load_ids: dict[str, str] | None = None, parallel_loads: int = 4) -> list[LoadReport]:
+    """Run the seven bronze loads of one environment, up to ``parallel_loads`` at a time.
+
+    The loads write different tables, so Spark runs them as concurrent jobs;
+    the reports come back in source order.
+    """
+    warehouse.ensure_layer(spark, BRONZE)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        futures = [pool.submit(ingest, spark, source, extract_path(source_dir, source, fmt), warehouse, fmt,
+                               (load_ids or {}).get(source))
+                   for source in SOURCE_SCHEMAS]
+        return [future.result() for future in futures]
 
 
 # Expected report of loading every extract into an empty bronze layer.
