@@ -485,3 +485,18 @@ def category_price_bands(orders: DataFrame, items: DataFrame, products: DataFram
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("order_id").alias("orders"),
                  F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue")))
+
+
+def monthly_category_share(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's share of monthly item revenue, and the change from its previous month.
+
+    Built on ``monthly_revenue_by_category``; both windows run over small
+    groups: the categories of one month, and the months of one category.
+    """
+    monthly = monthly_revenue_by_category(orders, items, products)
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))
+    share = F.try_divide(F.col("revenue"), month_total).cast("double")
+    previous = F.lag("share").over(Window.partitionBy("product_category_name")
+                                   .orderBy(F.col("month").asc_nulls_first()))
+    return (monthly.select("month", "product_category_name", "revenue", share.alias("share"))
+            .withColumn("share_change", F.col("share") - previous))

@@ -444,3 +444,25 @@ def category_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item lines, orders and revenue per product category and price band."""
     s = load_sources(spark, source_dir)
     return A.category_price_bands(s.orders, s.order_items, s.products)
+
+
+MONTHLY_CATEGORY_SHARE_SQL = "WITH " + q.CLEAN_ORDERS_CTE + f""",
+monthly AS (
+  SELECT {UTC_MONTH} AS month, p.product_category_name,
+         CAST(sum(i.price + i.freight_value) AS DECIMAL(21,2)) AS revenue
+  FROM clean_orders o JOIN shop_order_items i ON i.order_id = o.order_id
+  JOIN shop_products p ON p.product_id = i.product_id
+  GROUP BY 1, 2),
+shares AS (
+  SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY month) <> 0
+                 THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE) END AS share
+  FROM monthly)
+SELECT month, product_category_name, revenue, share,
+       share - lag(share) OVER (PARTITION BY product_category_name ORDER BY month ASC NULLS FIRST) AS share_change
+FROM shares"""
+
+
+def monthly_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of monthly item revenue and its change from the month before."""
+    s = load_sources(spark, source_dir)
+    return A.monthly_category_share(s.orders, s.order_items, s.products)

@@ -27,6 +27,7 @@ CASES = [
     (P.customer_state_revenue_trend, P.CUSTOMER_STATE_REVENUE_TREND_SQL),
     (P.seller_delivery_scorecard, P.SELLER_DELIVERY_SCORECARD_SQL),
     (P.category_price_bands, P.CATEGORY_PRICE_BANDS_SQL),
+    (P.monthly_category_share, P.MONTHLY_CATEGORY_SHARE_SQL),
 ]
 
 
