@@ -20,11 +20,12 @@ def brute(values, larger_is_worse):
 @pytest.mark.parametrize("larger_is_worse", [True, False])
 @pytest.mark.parametrize("partitions", [1, 3, 8])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_count_beyond_matches_brute_force(spark, larger_is_worse, partitions, seed):
+@pytest.mark.parametrize("small_domain", [0, 100_000], ids=["spread", "one_window"])
+def test_count_beyond_matches_brute_force(spark, larger_is_worse, partitions, seed, small_domain):
     rng = random.Random(seed)
     # Made-up values with many ties, a hot value and some nulls.
     values = [rng.choice([None, 0, 1, 1, 1, 2, 5, 5, 9]) if rng.random() < 0.5 else rng.randint(0, 40)
               for _ in range(400)] + [7] * 150
     df = spark.createDataFrame([(v,) for v in values], "v int")
-    got = {r.v: r.worse for r in count_beyond(df, "v", larger_is_worse, partitions).collect()}
+    got = {r.v: r.worse for r in count_beyond(df, "v", larger_is_worse, partitions, small_domain).collect()}
     assert got == brute(values, larger_is_worse)
