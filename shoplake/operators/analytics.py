@@ -86,9 +86,9 @@ def customer_rfm_scores(orders: DataFrame, items: DataFrame, customers: DataFram
                                           ("monetary", False, "m_score")):
         ranks = count_beyond(people, value, larger_is_worse).withColumnRenamed(value, "_value")
         on = scored[value].eqNullSafe(ranks["_value"])
-        # Recency and frequency take few distinct values; monetary may take one per person.
-        scored = (join_bounded(scored, ranks, on, "inner") if value != "monetary"
-                  else scored.join(ranks, on))
+        # Recency and frequency take few distinct values, monetary up to one per
+        # person: the rank table is broadcast only when proven small.
+        scored = join_bounded(scored, ranks, on, "inner")
         scored = (scored.withColumn(score, quintile_score(F.col("worse"), population))
                   .drop("worse", "_value"))
     return scored.select("customer_unique_id", "recency_days", "frequency", "monetary",
