@@ -104,3 +104,18 @@ def test_same_results_without_ansi_mode(spark, odd, duck_odd, job, sql):
         assert_same(job(spark, odd), duck_odd, sql)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_wide_rows_are_not_reshuffled_after_the_order_joins(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = summaries.wide_rows(load_sources(spark, sf0001))
+        lines = wide._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    first_join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    first_exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert "order_id" in lines[first_join] and first_join < first_exchange
+    reviews_exchanges = [line for line in lines if "Exchange hashpartitioning(order_id" in line]
+    assert len(reviews_exchanges) <= 4
