@@ -500,3 +500,29 @@ def monthly_category_share(orders: DataFrame, items: DataFrame, products: DataFr
                                    .orderBy(F.col("month").asc_nulls_first()))
     return (monthly.select("month", "product_category_name", "revenue", share.alias("share"))
             .withColumn("share_change", F.col("share") - previous))
+
+
+def route_delivery_delay(orders: DataFrame, items: DataFrame, customers: DataFrame,
+                         sellers: DataFrame) -> DataFrame:
+    """Late-delivery share and mean delay per seller-state to customer-state route.
+
+    Delivered clean orders with both dates; an order counts once on every
+    distinct route its item lines take (one seller state per seller, one
+    customer state per customer, as in ``freight_share_by_route``).
+    """
+    delivered = (delivered_orders(orders)
+                 .select("order_id", "customer_id",
+                         _days_between("order_delivered_customer_date", "order_estimated_delivery_date")
+                         .alias("delay"))
+                 .join(state_of(customers, "customer_id", "customer_state"), "customer_id"))
+    order_seller_states = (items.select("order_id", "seller_id")
+                           .join(state_of(sellers, "seller_id", "seller_state"), "seller_id")
+                           .select("order_id", "seller_state").distinct())
+    routes = delivered.join(order_seller_states, "order_id")
+    return (routes.groupBy("seller_state", "customer_state")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.count_if(F.col("delay") > 0).alias("late_orders"),
+                 F.avg("delay").alias("avg_delay_days"))
+            .withColumn("late_share", (F.col("late_orders") / F.col("delivered_orders")).cast("double"))
+            .select("seller_state", "customer_state", "delivered_orders", "late_orders", "late_share",
+                    "avg_delay_days"))

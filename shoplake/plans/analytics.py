@@ -466,3 +466,23 @@ def monthly_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's share of monthly item revenue and its change from the month before."""
     s = load_sources(spark, source_dir)
     return A.monthly_category_share(s.orders, s.order_items, s.products)
+
+
+ROUTE_DELIVERY_DELAY_SQL = "WITH " + DELIVERED_CTE + ",\n" + CUSTOMER_STATE_CTE + ",\n" + SELLER_STATE_CTE + """,
+order_states AS (
+  SELECT DISTINCT i.order_id, s.seller_state FROM shop_order_items i JOIN sstate s ON s.seller_id = i.seller_id),
+routes AS (
+  SELECT os.seller_state, c.customer_state, d.order_id, d.delay
+  FROM delivered d JOIN cstate c ON c.customer_id = d.customer_id
+  JOIN order_states os ON os.order_id = d.order_id)
+SELECT seller_state, customer_state, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE delay > 0) AS late_orders,
+       count(*) FILTER (WHERE delay > 0) / count(*) AS late_share,
+       avg(delay) AS avg_delay_days
+FROM routes GROUP BY 1, 2"""
+
+
+def route_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery share and mean delay per seller-state to customer-state route."""
+    s = load_sources(spark, source_dir)
+    return A.route_delivery_delay(s.orders, s.order_items, s.customers, s.sellers)

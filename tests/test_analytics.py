@@ -28,6 +28,7 @@ CASES = [
     (P.seller_delivery_scorecard, P.SELLER_DELIVERY_SCORECARD_SQL),
     (P.category_price_bands, P.CATEGORY_PRICE_BANDS_SQL),
     (P.monthly_category_share, P.MONTHLY_CATEGORY_SHARE_SQL),
+    (P.route_delivery_delay, P.ROUTE_DELIVERY_DELAY_SQL),
 ]
 
 
