@@ -60,3 +60,13 @@ def test_stream_command_reads_csv_landing_files(spark, odd):
           "--format", "csv", "--prefix", "cli_stream_"])
     landed = spark.table("cli_stream_bronze_dev.reviews").drop("load_id", "ingestion_timestamp")
     assert normalize(spark_rows(landed)) == normalize(spark_rows(reviews.distinct()))
+
+
+def test_bronze_layer_loads_only_the_named_tables(spark, sf0001, capsys):
+    root = tempfile.mkdtemp(prefix="cli-subset-")
+    main(["layer", "bronze", "--source", sf0001, "--warehouse", root, "--format", "parquet",
+          "--tables", "sellers,payments", "--prefix", "cli_subset_"])
+    out = capsys.readouterr().out
+    assert "sellers:" in out and "payments:" in out and "full load" in out
+    assert spark.catalog.tableExists("cli_subset_bronze_dev.sellers")
+    assert not spark.catalog.tableExists("cli_subset_bronze_dev.orders")
