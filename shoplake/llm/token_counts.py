@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.encoding import encoder, vocabulary_file
 
 #: Lengths per span of the two-step running sum; no task sorts more rows than this or the number of spans.
-SPAN = 4096
+SPAN = 256
 
 
 def encoded_lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
