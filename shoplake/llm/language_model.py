@@ -30,7 +30,10 @@ ORDER = 2
 #: How many observations the shorter context weighs as much as.
 PRIOR = 30.0
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
+#: The hash bits that tell words apart after the same context.
+#: A pair that was never seen is mistaken for another with a chance of the context's successors over 2 ** bits.
+WORD_BITS = 24
 HELD_OUT_OF, HELD_OUT = 7, 2
 
 
@@ -78,7 +81,7 @@ def read_block(texts: pa.ChunkedArray, parts: int) -> tuple[np.ndarray, list[Lev
         for back in range(n - 1, 0, -1):
             context = (context + np.r_[words[:back], words[:-back]]) * np.uint64(0x9E3779B97F4A7C15)
         if n > 1:
-            ngrams = context >> np.uint64(32) << np.uint64(32) | words & np.uint64(0xFFFFFFFF)
+            ngrams = context >> np.uint64(32) << np.uint64(32) | words & np.uint64((1 << WORD_BITS) - 1)
         whole = before >= n - 1
         distinct, own = np.unique(ngrams[whole], return_inverse=True)
         # The word's last bits spread a frequent context over several parts.
