@@ -25,9 +25,9 @@ from shoplake.session import materialize
 NGRAM_SIZES = (4, 5, 6)
 HASH_BITS = 20
 #: Labelled texts that the classifier learns from, about, where there are more.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 #: Standard errors that a log-count ratio must be away from zero to be used.
-CONFIDENCE = 4.5
+CONFIDENCE = 5.5
 THRESHOLD = 0.3
 HELD_OUT_OF, HELD_OUT = 4, 2
 
@@ -118,7 +118,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityMode
     texts = sample.mapInArrow(scaled, "ngrams array<int>, toxic int").toArrow()
     own = texts["ngrams"].combine_chunks()
     entries = own.flatten().to_numpy()
-    rows_of = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+    rows_of = np.repeat(np.arange(len(own), dtype=np.int32), own.value_lengths().to_numpy())
     used = np.flatnonzero(ratios)
     weights, bias = fit_logistic(rows_of, np.searchsorted(used, entries), ratios[entries],
                                  texts["toxic"].to_numpy().astype(float), len(used))
