@@ -13,10 +13,10 @@ import inspect
 import uuid
 
 from .plans import analytics, bronze, cleaning, exports, headlines, merges, models, quality, refresh, summaries
-from .session import build_session
+from .session import build_session, run_folder
 from .sources.catalog import Warehouse
 from .sources.export import export_gold
-from .sources.raw import extract_path
+from .sources.raw import extract_path, load_sources
 from .sources.schemas import SOURCE_SCHEMAS
 from .streaming import jobs as streams
 
@@ -73,7 +73,11 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--prefix", default="", help="prefix of the layer database names")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
-    job.add_argument("--source", required=True)
+    job.add_argument("--source", help="folder holding shop_<name>.<format> extracts")
+    job.add_argument("--format", default="parquet", choices=["csv", "parquet"])
+    job.add_argument("--warehouse", help="read the bronze tables of this warehouse instead of extracts")
+    job.add_argument("--env", default="dev", choices=["dev", "prd"])
+    job.add_argument("--prefix", default="", help="prefix of the layer database names")
     job.add_argument("--output", required=True)
     sub.add_parser("jobs", help="list the jobs")
     args = parser.parse_args(argv)
@@ -97,10 +101,26 @@ def main(argv: list[str] | None = None) -> None:
                                     files_per_batch=args.files_per_batch, fmt=args.format, every=args.every)
         STREAMS[args.name](spark, setup)
     else:
-        result = available_jobs()[args.name](spark, args.source)
+        result = available_jobs()[args.name](spark, job_source(spark, args))
         result.write.mode("overwrite").parquet(args.output)
 
 
+def job_source(spark, args: argparse.Namespace) -> str:
+    """The folder of Parquet extracts that a job reads; CSV extracts and bronze tables are stored as such first."""
+    if args.warehouse:
+        sources = refresh.bronze_sources(spark, Warehouse(root=args.warehouse, env=args.env, prefix=args.prefix))
+    elif not args.source:
+        raise SystemExit("a job needs --source or --warehouse")
+    elif args.format == "parquet":
+        return args.source
+    else:
+        sources = load_sources(spark, args.source, args.format)
+    folder = run_folder(spark, "extracts")
+    for name, rows in sources.as_dict().items():
+        rows.write.parquet(extract_path(folder, name))
+    return folder
+
+
 def run_layer(spark, args: argparse.Namespace) -> None:
     """One layer of the refresh, reading what the layer before it stored."""
     warehouse = Warehouse(root=args.warehouse, env=args.env, prefix=args.prefix)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions import line_revenue, normalized_status, utc_date, utc_month
 from ..session import materialize
 from .cleaning import clean_orders
-from .joins import join_bounded
 from .ranking import count_beyond, quintile_score
 
 SECONDS_PER_DAY = 86400
@@ -35,9 +34,12 @@ def state_of(df: DataFrame, key: str, state: str) -> DataFrame:
 
 
 def clean_item_rows(orders: DataFrame, items: DataFrame, *order_cols: str) -> DataFrame:
-    """Item rows of clean orders, with the requested order columns."""
-    return (clean_orders(orders).select("order_id", *order_cols)
-            .join(items, "order_id"))
+    """Item rows of clean orders, with the requested order columns.
+
+    The clean orders are stored first: Spark splits an order that holds a large
+    share of the items only if neither side of the join is an aggregation.
+    """
+    return materialize(clean_orders(orders).select("order_id", *order_cols)).join(items, "order_id")
 
 
 def _days_between(later: str | Column, earlier: str | Column) -> Column:
@@ -86,9 +88,7 @@ def customer_rfm_scores(orders: DataFrame, items: DataFrame, customers: DataFram
                                           ("monetary", False, "m_score")):
         ranks = count_beyond(people, value, larger_is_worse).withColumnRenamed(value, "_value")
         on = scored[value].eqNullSafe(ranks["_value"])
-        # Recency and frequency take few distinct values, monetary up to one per
-        # person: the rank table is broadcast only when proven small.
-        scored = join_bounded(scored, ranks, on, "inner")
+        scored = scored.join(ranks, on)
         scored = (scored.withColumn(score, quintile_score(F.col("worse"), population))
                   .drop("worse", "_value"))
     return scored.select("customer_unique_id", "recency_days", "frequency", "monetary",
@@ -353,14 +353,12 @@ WORD_SEPARATORS = r"[^\p{L}\p{Nd}]+"
 
 def review_word_counts(reviews: DataFrame) -> DataFrame:
     """Word frequencies over review messages, lower-cased; a word is a run of letters and digits."""
-    numbered = (reviews.filter(F.col("review_comment_message").isNotNull())
-                .select("review_comment_message")
-                .withColumn("_row", F.monotonically_increasing_id()))
-    words = (numbered.select("_row", F.explode(F.split(F.lower("review_comment_message"),
-                                                        WORD_SEPARATORS)).alias("word"))
-             .filter(F.col("word") != ""))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"),
-                                     F.count_distinct("_row").alias("reviews"))
+    words = reviews.select(F.split(F.lower("review_comment_message"), WORD_SEPARATORS).alias("words"))
+    # A word's first place in its review counts the review, so one small shuffle of sums does both counts.
+    marked = F.transform("words", lambda w, i: F.struct(
+        w.alias("word"), (F.array_position("words", w) == i + 1).alias("first")))
+    return (words.select(F.inline(marked)).filter(F.col("word") != "")
+            .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("reviews")))
 
 
 ANSWER_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
@@ -412,10 +410,18 @@ def seller_review_summary(orders: DataFrame, items: DataFrame, reviews: DataFram
                  (F.sum("n_low") / F.sum("n_reviews")).cast("double").alias("low_share")))
 
 
+def month_before(value: str, group: str) -> Column:
+    """``value`` of the same group in the calendar month before ``month`` ('YYYY-MM'); null without one."""
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    before = Window.partitionBy(group).orderBy(number).rangeBetween(-1, -1)
+    return F.when(F.col("month").isNotNull(), F.max(value).over(before))
+
+
 def customer_state_revenue_trend(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly item revenue per customer state, with the previous month's revenue and the change.
 
-    The lag window runs over one state's months, a few dozen rows.
+    Only the calendar month before counts as the previous one; after a month
+    without revenue, and for orders without a date, there is none.
     """
     monthly = (clean_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp")
                .join(state_of(customers, "customer_id", "customer_state"), "customer_id")
@@ -423,8 +429,7 @@ def customer_state_revenue_trend(orders: DataFrame, items: DataFrame, customers:
                .groupBy("customer_state", utc_month("order_purchase_timestamp").alias("month"))
                .agg(F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue"),
                     F.count_distinct("order_id").alias("orders")))
-    previous = F.lag("revenue").over(Window.partitionBy("customer_state").orderBy(F.col("month").asc_nulls_first()))
-    return (monthly.withColumn("previous_revenue", previous)
+    return (monthly.withColumn("previous_revenue", month_before("revenue", "customer_state"))
             .withColumn("change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(22,2)")))
 
 
@@ -488,7 +493,7 @@ def category_price_bands(orders: DataFrame, items: DataFrame, products: DataFram
 
 
 def monthly_category_share(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each category's share of monthly item revenue, and the change from its previous month.
+    """Each category's share of monthly item revenue, and the change from the calendar month before.
 
     Built on ``monthly_revenue_by_category``; both windows run over small
     groups: the categories of one month, and the months of one category.
@@ -496,10 +501,8 @@ def monthly_category_share(orders: DataFrame, items: DataFrame, products: DataFr
     monthly = monthly_revenue_by_category(orders, items, products)
     month_total = F.sum("revenue").over(Window.partitionBy("month"))
     share = F.try_divide(F.col("revenue"), month_total).cast("double")
-    previous = F.lag("share").over(Window.partitionBy("product_category_name")
-                                   .orderBy(F.col("month").asc_nulls_first()))
     return (monthly.select("month", "product_category_name", "revenue", share.alias("share"))
-            .withColumn("share_change", F.col("share") - previous))
+            .withColumn("share_change", F.col("share") - month_before("share", "product_category_name")))
 
 
 def route_delivery_delay(orders: DataFrame, items: DataFrame, customers: DataFrame,

@@ -20,8 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import line_revenue, mean_half_up
+from ..session import materialize
 from .cleaning import clean_orders
 
+# What the three summaries read of the wide rows; select them before storing the rows.
+SUMMARY_COLUMNS = ["order_id", "order_item_id", "customer_id", "customer_city", "customer_state",
+                   "product_category_name", "seller_id", "seller_city", "seller_state", "price",
+                   "freight_value", "review_score", "total_pago"]
+
 
 def customer_summary(paid: DataFrame) -> DataFrame:
     """Per (customer_id, city, state): row count, revenue, mean line revenue and mean score."""
@@ -55,7 +61,8 @@ def seller_sales(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> Dat
 
     A repeated seller row repeats that seller's lines, as an inner join does.
     """
-    rows = (clean_orders(orders).select("order_id")
+    # Stored, so that Spark can split an order with a large share of the items in the join.
+    rows = (materialize(clean_orders(orders).select("order_id"))
             .join(items.select("order_id", "order_item_id", "seller_id", "price", "freight_value"),
                   "order_id")
             .join(sellers.select("seller_id"), "seller_id"))

@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, materialize
 
 
-def min_label_components(edges: DataFrame, nodes: DataFrame, left: str, right: str,
-                         max_rounds: int = 200) -> DataFrame:
+def min_label_components(edges: DataFrame, nodes: DataFrame, left: str, right: str) -> DataFrame:
     """(``left``, component): the smallest ``left`` id reachable through shared ``right`` ids.
 
     ``edges`` holds distinct (left, right) pairs; ``nodes`` every left id,
@@ -28,7 +27,7 @@ def min_label_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
     labels = nodes.select(left, F.col(left).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         right_labels = (edges.join(labels, left)
                         .groupBy(right).agg(F.min("label").alias("label")))
         offered = (edges.join(right_labels, right)
@@ -44,10 +43,7 @@ def min_label_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
                    .checkpoint(eager=True))
         labels = updated.select(left, "label")
         if updated.filter(F.col("_moved")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def seller_overlap_components(items: DataFrame) -> DataFrame:
@@ -56,5 +52,6 @@ def seller_overlap_components(items: DataFrame) -> DataFrame:
     edges = (items.filter(F.col("seller_id").isNotNull() & F.col("product_id").isNotNull())
              .select("seller_id", "product_id").distinct())
     components = min_label_components(edges, sellers, "seller_id", "product_id")
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_sellers"))
+    # Stored, so that Spark can split the sellers of one giant component in the join.
+    sizes = materialize(components.groupBy("component").agg(F.count(F.lit(1)).alias("component_sellers")))
     return components.join(sizes, "component").select("seller_id", "component", "component_sellers")

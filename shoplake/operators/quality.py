@@ -71,16 +71,16 @@ def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col
                  relation: str) -> DataFrame:
     """One row: child rows whose non-null reference matches no parent key, and null references.
 
-    Parent keys are made distinct before the join so that they never
-    multiply child rows; adaptive execution splits a hot child key.
+    Both sides are reduced to one row per key before the join, so a reference
+    that many rows share is one row there.
     """
     keys = (parent.select(F.col(parent_col).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
             .withColumn("_hit", F.lit(True)))
-    refs = child.select(F.col(child_col).alias("_k"))
+    refs = child.groupBy(F.col(child_col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     joined = refs.join(keys, "_k", "left")
     return joined.agg(
-        F.count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).alias("orphan_rows"),
-        F.count_if(F.col("_k").isNull()).alias("null_rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("orphan_rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("null_rows"),
     ).select(F.lit(relation).alias("relation"), "orphan_rows", "null_rows")
 
 

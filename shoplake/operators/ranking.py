@@ -4,9 +4,8 @@ A rank over a whole table is usually written as a window without
 ``partitionBy``, which moves every row into one task.  ``count_beyond``
 computes the same numbers without that: values are first reduced to one row
 per distinct value (so a value shared by a third of the rows is a single
-row).  A value table proven small is then ranked with one window; a large
-one is range-partitioned, counted inside each partition, and shifted by the
-running total of the partitions before it, a table with one row per
+row).  These are range-partitioned, counted inside each partition, and shifted
+by the running total of the partitions before it, a table with one row per
 partition.
 """
 
@@ -16,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .joins import has_at_most
 
 
 def _order(col: str, worse_first: bool) -> Column:
@@ -24,28 +22,15 @@ def _order(col: str, worse_first: bool) -> Column:
     return c.desc_nulls_first() if worse_first else c.asc_nulls_first()
 
 
-# Most distinct values ranked with one window over the value table; beyond it
-# the ranking is spread over range partitions.
-SMALL_DOMAIN = 100_000
-
-
-def count_beyond(df: DataFrame, col: str, larger_is_worse: bool,
-                 partitions: int | None = None, small_domain: int = SMALL_DOMAIN) -> DataFrame:
+def count_beyond(df: DataFrame, col: str, larger_is_worse: bool, partitions: int | None = None) -> DataFrame:
     """(value, worse): for each distinct value of ``col``, the rows with a strictly worse value.
 
     A worse value is a larger one when ``larger_is_worse``, else a smaller one;
-    null counts as the worst value of all.  When the distinct values are
-    proven to number at most ``small_domain`` (days since a purchase, order
-    counts), one window over that small table does it; otherwise the work is
-    spread as described above.
+    null counts as the worst value of all.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     order = _order(col, larger_is_worse)
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    if small_domain > 0 and has_at_most(counts, small_domain):
-        before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(F.col(col), F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("worse"))
     # Stored once: both uses below must see the same range boundaries.
     placed = materialize(counts.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id()))
     before_in_part = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

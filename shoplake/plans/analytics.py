@@ -382,10 +382,9 @@ monthly AS (
   FROM clean_orders o JOIN cstate c ON c.customer_id = o.customer_id
   JOIN shop_order_items i ON i.order_id = o.order_id
   GROUP BY 1, 2)
-SELECT *, lag(revenue) OVER (PARTITION BY customer_state ORDER BY month ASC NULLS FIRST) AS previous_revenue,
-       CAST(revenue - lag(revenue) OVER (PARTITION BY customer_state ORDER BY month ASC NULLS FIRST)
-            AS DECIMAL(22,2)) AS change
-FROM monthly"""
+SELECT m.*, b.revenue AS previous_revenue, CAST(m.revenue - b.revenue AS DECIMAL(22,2)) AS change
+FROM monthly m LEFT JOIN monthly b ON b.customer_state IS NOT DISTINCT FROM m.customer_state
+ AND CAST(b.month || '-01' AS DATE) + INTERVAL 1 MONTH = CAST(m.month || '-01' AS DATE)"""
 
 
 def customer_state_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -457,9 +456,9 @@ shares AS (
   SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY month) <> 0
                  THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE) END AS share
   FROM monthly)
-SELECT month, product_category_name, revenue, share,
-       share - lag(share) OVER (PARTITION BY product_category_name ORDER BY month ASC NULLS FIRST) AS share_change
-FROM shares"""
+SELECT m.month, m.product_category_name, m.revenue, m.share, m.share - b.share AS share_change
+FROM shares m LEFT JOIN shares b ON b.product_category_name IS NOT DISTINCT FROM m.product_category_name
+ AND CAST(b.month || '-01' AS DATE) + INTERVAL 1 MONTH = CAST(m.month || '-01' AS DATE)"""
 
 
 def monthly_category_share(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import gold, report
 from ..session import materialize
-from ..sources.raw import load_sources
+from ..sources.raw import extract_path, load_sources
+from ..sources.schemas import SOURCE_SCHEMAS, raw_table_name
 from . import sql_parts as q
 from .summaries import customer_summary_of, paid_wide_rows
 
@@ -71,7 +72,7 @@ def _gold(spark: SparkSession, source_dir: str):
     The customer summary feeds three figures, so it is stored too; the
     other two feed one figure each.
     """
-    paid = materialize(paid_wide_rows(load_sources(spark, source_dir)))
+    paid = materialize(paid_wide_rows(load_sources(spark, source_dir)).select(*gold.SUMMARY_COLUMNS))
     return materialize(gold.customer_summary(paid)), gold.product_summary(paid), gold.seller_summary(paid)
 
 
@@ -122,6 +123,6 @@ def table_preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFram
 
 
 def describe_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns and Spark SQL types of every raw source table."""
-    src = load_sources(spark, source_dir)
-    return report.describe_columns(spark, {f"shop_{k}": v for k, v in src.as_dict().items()})
+    """Columns and Spark SQL types that every raw source table really has, as its files state them."""
+    return report.describe_columns(spark, {
+        raw_table_name(s): spark.read.parquet(extract_path(source_dir, s)) for s in SOURCE_SCHEMAS})

@@ -1,8 +1,7 @@
 """Incremental upserts into silver tables.
 
-A merge reads the stored table, combines it with the new rows, checkpoints
-the result (cutting the plan's dependency on the table it replaces) and
-overwrites the table.
+A merge reads the stored table, combines it with the new rows and writes the
+result once, as the table's next version.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import merge, silver
-from ..session import materialize
 from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.raw import load_sources
 from . import sql_parts as q
@@ -23,7 +21,7 @@ PAYMENT_COLUMNS = ["order_id", "total_pago", "quantidade_parcelas", "formas_paga
 
 def replace_table(warehouse: Warehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
     """Overwrite ``layer.table`` with ``df`` even when ``df`` was computed from that table."""
-    warehouse.write(materialize(df), layer, table, mode="overwrite")
+    warehouse.write(df, layer, table, mode="overwrite")
     return warehouse.read(df.sparkSession, layer, table)
 
 

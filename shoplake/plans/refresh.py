@@ -1,23 +1,19 @@
 """Full refresh: raw extracts -> bronze -> silver -> gold -> CSV exports.
 
-Every step is idempotent and recorded in a ledger table when it commits:
-
-* bronze loads write the partition ``<run_id>-<source>`` with
-  ``INSERT OVERWRITE``, so a load cut short is replaced, not doubled;
-* silver and gold tables and the exports are overwritten.
-
-Restarting a run with the same ``run_id`` skips the committed steps and
-redoes the rest, ending with the tables one uninterrupted run would leave.
+Every table a run writes is committed under the run's id, so a restarted run
+sees from the tables themselves which steps are done, skips them and redoes the
+rest, ending with the tables one uninterrupted run would leave.  Bronze tables
+keep the loads of every run; silver and gold are built from the run's own
+loads, so a repeated refresh gives the same tables again.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import gold, silver
 from ..session import run_folder
@@ -36,7 +32,6 @@ STEPS = ([f"bronze:{s}" for s in SOURCE_SCHEMAS]
          + ["silver:orders_consolidated", "silver:payments_summary"]
          + [f"gold:{t}" for t in GOLD_TABLES]
          + ["export:gold"])
-LEDGER = ("ops", "refresh_ledger")
 
 
 def silver_bucketing(spark: SparkSession) -> tuple[int, list[str]] | None:
@@ -58,88 +53,69 @@ class RefreshInterrupted(RuntimeError):
     """Raised by an interruption hook to stop a refresh between or inside steps."""
 
 
-def committed_steps(spark: SparkSession, warehouse: Warehouse, run_id: str) -> set[str]:
-    """Steps of ``run_id`` already committed (a handful of rows)."""
-    layer, table = LEDGER
-    if not warehouse.exists(spark, layer, table):
-        return set()
-    rows = warehouse.read(spark, layer, table).filter(F.col("run_id") == run_id).select("step").collect()
-    return {r.step for r in rows}
+def load_id(run_id: str, source: str) -> str:
+    """The id under which a run loads a source."""
+    return f"{run_id}-{source}"
 
 
-def _commit(spark: SparkSession, warehouse: Warehouse, run_id: str, step: str) -> None:
-    """Record that ``step`` of ``run_id`` committed (one row appended to the ledger)."""
-    layer, table = LEDGER
-    if not warehouse.exists(spark, layer, table):
-        row = spark.createDataFrame([(run_id, step)], "run_id string, step string") \
-            .withColumn("committed_at", F.current_timestamp())
-        warehouse.write(row, layer, table, mode="append")
-        return
-    name = ".".join(f"`{part}`" for part in warehouse.table_name(layer, table).split("."))
-    spark.sql(f"INSERT INTO {name} SELECT :run_id, :step, current_timestamp()",
-              args={"run_id": run_id, "step": step})
+def committed(spark: SparkSession, warehouse: Warehouse, run_id: str, step: str) -> bool:
+    """Whether ``run_id`` has committed the table of ``step``; exports are always written again."""
+    layer, _, table = step.partition(":")
+    wanted = load_id(run_id, table) if layer == BRONZE else run_id
+    return layer != "export" and wanted in warehouse.live_folders(spark, layer, table)
 
 
-def bronze_sources(spark: SparkSession, warehouse: Warehouse) -> Sources:
-    """The bronze tables as sources, declared columns only."""
-    return Sources(**{s: warehouse.read(spark, BRONZE, s).select(*columns(s)) for s in SOURCE_SCHEMAS})
+def bronze_sources(spark: SparkSession, warehouse: Warehouse, run_id: str | None = None) -> Sources:
+    """The bronze tables as sources, declared columns only: every load, or those of one run."""
+    def load(source: str) -> DataFrame:
+        rows = (warehouse.read_load(spark, BRONZE, source, load_id(run_id, source)) if run_id
+                else warehouse.read(spark, BRONZE, source))
+        return rows.select(*columns(source))
 
+    return Sources(loader=load)
 
-def write_silver_wide(sources: Sources, warehouse: Warehouse) -> None:
+
+def write_silver_wide(sources: Sources, warehouse: Warehouse, run_id: str | None = None) -> None:
     """Overwrite the silver wide table from the given sources."""
     wide = silver.consolidate_orders(sources.orders, sources.order_items, sources.customers,
                                      sources.products, sources.sellers, sources.reviews)
-    warehouse.write(wide, "silver", "orders_consolidated", bucket_by=silver_bucketing(wide.sparkSession))
+    warehouse.write(wide, "silver", "orders_consolidated", bucket_by=silver_bucketing(wide.sparkSession),
+                    load_id=run_id)
 
 
-def write_silver_payments(sources: Sources, warehouse: Warehouse) -> None:
+def write_silver_payments(sources: Sources, warehouse: Warehouse, run_id: str | None = None) -> None:
     """Overwrite the silver payment summary from the given sources."""
     summary = silver.summarize_payments(sources.payments)
-    warehouse.write(summary, "silver", "payments_summary", bucket_by=silver_bucketing(summary.sparkSession))
+    warehouse.write(summary, "silver", "payments_summary", bucket_by=silver_bucketing(summary.sparkSession),
+                    load_id=run_id)
 
 
-def write_gold(spark: SparkSession, warehouse: Warehouse, table: str) -> None:
+def write_gold(spark: SparkSession, warehouse: Warehouse, table: str, run_id: str | None = None) -> None:
     """Build one gold table from the stored silver tables."""
     paid = silver.paid_rows(warehouse.read(spark, "silver", "orders_consolidated"),
                             warehouse.read(spark, "silver", "payments_summary"))
-    warehouse.write(GOLD_BUILDERS[table](paid), "gold", table)
+    warehouse.write(GOLD_BUILDERS[table](paid), "gold", table, load_id=run_id)
 
 
 def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str, run_id: str,
-                done: set[str], before_step: Callable[[str], None] | None, parallel_loads: int) -> None:
+                before_step: Callable[[str], None] | None, parallel_loads: int) -> None:
     """Run the bronze loads not yet committed, up to ``parallel_loads`` at a time.
 
     The loads write different tables, so Spark runs them as concurrent jobs.
-    Each is recorded in the ledger, in source order, once it has finished;
-    when the run is stopped (``before_step`` raises) or a load fails, loads
-    already started still finish and are recorded before the error is
-    raised.
+    When the run is stopped (``before_step`` raises) or a load fails, loads
+    already started still finish before the error is raised.
     """
-    pending = [s for s in SOURCE_SCHEMAS if f"bronze:{s}" not in done]
-    if not pending:
-        return
+    pending = [s for s in SOURCE_SCHEMAS if not committed(spark, warehouse, run_id, f"{BRONZE}:{s}")]
     warehouse.ensure_layer(spark, BRONZE)
-    started: dict[str, Future] = {}
-    error: BaseException | None = None
     with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
-        try:
-            for source in pending:
-                if before_step:
-                    before_step(f"bronze:{source}")
-                started[source] = pool.submit(
-                    ingest, spark, source, extract_path(source_dir, source, fmt), warehouse, fmt,
-                    load_id=f"{run_id}-{source}", count_rows=False)
-        except BaseException as exc:
-            error = exc
-        for source, future in started.items():
-            try:
-                future.result()
-            except BaseException as exc:
-                error = error or exc
-                continue
-            _commit(spark, warehouse, run_id, f"bronze:{source}")
-    if error is not None:
-        raise error
+        started = []
+        for source in pending:
+            if before_step:
+                before_step(f"{BRONZE}:{source}")
+            started.append(pool.submit(ingest, spark, source, extract_path(source_dir, source, fmt), warehouse, fmt,
+                                       load_id=load_id(run_id, source), count_rows=False))
+    for load in started:
+        load.result()
 
 
 def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
@@ -155,22 +131,20 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehous
     warehouse = warehouse or scratch_warehouse(spark, "refresh")
     export_dir = export_dir or f"{warehouse.root}/exports"
     run_id = run_id or uuid.uuid4().hex
-    done = committed_steps(spark, warehouse, run_id)
 
     def step(name: str, work: Callable[[], None]) -> None:
-        if name in done:
+        if committed(spark, warehouse, run_id, name):
             return
         if before_step:
             before_step(name)
         work()
-        _commit(spark, warehouse, run_id, name)
-
-    load_bronze(spark, source_dir, warehouse, fmt, run_id, done, before_step, parallel_loads)
 
-    step("silver:orders_consolidated", lambda: write_silver_wide(bronze_sources(spark, warehouse), warehouse))
-    step("silver:payments_summary", lambda: write_silver_payments(bronze_sources(spark, warehouse), warehouse))
+    load_bronze(spark, source_dir, warehouse, fmt, run_id, before_step, parallel_loads)
+    sources = bronze_sources(spark, warehouse, run_id)
+    step("silver:orders_consolidated", lambda: write_silver_wide(sources, warehouse, run_id))
+    step("silver:payments_summary", lambda: write_silver_payments(sources, warehouse, run_id))
     for table in GOLD_TABLES:
-        step(f"gold:{table}", lambda t=table: write_gold(spark, warehouse, t))
+        step(f"gold:{table}", lambda t=table: write_gold(spark, warehouse, t, run_id))
     step("export:gold", lambda: export_gold(
         {t: warehouse.read(spark, "gold", t) for t in GOLD_TABLES}, export_dir))
     return warehouse.read(spark, "gold", "product_summary")
@@ -180,10 +154,9 @@ def restart_interrupted_refresh(spark: SparkSession, source_dir: str, stop_at: s
                                 fmt: str = "parquet") -> DataFrame:
     """Stop a refresh at ``stop_at``, then restart the same run.
 
-    For a bronze step the stop comes after the load's rows are written but
-    before the ledger records it, the case a naive restart would double.  The
-    restart redoes that load into the same partition, replacing the rows, and
-    skips every committed step, so the result equals an uninterrupted refresh.
+    For a bronze step the stop comes after the load is committed but before the
+    run goes on, the case a naive restart would double.  The restart skips every
+    committed step, so the result equals an uninterrupted refresh.
     """
     warehouse = scratch_warehouse(spark, "refresh_restart")
     run_id = uuid.uuid4().hex
@@ -194,7 +167,7 @@ def restart_interrupted_refresh(spark: SparkSession, source_dir: str, stop_at: s
         layer, _, source = step_name.partition(":")
         if layer == BRONZE:
             ingest(spark, source, extract_path(source_dir, source, fmt), warehouse, fmt,
-                   load_id=f"{run_id}-{source}", count_rows=False)
+                   load_id=load_id(run_id, source), count_rows=False)
         raise RefreshInterrupted(step_name)
 
     try:

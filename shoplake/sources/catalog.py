@@ -1,27 +1,33 @@
-"""Catalog routing: one database per layer and environment.
+"""Tables of one environment, stored by path and registered in the session's catalog.
 
 Tables are named ``[catalog.]<prefix><layer>_<env>.<table>``, for example
-``bronze_prd.orders``.  Each database is created on first use with its files
-under the warehouse root, which should be shared storage.  Reads and writes
-of one environment never touch another's.
-
-Bronze tables are partitioned by ``load_id``: every load writes its own
-partition with ``INSERT OVERWRITE ... PARTITION``, so loading new data
-appends, while repeating an interrupted load replaces its own partial
-partition instead of doubling rows.
+``bronze_prd.orders``, and live under the warehouse root, which should be
+shared storage.  Reads and writes of one environment never touch another's.
+
+Every write goes to a fresh folder.  Once it is complete, one small commit
+record names the folder, and only then do readers see it.  So a write cut short
+leaves nothing that anyone reads or that a later write trips over, a table can
+be replaced while it is read, and any process finds the tables from their
+records.  Writes to one table are expected to follow one another.
+
+A load has an id: committing the same id again replaces the first attempt, so
+a repeated load never doubles rows.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
 
 LOAD_ID = "load_id"
+COMMITS = "sequence long, load_id string, folder string, replaces boolean"
 
 
 def _quote(name: str) -> str:
@@ -45,74 +51,93 @@ class Warehouse:
     def table_name(self, layer: str, table: str) -> str:
         return f"{self.database(layer)}.{table}"
 
+    def layer_folder(self, layer: str) -> str:
+        return f"{self.root.rstrip('/')}/{self.database(layer).split('.')[-1]}.db"
+
     def ensure_layer(self, spark: SparkSession, layer: str) -> None:
-        db = self.database(layer)
-        location = f"{self.root.rstrip('/')}/{db.split('.')[-1]}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database(layer))} LOCATION '{self.layer_folder(layer)}'")
+
+    def live_folders(self, spark: SparkSession, layer: str, table: str) -> dict[str, str]:
+        """Folder of each load that makes up the table now, by load id; none if it does not exist."""
+        try:
+            commits = spark.read.schema(COMMITS).json(f"{self.layer_folder(layer)}/{table}/commits").collect()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        live: dict[str, str] = {}
+        for commit in sorted(commits, key=lambda c: c.sequence):
+            if commit.replaces:
+                live.clear()
+            live[commit.load_id] = commit.folder
+        return live
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return spark.catalog.tableExists(self.table_name(layer, table))
+        return bool(self.live_folders(spark, layer, table))
 
     def load_type(self, spark: SparkSession, layer: str, table: str) -> str:
         """'incremental' if the target table exists, otherwise 'full'."""
         return "incremental" if self.exists(spark, layer, table) else "full"
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.table(self.table_name(layer, table))
+        """The table as its last commit left it, also if another process wrote it."""
+        folders = list(self.live_folders(spark, layer, table).values())
+        if not folders:
+            raise LookupError(f"no table {self.table_name(layer, table)} under {self.root}")
+        bucketed = self._bucketed_name(layer, table, folders[0])
+        if len(folders) == 1 and spark.catalog.tableExists(bucketed):
+            return spark.table(bucketed)
+        return spark.read.format(self.fmt).load([f"{self.layer_folder(layer)}/{table}/{f}" for f in folders])
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite",
               partition_by: list[str] | None = None,
-              bucket_by: tuple[int, list[str]] | None = None) -> str:
+              bucket_by: tuple[int, list[str]] | None = None, load_id: str | None = None) -> str:
         """Write ``df`` as a table of ``layer``; ``overwrite`` replaces, ``append`` adds.
 
-        ``bucket_by=(n, columns)`` hash-buckets the table (sorted within each
-        bucket); two tables bucketed the same way on a join key join without
+        ``df`` may read the table that it replaces.  ``bucket_by=(n, columns)``
+        hash-buckets the table (sorted within each bucket); in the session that
+        wrote them, two tables bucketed the same way on a join key join without
         a shuffle.
         """
-        self.ensure_layer(df.sparkSession, layer)
-        name = self.table_name(layer, table)
-        writer = df.write.format(self.fmt).mode(mode)
+        spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex}"
+        self.ensure_layer(spark, layer)
+        base = f"{self.layer_folder(layer)}/{table}"
+        writer = df.write.format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
             buckets, cols = bucket_by
-            writer = writer.bucketBy(buckets, *cols).sortBy(*cols)
-        writer.saveAsTable(name)
-        return name
+            (writer.bucketBy(buckets, *cols).sortBy(*cols).option("path", f"{base}/{folder}")
+             .saveAsTable(self._bucketed_name(layer, table, folder)))
+        else:
+            writer.save(f"{base}/{folder}")
+        commit = spark.range(1).coalesce(1).select(
+            F.lit(time.time_ns()).alias("sequence"), F.lit(load_id or folder).alias("load_id"),
+            F.lit(folder).alias("folder"), F.lit(mode == "overwrite").alias("replaces"))
+        commit.write.mode("append").json(f"{base}/commits")
+        self.register(spark, layer, table)
+        return self.table_name(layer, table)
+
+    def register(self, spark: SparkSession, layer: str, table: str) -> None:
+        """Make the table's current rows readable by name in this session's catalog."""
+        self.ensure_layer(spark, layer)
+        folders = ",".join(self.live_folders(spark, layer, table).values())
+        spark.sql(f"CREATE OR REPLACE VIEW {_quote(self.table_name(layer, table))} AS "
+                  f"SELECT * FROM {self.fmt}.`{self.layer_folder(layer)}/{table}/{{{folders}}}`")
 
-    def write_load(self, df: DataFrame, layer: str, table: str, load_id: str | None = None) -> str:
-        """Append ``df`` as its own load partition; repeating a ``load_id`` replaces it.
+    def _bucketed_name(self, layer: str, table: str, folder: str) -> str:
+        return f"{self.table_name(layer, table)}_{folder.replace('-', '_')}"
 
-        Returns the load id.
-        """
-        spark = df.sparkSession
+    def write_load(self, df: DataFrame, layer: str, table: str, load_id: str | None = None) -> str:
+        """Append ``df`` as one load; repeating a ``load_id`` replaces it.  Returns the load id."""
         load_id = load_id or uuid.uuid4().hex
-        self.ensure_layer(spark, layer)
-        name = self.table_name(layer, table)
-        if not self.exists(spark, layer, table):
-            # The first load creates the table with its own partition in one write.
-            (df.withColumn(LOAD_ID, _lit_string(load_id))
-             .write.format(self.fmt).mode("append").partitionBy(LOAD_ID).saveAsTable(name))
-            return load_id
-        view = f"_load_{uuid.uuid4().hex}"
-        df.createOrReplaceTempView(view)
-        # INSERT binds by position, so name the columns in the table's own order.
-        cols = ", ".join(f"`{c}`" for c in spark.table(name).columns if c != LOAD_ID)
-        try:
-            spark.sql(f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION ({LOAD_ID} = '{load_id}') "
-                      f"SELECT {cols} FROM `{view}`")
-        finally:
-            spark.catalog.dropTempView(view)
+        self.write(df.withColumn(LOAD_ID, F.lit(load_id)), layer, table, mode="append", load_id=load_id)
         return load_id
 
     def read_load(self, spark: SparkSession, layer: str, table: str, load_id: str) -> DataFrame:
-        """Rows one load wrote, without the partition column."""
-        df = self.read(spark, layer, table)
-        return df.filter(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
-
-
-def _lit_string(value: str):
-    return F.lit(value).cast("string")
+        """Rows one load wrote, without the load id."""
+        folder = self.live_folders(spark, layer, table)[load_id]
+        return spark.read.format(self.fmt).load(f"{self.layer_folder(layer)}/{table}/{folder}").drop(LOAD_ID)
 
 
 def scratch_warehouse(spark: SparkSession, name: str, env: str = "dev") -> Warehouse:

@@ -25,7 +25,7 @@ from ..operators.silver import stamp
 from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.raw import CSV_OPTIONS, NO_NULL_TOKEN
 from ..sources.schemas import MULTILINE_SOURCES, ORDER_ITEMS, ORDERS, REVIEWS, STAMP, columns
-from .sinks import append_batches, changelog_batches, latest
+from .sinks import append_batches, changelog_batches, latest, upsert_batches
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class StreamSetup:
     landing_dir: str
     warehouse: Warehouse
     checkpoint: str
-    files_per_batch: int = 1
+    files_per_batch: int = 1_000
     fmt: str = "parquet"
     every: str | None = None
 
@@ -52,18 +52,19 @@ def default_setup(spark: SparkSession, landing_dir: str, name: str) -> StreamSet
 
 
 def read_landing(spark: SparkSession, setup: StreamSetup, source: str, schema) -> DataFrame:
-    """Stream the extract files of ``source`` (``shop_<source>*``) landing in the folder.
+    """Stream the extracts of ``source`` (``shop_<source>*``) landing in the folder.
+
+    An extract may be one file or a folder of part files.
 
     CSV files are read like batch extracts: header skipped, fields bound by
     position, quoted ``""`` kept as an empty string, review text across lines.
     """
     reader = (spark.readStream.format(setup.fmt).schema(schema)
-              .option("pathGlobFilter", f"shop_{source}*.{setup.fmt}")
               .option("maxFilesPerTrigger", setup.files_per_batch))
     if setup.fmt == "csv":
         reader = (reader.options(**CSV_OPTIONS).option("nullValue", NO_NULL_TOKEN)
                   .option("multiLine", str(source in MULTILINE_SOURCES).lower()))
-    return reader.load(setup.landing_dir)
+    return reader.load(f"{setup.landing_dir.rstrip('/')}/shop_{source}*.{setup.fmt}")
 
 
 def _run(query_writer, setup: StreamSetup) -> None:
@@ -116,7 +117,10 @@ def stream_daily_order_counts(spark: SparkSession, landing_dir: str,
 
 def run_dedupe_reviews(spark: SparkSession, setup: StreamSetup) -> None:
     """Land each distinct review row once, stamped like any bronze load; later repeats are dropped."""
-    distinct = read_landing(spark, setup, "reviews", REVIEWS).dropDuplicates(columns("reviews"))
+    # The state keeps a hash of each row, not its text; nulls are written out, so they differ from empty strings.
+    row = F.to_json(F.struct(*columns("reviews")), {"ignoreNullFields": "false"})
+    distinct = (read_landing(spark, setup, "reviews", REVIEWS).withColumn("_row", F.sha2(row, 256))
+                .dropDuplicates(["_row"]).drop("_row"))
     sink = append_batches(setup.warehouse, "bronze", "reviews", "reviews_stream", stamp)
     _run(distinct.writeStream.foreachBatch(sink).option("checkpointLocation", setup.checkpoint), setup)
 
@@ -137,7 +141,7 @@ def run_seller_revenue(spark: SparkSession, setup: StreamSetup) -> None:
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue"),
                    F.max("shipping_limit_date").alias("last_shipping_limit")))
-    sink = changelog_batches(setup.warehouse, "gold", "seller_revenue_log", "seller_revenue")
+    sink = upsert_batches(setup.warehouse, "gold", "seller_revenue", ["seller_id"])
     _run(totals.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", setup.checkpoint), setup)
 
@@ -146,8 +150,8 @@ def stream_seller_revenue(spark: SparkSession, landing_dir: str, setup: StreamSe
     """Item counts and revenue per seller after the whole stream of item lines."""
     setup = setup or default_setup(spark, landing_dir, "seller_revenue")
     run_seller_revenue(spark, setup)
-    log = setup.warehouse.read(spark, "gold", "seller_revenue_log")
-    return latest(log, ["seller_id"]).select("seller_id", "lines", "revenue", "last_shipping_limit")
+    return (setup.warehouse.read(spark, "gold", "seller_revenue")
+            .select("seller_id", "lines", "revenue", "last_shipping_limit"))
 
 
 # Expected-result SQL: what each stream holds once every extract has landed.

@@ -1,14 +1,13 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
-Each micro-batch is written as the partition ``<stream>-<batch_id>`` of its
-target table with ``INSERT OVERWRITE``.  When Spark replays a batch after a
-failure it writes the same partition again, replacing the first attempt, so
-no row is lost or doubled.
-
-Upserted results (one row per key, updated as the stream goes) are kept as a
-changelog: every batch appends the new values of the keys it touched, and
-``latest`` reads the newest value per key.  That is an upsert whose history
-stays readable, on plain Parquet tables.
+Each micro-batch is committed to its target table as the load
+``<stream>-<batch_id>``.  When Spark replays a batch after a failure the same load
+is committed again and replaces the first attempt, so no row is lost or doubled.
+
+Upserted results come in two forms.  ``upsert_batches`` keeps a table with one row
+per key and writes its next version after every batch, for results as small as
+a table of sellers.  ``changelog_batches`` appends the new values of the keys a
+batch touched, and ``latest`` reads the newest value per key.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
 from ..sources.catalog import LOAD_ID, Warehouse
 
 BATCH = "batch_id"
@@ -50,6 +48,23 @@ def changelog_batches(warehouse: Warehouse, layer: str, table: str, stream: str)
     return write
 
 
+def upsert_batches(warehouse: Warehouse, layer: str, table: str, keys: Sequence[str]):
+    """A ``foreachBatch`` function that keeps one row per key, replaced by each batch's new values.
+
+    The values are totals, not changes, so replaying a batch changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if warehouse.exists(spark, layer, table):
+            old, new = warehouse.read(spark, layer, table).alias("old"), batch.alias("new")
+            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+            batch = batch.unionByName(old.join(new, same, "left_anti"))
+        warehouse.write(batch, layer, table)
+
+    return write
+
+
 def latest(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Newest row per key of a changelog (null keys are keys too)."""
     keys = list(keys)
@@ -60,10 +75,9 @@ def latest(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def compact_changelog(spark: SparkSession, warehouse: Warehouse, layer: str, table: str,
                       keys: Sequence[str]) -> int:
-    """Replace a changelog's batch partitions with one partition holding the latest row per key.
+    """Replace a changelog's batches with one load holding the latest row per key.
 
-    Run it between stream runs (not while the stream writes): the table is
-    rewritten whole from a stored copy of its latest rows.  The compacted
+    Run it between stream runs, not while the stream writes.  The compacted
     rows keep the newest batch number, so later batches still win in
     ``latest``.  Returns that batch number, or -1 for an empty changelog.
     """
@@ -71,7 +85,6 @@ def compact_changelog(spark: SparkSession, warehouse: Warehouse, layer: str, tab
     newest = log.agg(F.max(BATCH)).first()[0]
     if newest is None:
         return -1
-    stored = materialize(latest(log, keys).withColumn(BATCH, F.lit(newest).cast("bigint"))
-                         .withColumn(LOAD_ID, F.lit(f"compacted-{newest:012d}")))
-    warehouse.write(stored.select(*log.columns), layer, table, mode="overwrite", partition_by=[LOAD_ID])
+    rows = latest(log, keys).withColumns({BATCH: F.lit(newest).cast("bigint"), LOAD_ID: F.lit(f"compacted-{newest:012d}")})
+    warehouse.write(rows.select(*log.columns), layer, table)
     return newest

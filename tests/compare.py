@@ -44,6 +44,12 @@ def normalize(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def same_row(a, b) -> bool:
+    """Equal values; numbers may differ by what rounding to six places leaves open."""
+    return all(x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+               for x, y in zip(a, b))
+
+
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -62,4 +68,4 @@ def assert_same(df, con, sql, ignore=()):
     want = normalize([tuple(r[i] for i in idx) for r in want_raw])
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"\nspark: {a}\nduck:  {b}"
+        assert same_row(a, b), f"\nspark: {a}\nduck:  {b}"

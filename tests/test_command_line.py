@@ -70,3 +70,21 @@ def test_bronze_layer_loads_only_the_named_tables(spark, sf0001, capsys):
     assert "sellers:" in out and "payments:" in out and "full load" in out
     assert spark.catalog.tableExists("cli_subset_bronze_dev.sellers")
     assert not spark.catalog.tableExists("cli_subset_bronze_dev.orders")
+
+
+def test_jobs_read_csv_extracts_and_bronze_tables(spark, sf0001):
+    from shoplake.sources.export import export_csv
+    from shoplake.sources.raw import load_sources
+    from tests.compare import normalize, spark_rows
+
+    root = tempfile.mkdtemp(prefix="cli-inputs-")
+    for source, rows in load_sources(spark, sf0001).as_dict().items():
+        export_csv(rows, f"{root}/csv/shop_{source}.csv")
+    main(["layer", "bronze", "--source", sf0001, "--format", "parquet", "--warehouse", f"{root}/lake",
+          "--prefix", "cli_inputs_"])
+    for name, given in (("extracts", ["--source", sf0001]), ("csv", ["--source", f"{root}/csv", "--format", "csv"]),
+                        ("bronze", ["--warehouse", f"{root}/lake", "--prefix", "cli_inputs_"])):
+        main(["job", "monthly_revenue_by_category", *given, "--output", f"{root}/out-{name}"])
+    want = normalize(spark_rows(spark.read.parquet(f"{root}/out-extracts")))
+    assert want and normalize(spark_rows(spark.read.parquet(f"{root}/out-csv"))) == want
+    assert normalize(spark_rows(spark.read.parquet(f"{root}/out-bronze"))) == want

@@ -44,3 +44,14 @@ def test_describe_columns_lists_every_column(spark, sf0001):
     assert rows[("shop_reviews", 6)] == ("review_creation_date", "date")
     assert rows[("shop_products", 6)] == ("product_weight_g", "float")
     assert rows[("shop_payments", 2)] == ("payment_sequential", "int")
+
+
+def test_describe_columns_reads_what_the_files_hold(spark, sf0001, tmp_path):
+    for source in SOURCE_SCHEMAS:
+        rows = spark.read.parquet(f"{sf0001}/shop_{source}.parquet")
+        if source == "sellers":
+            rows = rows.selectExpr("seller_id", "cast(seller_zip_code_prefix as int) as seller_zip_code_prefix", "1.5D as extra")
+        rows.write.parquet(f"{tmp_path}/shop_{source}.parquet")
+    found = headlines.describe_columns(spark, str(tmp_path)).where("table_name = 'shop_sellers'").orderBy("position")
+    assert [(r.column_name, r.data_type) for r in found.collect()] == [
+        ("seller_id", "string"), ("seller_zip_code_prefix", "int"), ("extra", "double")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.sources.catalog import scratch_warehouse
 from shoplake.sources.schemas import STAMP
 from shoplake.streaming import jobs
-from shoplake.streaming.sinks import append_batches
+from shoplake.streaming.sinks import append_batches, upsert_batches
 from tests.compare import assert_same, normalize, spark_rows
 
 
@@ -83,20 +83,42 @@ def test_late_rows_still_count(spark, sf0001):
     assert out == want
 
 
-def test_compacted_changelog_keeps_latest_values(spark, odd):
+def test_compacted_changelog_keeps_latest_values(spark, odd, duck_odd):
     from shoplake.streaming.sinks import compact_changelog
 
     landing = tempfile.mkdtemp(prefix="landing-")
     setup = setup_for(spark, landing, "compact")
-    land(odd, "shop_order_items", landing, 4, 0, 2)
-    before = normalize(spark_rows(jobs.stream_seller_revenue(spark, landing, setup)))
-    newest = compact_changelog(spark, setup.warehouse, "gold", "seller_revenue_log", ["seller_id"])
-    log = setup.warehouse.read(spark, "gold", "seller_revenue_log")
+    land(odd, "shop_orders", landing, 4, 0, 2)
+    before = normalize(spark_rows(jobs.stream_daily_order_counts(spark, landing, setup)))
+    newest = compact_changelog(spark, setup.warehouse, "gold", "daily_order_counts_log", ["day"])
+    log = setup.warehouse.read(spark, "gold", "daily_order_counts_log")
     assert log.select("load_id").distinct().count() == 1 and newest >= 0
-    assert normalize(spark_rows(jobs.latest(log, ["seller_id"]).select(
-        "seller_id", "lines", "revenue", "last_shipping_limit"))) == before
-    land(odd, "shop_order_items", landing, 4, 2, 4)
-    after = jobs.stream_seller_revenue(spark, landing, setup)
-    full = spark.read.parquet(f"{odd}/shop_order_items.parquet").groupBy("seller_id").count()
-    assert sorted((r.seller_id or "", r.lines) for r in after.collect()) == \
-        sorted((r.seller_id or "", r["count"]) for r in full.collect())
+    assert normalize(spark_rows(jobs.latest(log, ["day"]).select("day", "orders"))) == before
+    land(odd, "shop_orders", landing, 4, 2, 4)
+    assert_same(jobs.stream_daily_order_counts(spark, landing, setup), duck_odd, jobs.STREAM_DAILY_ORDER_COUNTS_SQL)
+
+
+STREAMS = [
+    (jobs.stream_daily_order_counts, "shop_orders", jobs.STREAM_DAILY_ORDER_COUNTS_SQL),
+    (jobs.stream_dedupe_reviews, "shop_reviews", jobs.STREAM_DEDUPE_REVIEWS_SQL),
+    (jobs.stream_seller_revenue, "shop_order_items", jobs.STREAM_SELLER_REVENUE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,table,sql", STREAMS, ids=[j.__name__ for j, _, _ in STREAMS])
+def test_streams_read_extracts_stored_as_folders(spark, odd, duck_odd, job, table, sql):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.read.parquet(f"{odd}/{table}.parquet").repartition(5).write.parquet(f"{landing}/{table}.parquet")
+    assert_same(job(spark, landing), duck_odd, sql)
+
+
+def test_seller_table_keeps_one_row_per_seller(spark, odd, duck_odd):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    setup = setup_for(spark, landing, "sellers")
+    for k in range(3):
+        land(odd, "shop_order_items", landing, 3, k, k + 1)
+        jobs.run_seller_revenue(spark, setup)
+    stored = setup.warehouse.read(spark, "gold", "seller_revenue")
+    assert_same(stored, duck_odd, jobs.STREAM_SELLER_REVENUE_SQL)
+    upsert_batches(setup.warehouse, "gold", "seller_revenue", ["seller_id"])(stored.limit(5), 2)  # a replayed batch
+    assert_same(setup.warehouse.read(spark, "gold", "seller_revenue"), duck_odd, jobs.STREAM_SELLER_REVENUE_SQL)
