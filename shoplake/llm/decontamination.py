@@ -48,12 +48,14 @@ def simhash(hashes: Column) -> Column:
                        lambda found, x: found.bitwiseOR(x))
 
 
-def weighted_similarity(a: Column, b: Column) -> Column:
-    """Shared shingles over all shingles of two arrays, repeats included."""
-    def times(x: Column, hashes: Column) -> Column:
-        return F.size(F.filter(hashes, lambda h: h == x))
+def numbered(hashes: Column) -> Column:
+    """The shingles with their repeats told apart, so that sets of them count repeats."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, i - F.array_position(hashes, h)))
+
 
-    shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, x: n + F.least(times(x, a), times(x, b)))
+def weighted_similarity(a: Column, b: Column) -> Column:
+    """Shared shingles over all shingles of two numbered arrays, repeats included."""
+    shared = F.size(F.array_intersect(a, b))
     return shared / (F.size(a) + F.size(b) - shared)
 
 
@@ -99,8 +101,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = materialize(benchmark.select("item_id", word_codes(F.col("text")).alias("codes")).where(F.size("codes") > 0))
 
     def hashed(table: DataFrame) -> DataFrame:
-        return (table.withColumn("hashes", shingles(F.col("codes"))).drop("codes")
-                .withColumn("print", simhash(F.col("hashes"))).withColumn("blocks", blocks(F.col("print"))))
+        return (table.withColumn("hashes", F.array_sort(shingles(F.col("codes")))).drop("codes")
+                .withColumn("print", simhash(F.col("hashes"))).withColumn("hashes", numbered(F.col("hashes")))
+                .withColumn("blocks", blocks(F.col("print"))))
 
     windows = materialize(hashed(item_windows(docs, items)))
     known = hashed(items.withColumn("words", F.size("codes"))).select(
