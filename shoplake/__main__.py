@@ -137,8 +137,9 @@ def run_layer(spark, args: argparse.Namespace) -> None:
         refresh.write_silver_wide(sources, warehouse)
         refresh.write_silver_payments(sources, warehouse)
     elif args.name == "gold":
+        paid = refresh.stored_paid_rows(spark, warehouse)
         for table in refresh.GOLD_TABLES:
-            refresh.write_gold(spark, warehouse, table)
+            refresh.write_gold(paid, warehouse, table)
     else:
         export_dir = args.exports or f"{warehouse.root.rstrip('/')}/exports"
         export_gold({t: warehouse.read(spark, "gold", t) for t in refresh.GOLD_TABLES}, export_dir)

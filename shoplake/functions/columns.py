@@ -19,20 +19,19 @@ def line_revenue(price: str | Column = "price", freight: str | Column = "freight
     return _col(price) + _col(freight)
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-null values as an exact decimal quotient (no early rounding).
+def round_quotient(total: Column, count: Column, places: int = 2) -> Column:
+    """``total`` / ``count`` rounded half up; null for a count of zero.
 
     Spark's ``avg`` on decimals rounds to six places first; dividing the exact
-    sum by the count keeps enough digits that a later half-up rounding to two
-    places is exact.
+    sum by the count keeps enough digits that the half-up rounding is exact.
     """
-    c = _col(c)
-    return F.try_divide(F.sum(c), F.count(c).cast("decimal(19,0)"))
+    return F.round(F.try_divide(total, count.cast("decimal(19,0)")), places)
 
 
 def mean_half_up(c: str | Column, places: int = 2) -> Column:
     """Mean of the non-null values rounded half up; null for no values."""
-    return F.round(exact_mean(c), places)
+    c = _col(c)
+    return round_quotient(F.sum(c), F.count(c), places)
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -72,7 +72,7 @@ def _report_value(c: str):
 
 def executive_summary(customer_summary: DataFrame, product_summary: DataFrame,
                       seller_summary: DataFrame, min_orders: int = 10) -> DataFrame:
-    """K1-K5 as one table of (metric, rank, label, value), values rounded half to even."""
+    """All headline figures as one table of (metric, rank, label, value), values rounded half to even."""
     parts = [
         total_customers(customer_summary).select(
             F.lit("total_customers").alias("metric"), F.lit(1).alias("rank"),

@@ -9,7 +9,7 @@ from ..session import materialize
 from ..sources.raw import extract_path, load_sources
 from ..sources.schemas import SOURCE_SCHEMAS, raw_table_name
 from . import sql_parts as q
-from .summaries import customer_summary_of, paid_wide_rows
+from .summaries import customer_summary_of, paid_orders, product_summary_of, seller_summary_of, totals
 
 TOTAL_CUSTOMERS_SQL = "WITH " + q.CUSTOMER_SUMMARY_CTE + """
 SELECT CAST(count(DISTINCT customer_id) + coalesce(max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
@@ -67,13 +67,16 @@ FROM top_seller"""
 
 
 def _gold(spark: SparkSession, source_dir: str):
-    """The three gold summaries from one stored copy of the paid rows.
+    """The three gold summaries from one stored copy of the paid orders.
 
     The customer summary feeds three figures, so it is stored too; the
     other two feed one figure each.
     """
-    paid = materialize(paid_wide_rows(load_sources(spark, source_dir)).select(*gold.SUMMARY_COLUMNS))
-    return materialize(gold.customer_summary(paid)), gold.product_summary(paid), gold.seller_summary(paid)
+    src = load_sources(spark, source_dir)
+    orders = materialize(paid_orders(src))
+    return (materialize(gold.summarize_customers(totals(src, gold.CUSTOMER_KEYS, orders))),
+            gold.summarize_products(totals(src, gold.PRODUCT_KEYS, orders)),
+            gold.summarize_sellers(totals(src, gold.SELLER_KEYS, orders)))
 
 
 def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_categories_by_revenue(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` product categories with the highest revenue."""
-    return report.top_categories(gold.product_summary(paid_wide_rows(load_sources(spark, source_dir))), k)
+    return report.top_categories(product_summary_of(spark, source_dir), k)
 
 
 def top_state_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,8 +101,7 @@ def top_state_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_seller_by_order_value(spark: SparkSession, source_dir: str, min_orders: int = 10) -> DataFrame:
     """The seller with the highest revenue per order among those with ``min_orders`` orders."""
-    return report.top_sellers(gold.seller_summary(paid_wide_rows(load_sources(spark, source_dir))),
-                              min_orders, 1)
+    return report.top_sellers(seller_summary_of(spark, source_dir), min_orders, 1)
 
 
 def executive_summary(spark: SparkSession, source_dir: str, min_orders: int = 10) -> DataFrame:

@@ -12,11 +12,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import gold, silver
-from ..session import run_folder
+from ..session import materialize, run_folder
 from ..sources.catalog import Warehouse, scratch_warehouse
 from ..sources.export import export_gold
 from ..sources.raw import Sources, extract_path, load_sources
@@ -90,10 +91,15 @@ def write_silver_payments(sources: Sources, warehouse: Warehouse, run_id: str |
                     load_id=run_id)
 
 
-def write_gold(spark: SparkSession, warehouse: Warehouse, table: str, run_id: str | None = None) -> None:
-    """Build one gold table from the stored silver tables."""
+def stored_paid_rows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """What the gold tables read of the stored silver tables, joined and stored once for all of them."""
     paid = silver.paid_rows(warehouse.read(spark, "silver", "orders_consolidated"),
                             warehouse.read(spark, "silver", "payments_summary"))
+    return materialize(paid.select(*gold.SUMMARY_COLUMNS))
+
+
+def write_gold(paid: DataFrame, warehouse: Warehouse, table: str, run_id: str | None = None) -> None:
+    """Build one gold table from the rows of ``stored_paid_rows``."""
     warehouse.write(GOLD_BUILDERS[table](paid), "gold", table, load_id=run_id)
 
 
@@ -143,8 +149,9 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, warehouse: Warehous
     sources = bronze_sources(spark, warehouse, run_id)
     step("silver:orders_consolidated", lambda: write_silver_wide(sources, warehouse, run_id))
     step("silver:payments_summary", lambda: write_silver_payments(sources, warehouse, run_id))
+    paid = cache(lambda: stored_paid_rows(spark, warehouse))
     for table in GOLD_TABLES:
-        step(f"gold:{table}", lambda t=table: write_gold(spark, warehouse, t, run_id))
+        step(f"gold:{table}", lambda t=table: write_gold(paid(), warehouse, t, run_id))
     step("export:gold", lambda: export_gold(
         {t: warehouse.read(spark, "gold", t) for t in GOLD_TABLES}, export_dir))
     return warehouse.read(spark, "gold", "product_summary")
@@ -190,8 +197,9 @@ def build_silver_and_gold(spark: SparkSession, sources: Sources, warehouse: Ware
     """Write the two silver tables, then the three gold tables built from them."""
     write_silver_wide(sources, warehouse)
     write_silver_payments(sources, warehouse)
+    paid = stored_paid_rows(spark, warehouse)
     for table in GOLD_TABLES:
-        write_gold(spark, warehouse, table)
+        write_gold(paid, warehouse, table)
 
 
 def export_gold_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None,

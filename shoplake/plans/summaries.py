@@ -7,6 +7,8 @@ returns the table as written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import gold, silver
@@ -78,19 +80,30 @@ PRODUCT_SUMMARY_SQL = "WITH " + q.PRODUCT_SUMMARY_CTE + "\nSELECT * FROM product
 SELLER_SUMMARY_SQL = "WITH " + q.SELLER_SUMMARY_CTE + "\nSELECT * FROM seller_summary"
 
 
+def paid_orders(src: Sources) -> DataFrame:
+    """One row per order that reaches gold, but for its items and customer."""
+    return gold.paid_orders(src.orders, src.reviews, src.payments)
+
+
+def totals(src: Sources, keys: Sequence[str], orders: DataFrame | None = None) -> DataFrame:
+    """What a gold summary by ``keys`` adds up; ``orders`` are the rows of ``paid_orders`` if they are stored."""
+    return gold.order_totals(paid_orders(src) if orders is None else orders, src.order_items, src.products,
+                             src.sellers, src.customers, keys)
+
+
 def customer_summary_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold customer summary computed from the extracts, without writing it."""
-    return gold.customer_summary(paid_wide_rows(load_sources(spark, source_dir)))
+    return gold.summarize_customers(totals(load_sources(spark, source_dir), gold.CUSTOMER_KEYS))
 
 
 def product_summary_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold product summary computed from the extracts, without writing it."""
-    return gold.product_summary(paid_wide_rows(load_sources(spark, source_dir)))
+    return gold.summarize_products(totals(load_sources(spark, source_dir), gold.PRODUCT_KEYS))
 
 
 def seller_summary_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold seller summary computed from the extracts, without writing it."""
-    return gold.seller_summary(paid_wide_rows(load_sources(spark, source_dir)))
+    return gold.summarize_sellers(totals(load_sources(spark, source_dir), gold.SELLER_KEYS))
 
 
 def build_customer_summary(spark: SparkSession, source_dir: str,
