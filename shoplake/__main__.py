@@ -12,7 +12,8 @@ import argparse
 import inspect
 import uuid
 
-from .plans import analytics, bronze, cleaning, exports, headlines, merges, models, quality, refresh, summaries
+from .plans import (analytics, bronze, cleaning, exports, headlines, incremental, merges, models, quality, refresh,
+                    silver_care, summaries)
 from .session import build_session, run_folder
 from .sources.catalog import Warehouse
 from .sources.export import export_gold
@@ -26,7 +27,8 @@ STREAMS = {
     "dedupe_reviews": streams.run_dedupe_reviews,
     "seller_revenue": streams.run_seller_revenue,
 }
-JOB_MODULES = [cleaning, summaries, headlines, analytics, quality, bronze, exports, merges, models, refresh]
+JOB_MODULES = [cleaning, summaries, headlines, analytics, quality, bronze, exports, merges, models, refresh,
+               silver_care, incremental]
 
 
 def available_jobs() -> dict[str, object]:
