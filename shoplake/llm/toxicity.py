@@ -2,8 +2,8 @@
 
 Each n-gram that a text holds counts once, scaled by its naive Bayes log-count
 ratio: how much likelier toxic texts are to hold it than others.  A logistic
-regression over the scaled n-grams gives the probability.  N-grams whose ratio
-could be chance are left out, so long texts gather no noise.
+regression over the scaled n-grams gives the probability.  The ratio of a rare
+n-gram, which could be chance, is shrunk but never dropped: most insults are rare.
 
 The classifier is fitted on a bounded sample of labelled texts (``TRAINING_ROWS``);
 its weights are one array of 4 MB, whatever the size of the collection.
@@ -11,7 +11,7 @@ its weights are one array of 4 MB, whatever the size of the collection.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.samples import about, held_out
-from shoplake.session import materialize
 
 NGRAM_SIZES = (4, 5, 6)
 HASH_BITS = 20
 #: Labelled texts that the classifier learns from, about, where there are more.
 TRAINING_ROWS = 10_000
-#: Standard errors that a log-count ratio must be away from zero to be used.
-CONFIDENCE = 5.5
+#: Partitions that hold the n-grams of these texts during the fit.
+TRAINING_PARTITIONS = 4
+#: A log-count ratio so many standard errors away from zero is halved; surer ones are shrunk less.
+DOUBT = 2.0
+#: Weight of the squared weights in the regression.
+PENALTY = 1.0
 THRESHOLD = 0.3
 HELD_OUT_OF, HELD_OUT = 4, 2
 
@@ -60,70 +63,125 @@ class ToxicityModel:
 
 
 def log_count_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Smoothed log ratio of the shares of toxic and clean texts that hold each n-gram; 0 where it may be chance."""
-    ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
-    return np.where(np.abs(ratio) >= CONFIDENCE * np.sqrt(1 / (toxic + 1) + 1 / (clean + 1)), ratio, 0)
-
-
-def fit_logistic(rows: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray,
-                 n_features: int, penalty: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and bias of a ridge-penalised logistic regression over sparse entries, by accelerated gradient steps."""
-    n = len(labels)
-    share = np.clip(labels.mean(), 1e-4, 1 - 1e-4)
-    w, bias = np.zeros(n_features), float(np.log(share / (1 - share)))
-    ahead, ahead_bias, momentum = w, bias, 1.0
-    norms = np.bincount(rows, values ** 2, n) + 1
-    rate = 1 / (0.25 * norms.max() + penalty / n)
+    """Log ratio of the shares of toxic and clean texts that hold each n-gram, the nearer to 0 the likelier it is chance.
+
+    Every n-gram is taken to be in two more texts, toxic in the proportion of all texts.
+    """
+    more = 2 * n_toxic / (n_toxic + n_clean)
+    toxic, clean = toxic + more, clean + 2 - more
+    ratio = np.log(toxic / (n_toxic + more)) - np.log(clean / (n_clean + 2 - more))
+    return ratio ** 3 / (ratio ** 2 + DOUBT ** 2 * (1 / toxic + 1 / clean))
+
+
+def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, steps: int = 60,
+             memory: int = 4, tolerance: float = 1e-5) -> np.ndarray:
+    """Where a smooth convex ``loss``, which also returns its slope, is least, by L-BFGS steps from ``x``."""
+    value, slope = loss(x)
+    past: list[tuple[np.ndarray, np.ndarray, float]] = []
     for _ in range(steps):
-        margin = np.bincount(rows, values * ahead[features], n) + ahead_bias
-        error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - labels
-        slope = (np.bincount(features, values * error[rows], n_features) + penalty * ahead) / n
-        new, new_bias = ahead - rate * slope, ahead_bias - rate * error.mean()
-        further = (1 + np.sqrt(1 + 4 * momentum ** 2)) / 2
-        ahead, ahead_bias = new + (momentum - 1) / further * (new - w), new_bias + (momentum - 1) / further * (new_bias - bias)
-        w, bias, momentum = new, new_bias, further
-    return w, float(bias)
+        move, shares = -slope, []
+        for moved, bent, scale in reversed(past):
+            shares.append(scale * (moved @ move))
+            move -= shares[-1] * bent
+        move /= past[-1][2] * (past[-1][1] @ past[-1][1]) if past else max(np.linalg.norm(slope), 1e-12)
+        for (moved, bent, scale), share in zip(past, reversed(shares)):
+            move += (share - scale * (bent @ move)) * moved
+        length, fall = 1.0, slope @ move
+        new_value, new_slope = loss(x + move)
+        while new_value > value + 1e-4 * length * fall and length > 1e-6:
+            length /= 2
+            new_value, new_slope = loss(x + np.float32(length) * move)
+        if new_value >= value:
+            break
+        moved, bent = np.float32(length) * move, new_slope - slope
+        if moved @ bent > 0:
+            past = [*past, (moved, bent, 1 / (moved @ bent))][-memory:]
+        done = value - new_value < tolerance * value
+        x, value, slope = x + moved, new_value, new_slope
+        if done:
+            break
+    return x
+
+
+def held_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a few hundred texts a row: the distinct n-grams of each one after another, how many each has, and the labels."""
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            own = [np.unique(ngrams(t.as_py())).astype(np.int32) for t in part.column(0)]
+            columns = np.concatenate(own), np.array([len(o) for o in own], np.int32), np.array(part.column(1), np.int32)
+            yield pa.record_batch([pa.array([c.tobytes()], pa.binary()) for c in columns], ["ngrams", "sizes", "toxic"])
 
 
 def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``rows`` rows with a label, or all if there are fewer.
 
-    Without rows of both kinds every text gets the share of toxic rows, or 0
-    without any.
+    The texts' n-grams stay with the executors; each step of the regression
+    gathers one array a partition.  Without rows of both kinds every text gets
+    the share of toxic rows, or 0 without any.
     """
+    context, size = labelled.sparkSession.sparkContext, 1 << HASH_BITS
     known = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int"))
-    sample = materialize(about(known, rows).select("text", "toxic").repartition(4))
+    sample = (about(known, rows).select("text", "toxic").repartition(TRAINING_PARTITIONS)
+              .mapInArrow(held_ngrams, "ngrams binary, sizes binary, toxic binary").persist())
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, texts = np.zeros((2, 1 << HASH_BITS), np.int32), [0, 0]
+    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
-            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                held[toxic, np.unique(ngrams(text.as_py()))] += 1
-                texts[toxic] += 1
-        yield pa.record_batch([pa.array([held.tobytes()]), pa.array([texts], pa.list_(pa.int64()))], ["held", "texts"])
-
-    counts = sample.mapInArrow(counted, "held binary, texts array<long>").collect()
-    held = sum((np.frombuffer(r["held"], np.int32).reshape(2, -1) for r in counts), np.zeros((2, 1 << HASH_BITS)))
-    n_clean, n_toxic = np.sum([r["texts"] for r in counts], axis=0) if counts else (0, 0)
-    if not n_clean or not n_toxic:
-        return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 50.0 if n_toxic else -50.0)
-    ratios = log_count_ratios(held[1], held[0], n_toxic, n_clean)
-
-    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [np.unique(h[ratios[h] != 0]) for h in (ngrams(t.as_py()) for t in batch.column(0))]
-            yield pa.record_batch([pa.array(own, pa.list_(pa.uint32())).cast(pa.list_(pa.int32())), batch.column(1)],
-                                  ["ngrams", "toxic"])
-
-    texts = sample.mapInArrow(scaled, "ngrams array<int>, toxic int").toArrow()
-    own = texts["ngrams"].combine_chunks()
-    entries = own.flatten().to_numpy()
-    rows_of = np.repeat(np.arange(len(own), dtype=np.int32), own.value_lengths().to_numpy())
-    used = np.flatnonzero(ratios)
-    weights, bias = fit_logistic(rows_of, np.searchsorted(used, entries), ratios[entries],
-                                 texts["toxic"].to_numpy().astype(float), len(used))
-    model = ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), bias)
-    model.weights[used] = weights * ratios[used]
+            for row in batch.to_pylist():
+                yield [np.frombuffer(row[name], np.int32) for name in ("ngrams", "sizes", "toxic")]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, texts = np.zeros((2, size), np.int32), np.zeros(2, np.int64)
+        for own, sizes, toxic in stored(batches):
+            for label in (0, 1):
+                held[label] += np.bincount(own[np.repeat(toxic == label, sizes)], minlength=size).astype(np.int32)
+            texts += np.bincount(toxic, minlength=2)
+        yield pa.record_batch([pa.array([held.tobytes()]), pa.array([texts.tolist()], pa.list_(pa.int64()))], ["held", "texts"])
+
+    try:
+        held, (n_clean, n_toxic) = np.zeros((2, size), np.int32), np.zeros(2, np.int64)
+        for row in sample.mapInArrow(counted, "held binary, texts array<long>").collect():
+            held += np.frombuffer(row["held"], np.int32).reshape(2, -1)
+            n_clean, n_toxic = n_clean + row["texts"][0], n_toxic + row["texts"][1]
+        if not n_clean or not n_toxic:
+            return ToxicityModel(np.zeros(size, np.float32), 50.0 if n_toxic else -50.0)
+        used = np.flatnonzero(held.any(axis=0)).astype(np.int32)
+        ratios = log_count_ratios(*held[::-1, used], n_toxic, n_clean).astype(np.float32)
+        texts, held = int(n_toxic + n_clean), None
+
+        def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
+            """Mean ridge-penalised logistic loss of the weights and, last, the bias; and its slope."""
+            weights = np.zeros(size, np.float32)
+            weights[used] = x[:-1] * ratios
+            sent, bias = context.broadcast(weights), float(x[-1])
+
+            def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                total, errors, slope = 0.0, 0.0, np.zeros(size)
+                for own, sizes, toxic in stored(batches):
+                    margin = np.add.reduceat(np.append(sent.value[own], np.float32(0)), np.cumsum(sizes) - sizes, dtype=np.float64)
+                    margin = np.where(sizes > 0, margin, 0) + bias
+                    error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic
+                    total += float((np.logaddexp(0, margin) - toxic * margin).sum())
+                    errors += float(error.sum())
+                    slope += np.bincount(own, np.repeat(error, sizes), size)
+                yield pa.record_batch([pa.array([total]), pa.array([errors]), pa.array([slope.astype(np.float32).tobytes()])],
+                                      ["total", "errors", "slope"])
+
+            total, slope = 0.5 * PENALTY * float(x[:-1] @ x[:-1]), np.float32(PENALTY) * x
+            slope[-1] = 0
+            for row in sample.mapInArrow(summed, "total double, errors double, slope binary").collect():
+                total += row["total"]
+                slope[:-1] += ratios * np.frombuffer(row["slope"], np.float32)[used]
+                slope[-1] += row["errors"]
+            sent.destroy()
+            slope /= texts
+            return total / texts, slope
+
+        found = minimize(loss, np.append(np.zeros(len(used)), np.log(n_toxic / n_clean)).astype(np.float32))
+    finally:
+        sample.unpersist()
+    model = ToxicityModel(np.zeros(size, np.float32), float(found[-1]))
+    model.weights[used] = found[:-1] * ratios
     return model
 
 

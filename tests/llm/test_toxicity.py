@@ -43,9 +43,26 @@ def test_missing_labels_and_no_documents(labelled, no_documents):
     assert score_toxicity(labelled.limit(3), fit_toxicity(only_toxic)).agg(F.min("toxicity")).first()[0] > 0.9
 
 
-def test_rare_ngrams_carry_no_weight():
+def test_rare_ngrams_carry_less_weight():
     ratios = log_count_ratios(np.array([1, 300, 30]), np.array([0, 3, 300]), 400, 4000)
-    assert ratios[0] == ratios[2] == 0 and ratios[1] > 3
+    assert 0 < ratios[0] < 0.5 * ratios[1] and abs(ratios[2]) < 0.01 and ratios[1] > 3
+
+
+def test_many_insults_in_few_toxic_texts(spark):
+    """Made-up texts; each invented insult is in three of the texts that the classifier learns from."""
+    rng = random.Random(2)
+    plain = [a + b for a in ("river", "stone", "cloud", "paper") for b in ("", "s", "ing", "less", "ful", "ed")]
+    insults = ["grubwit", "snorkbag", "fumplehead", "dozzlemug", "quibface", "yackjaw", "blivetnose", "moxchump", "vunkard", "zilthog"]
+    rows = []
+    for i in range(440):
+        words = rng.choices(plain, k=30)
+        if i < 40:
+            words[rng.randrange(30)] = insults[i % 10]
+        rows.append((i, " ".join(words), int(i < 40)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    unseen = "doc_id < 10 or doc_id >= 340"
+    found = score_toxicity(texts.where(unseen), fit_toxicity(texts.where(f"not ({unseen})"))).toPandas()
+    assert found[found["toxic"] == 1]["toxicity"].min() > 0.3 > found[found["toxic"] == 0]["toxicity"].max()
 
 
 def test_held_out_labels_are_not_read(spark, sf001):
