@@ -3,8 +3,8 @@
 Every task packs the documents it reads, block by block, so no text moves
 between machines and a lost task is simply run again.  Over each block it builds
 one shard of an inverted index.  A seed document opens a window; BM25 finds the
-unused documents of the block that share its rare tokens, and they fill the
-window in order of score.  The document that does not fit is cut, and its rest
+unused documents of the block that share its tokens, and they fill the window
+in order of score.  The document that does not fit is cut, and its rest
 opens the next window.  So every window of a task is full but the last one.
 """
 
@@ -25,8 +25,6 @@ WINDOW = 2048
 END_ID = 1
 #: A block is packed once it holds this many tokens or documents.  The latter keeps a document's place in 16 bits.
 BLOCK_TOKENS, BLOCK_DOCUMENTS = 4_000_000, 60_000
-#: A seed is looked up by this many of its rarest tokens that other documents share.
-QUERY_TOKENS = 16
 #: BM25's saturation of repeats and weight of document length.
 K1, B = 1.2, 0.75
 
@@ -35,34 +33,44 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class LexicalIndex:
-    """One index shard: which documents of a block hold each token, and how often."""
+    """One index shard: which unused documents of a block hold each token, and what this adds to their BM25 score."""
 
     def __init__(self, documents: list[np.ndarray], vocabulary_size: int = 1 << 16):
-        self.lengths = np.array([len(d) for d in documents], np.float64)
-        places = np.repeat(np.arange(len(documents), dtype=np.uint32), self.lengths.astype(np.int64))
+        lengths = np.array([len(d) for d in documents], np.float64)
+        places = np.repeat(np.arange(len(documents), dtype=np.uint32), lengths.astype(np.int64))
         keys = np.sort((np.concatenate(documents).astype(np.uint32) << 16) | places)
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        self.repeats = np.diff(np.r_[first, len(keys)])
+        repeats = np.diff(np.r_[first, len(keys)])
         keys = keys[first]
-        self.holders = (keys & 0xFFFF).astype(np.int64)
-        self.starts = np.searchsorted(keys, np.arange(vocabulary_size + 1, dtype=np.uint64) << 16)
-        self.spread = np.diff(self.starts)
-        self.norm = K1 * (1 - B + B * self.lengths / max(self.lengths.mean(), 1))
+        self.tokens, self.holders = keys >> 16, (keys & 0xFFFF).astype(np.int64)
+        spread = np.bincount(self.tokens, minlength=vocabulary_size)
+        weight = np.log1p((len(documents) - spread + 0.5) / (spread + 0.5))
+        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
+        self.gains = weight[self.tokens] * repeats * (K1 + 1) / (repeats + norm[self.holders])
+        self.vocabulary_size, self.left = vocabulary_size, len(documents)
+        self.find_starts()
+
+    def find_starts(self) -> None:
+        """Note where the holders of each token start."""
+        self.starts = np.searchsorted(self.tokens, np.arange(self.vocabulary_size + 1, dtype=np.uint32))
+
+    def forget_used(self, unused: np.ndarray) -> None:
+        """Drop used documents once they are a quarter of those listed; the scores of the others stay the same."""
+        left = np.count_nonzero(unused)
+        if left < 0.75 * self.left:
+            kept = unused[self.holders]
+            self.tokens, self.holders, self.gains, self.left = self.tokens[kept], self.holders[kept], self.gains[kept], left
+            self.find_starts()
 
     def related(self, document: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Places of unused documents that share rare tokens with a document, best first, ties in block order."""
-        tokens = np.flatnonzero(np.bincount(document))
-        spread = self.spread[tokens]
-        tokens, spread = tokens[spread > 1], spread[spread > 1]
-        if not len(tokens):
-            return tokens
-        if len(tokens) > QUERY_TOKENS:
-            rarest = np.argsort(spread, kind="stable")[:QUERY_TOKENS]
-            tokens, spread = tokens[rarest], spread[rarest]
-        at = np.concatenate([np.arange(a, a + n) for a, n in zip(self.starts[tokens], spread)])
-        weight = np.repeat(np.log1p((len(unused) - spread + 0.5) / (spread + 0.5)), spread)
-        holders, repeats = self.holders[at], self.repeats[at]
-        scores = np.bincount(holders, weight * repeats * (K1 + 1) / (repeats + self.norm[holders]), len(unused))
+        """Places of unused documents that share tokens with a document, best first, ties in block order."""
+        self.forget_used(unused)
+        tokens = np.unique(document)
+        runs = [slice(a, b) for a, b in zip(self.starts[tokens].tolist(), self.starts[tokens + 1].tolist()) if b > a]
+        if not runs:
+            return np.empty(0, np.int64)
+        scores = np.bincount(np.concatenate([self.holders[r] for r in runs]),
+                             np.concatenate([self.gains[r] for r in runs]), len(unused))
         scores *= unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]

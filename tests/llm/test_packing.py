@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from shoplake.llm import packing
 from shoplake.llm.encoding import vocabulary_file
-from shoplake.llm.packing import pack
+from shoplake.llm.packing import B, K1, LexicalIndex, pack
 
 
 def test_every_id_lies_in_one_piece(odd_documents, monkeypatch):
@@ -42,6 +42,22 @@ def test_windows_hold_related_documents(spark):
     assert found.groupby("sequence_id")["topic"].nunique().mean() < 1.6
 
 
+def test_neighbours_are_those_of_full_bm25():
+    rng = np.random.default_rng(3)
+    documents = [np.append(rng.zipf(1.3, rng.integers(50, 600)) % 3000 + 2, 1).astype(np.uint32) for _ in range(300)]
+    index, unused = LexicalIndex(documents), np.ones(300, bool)
+    counts = np.array([np.bincount(d, minlength=3002) for d in documents])
+    spread, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1)
+    gains = (np.log1p((300 - spread + 0.5) / (spread + 0.5)) * counts * (K1 + 1)
+             / (counts + K1 * (1 - B + B * lengths / lengths.mean())[:, None]))
+    for seed in range(200):
+        unused[seed] = False
+        scores = gains[:, counts[seed] > 0].sum(axis=1)[unused]
+        found = index.related(documents[seed], unused)
+        assert len(found) == unused.sum() and unused[found].all()
+        assert np.allclose(gains[found][:, counts[seed] > 0].sum(axis=1), np.sort(scores)[::-1])
+
+
 def test_repeated_rows_and_no_documents(odd_documents, no_documents):
     found = pack(odd_documents, vocabulary_file()).where("start = 0")
     assert found.count() == odd_documents.count()
