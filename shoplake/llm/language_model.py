@@ -33,7 +33,7 @@ PRIOR = 30.0
 BLOCK_BYTES = 16 << 20
 #: The hash bits that tell words apart after the same context.
 #: A pair that was never seen is mistaken for another with a chance of the context's successors over 2 ** bits.
-WORD_BITS = 24
+WORD_BITS = 32
 HELD_OUT_OF, HELD_OUT = 7, 2
 
 
@@ -48,6 +48,11 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def differences(ascending: np.ndarray) -> np.ndarray:
+    """Each number less the one before it: mostly small numbers, whose first bytes compress to nothing."""
+    return np.diff(ascending, prepend=np.uint64(0))
+
+
 @dataclass
 class Level:
     """The distinct n-grams of one length in a block, ordered by the part of the model that keeps them."""
@@ -102,7 +107,7 @@ def block_ngrams(docs: DataFrame, parts: int) -> DataFrame:
         for n, level in enumerate(levels, 1):
             counts = np.bincount(level.place[training & (level.place >= 0)], minlength=len(level.ngrams)).astype(np.uint32)
             cuts = np.searchsorted(level.parts, np.arange(parts + 1))
-            rows += [(n, part, planes(level.ngrams[a:b]), planes(counts[a:b]))
+            rows += [(n, part, planes(differences(level.ngrams[a:b])), planes(counts[a:b]))
                      for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         n, part, ngrams, counts = zip(*rows)
         return pa.table({"n": pa.array(n, pa.int32()), "part": pa.array(part, pa.int32()),
@@ -119,7 +124,7 @@ def answer(slices: pa.Table) -> pa.Table:
     also has the part's training tokens and distinct words.
     """
     first = slices["n"][0].as_py() == 1
-    asked = [from_planes(x.as_py(), np.uint64) for x in slices["ngrams"]]
+    asked = [np.cumsum(from_planes(x.as_py(), np.uint64)) for x in slices["ngrams"]]
     counts = np.concatenate([from_planes(x.as_py(), np.uint32) for x in slices["counts"]])
     distinct, own = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.bincount(own, counts).astype(np.int64)

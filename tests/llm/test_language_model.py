@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from shoplake.llm import language_model
 from shoplake.llm.language_model import PRIOR, document_scores, score_texts
@@ -50,3 +51,17 @@ def test_context_helps_on_held_out_texts(spark, sf001):
 
 def test_no_documents(no_documents):
     assert score_texts(no_documents.selectExpr("doc_id", "text", "true as held_out")).collect() == []
+
+
+def test_words_with_like_hashes_stay_apart_after_a_context(spark):
+    """Made-up words, two of which agree in the last 24 bits of their hashes."""
+    seen = {}
+    for word in (f"w{k}" for k in range(1_000_000)):
+        other = seen.setdefault(xxh64_intdigest(word.encode()) & 0xFFFFFF, word)
+        if other != word:
+            break
+    texts = [f"bridge {other}"] * 20 + [f"river {word}", "river stone"]
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(100, f"bridge {word}", True), (101, "bridge stone", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scores = {r["doc_id"]: r["score"] for r in score_texts(docs).where("held_out").collect()}
+    assert abs(scores[100] - scores[101]) < 1e-9
