@@ -5,8 +5,9 @@ ratio: how much likelier toxic texts are to hold it than others.  A logistic
 regression over the scaled n-grams gives the probability.  The ratio of a rare
 n-gram, which could be chance, is shrunk but never dropped: most insults are rare.
 
-The classifier is fitted on a bounded sample of labelled texts (``TRAINING_ROWS``);
-its weights are one array of 4 MB, whatever the size of the collection.
+The classifier is fitted on a bounded sample of labelled texts (``TRAINING_ROWS``),
+so one task can hold their n-grams and fit it; its weights are one array of 4 MB,
+whatever the size of the collection.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ NGRAM_SIZES = (4, 5, 6)
 HASH_BITS = 20
 #: Labelled texts that the classifier learns from, about, where there are more.
 TRAINING_ROWS = 10_000
-#: Partitions that hold the n-grams of these texts during the fit.
-TRAINING_PARTITIONS = 4
+#: The hashes are kept in bands that agree in all but the last 16 bits, so two bytes tell an n-gram.
+BAND_BITS = 16
 #: A log-count ratio so many standard errors away from zero is halved; surer ones are shrunk less.
 DOUBT = 2.0
 #: Weight of the squared weights in the regression.
@@ -104,85 +105,75 @@ def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarr
 
 
 def held_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For a few hundred texts a row: the distinct n-grams of each one after another, how many each has, and the labels."""
+    """For a few hundred texts and each band: the distinct n-grams of one text after another, how many each has, and the labels."""
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.slice(start, 500)
-            own = [np.unique(ngrams(t.as_py())).astype(np.int32) for t in part.column(0)]
-            columns = np.concatenate(own), np.array([len(o) for o in own], np.int32), np.array(part.column(1), np.int32)
-            yield pa.record_batch([pa.array([c.tobytes()], pa.binary()) for c in columns], ["ngrams", "sizes", "toxic"])
+        for start in range(0, len(batch), 200):
+            part = batch.slice(start, 200)
+            own = [np.unique(ngrams(t.as_py())) for t in part.column(0)]
+            held, text = np.concatenate(own), np.repeat(np.arange(len(own)), [len(o) for o in own])
+            bands = [held >> BAND_BITS == band for band in range(1 << HASH_BITS - BAND_BITS)]
+            yield pa.record_batch([pa.array([[held[b].astype(np.uint16).tobytes() for b in bands]]),
+                                   pa.array([[np.bincount(text[b], minlength=len(own)).astype(np.int32).tobytes() for b in bands]]),
+                                   pa.array([np.array(part.column(1), np.int8).tobytes()])], ["ngrams", "sizes", "toxic"])
+
+
+def fitted(ngrams: list[np.ndarray], sizes: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
+    """The classifier learned from texts of both kinds, whose n-grams are given by band."""
+    n, width = len(toxic), 1 << BAND_BITS
+    n_toxic = int(toxic.sum())
+    counts = [np.stack([np.bincount(own[np.repeat(toxic == label, each)], minlength=width) for label in (1, 0)])
+              for own, each in zip(ngrams, sizes)]
+    ratios = log_count_ratios(*np.hstack(counts), n_toxic, n - n_toxic).astype(np.float32)
+    ratios[np.hstack(counts).sum(axis=0) == 0] = 0
+
+    def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
+        """Mean ridge-penalised logistic loss of the weights and, last, the bias; and its slope."""
+        weights, margin = x[:-1] * ratios, np.full(n, float(x[-1]))
+        for band, (own, each) in enumerate(zip(ngrams, sizes)):
+            held = np.append(weights[band * width:(band + 1) * width][own], np.float32(0))
+            margin += np.where(each > 0, np.add.reduceat(held, np.cumsum(each) - each, dtype=np.float64), 0)
+        error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic
+        slope = np.concatenate([np.bincount(own, np.repeat(error.astype(np.float32), each), width) for own, each in zip(ngrams, sizes)])
+        slope = np.append(ratios * slope + PENALTY * x[:-1], error.sum()) / n
+        total = (np.logaddexp(0, margin) - toxic * margin).sum() + 0.5 * PENALTY * float(x[:-1] @ x[:-1])
+        return float(total) / n, slope.astype(np.float32)
+
+    start = np.zeros(len(ratios) + 1, np.float32)
+    start[-1] = np.log(n_toxic / (n - n_toxic))
+    found = minimize(loss, start)
+    return ToxicityModel(found[:-1] * ratios, float(found[-1]))
 
 
 def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``rows`` rows with a label, or all if there are fewer.
 
-    The texts' n-grams stay with the executors; each step of the regression
-    gathers one array a partition.  Without rows of both kinds every text gets
-    the share of toxic rows, or 0 without any.
+    Without rows of both kinds every text gets the share of toxic rows, or 0
+    without any.
     """
-    context, size = labelled.sparkSession.sparkContext, 1 << HASH_BITS
     known = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int"))
-    sample = (about(known, rows).select("text", "toxic").repartition(TRAINING_PARTITIONS)
-              .mapInArrow(held_ngrams, "ngrams binary, sizes binary, toxic binary").persist())
+    sample = (about(known, rows).select("text", "toxic")
+              .mapInArrow(held_ngrams, "ngrams array<binary>, sizes array<binary>, toxic binary"))
 
-    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = 1 << HASH_BITS - BAND_BITS
+        own, each, toxic = [[] for _ in range(bands)], [[] for _ in range(bands)], [np.empty(0, np.int8)]
         for batch in batches:
-            for row in batch.to_pylist():
-                yield [np.frombuffer(row[name], np.int32) for name in ("ngrams", "sizes", "toxic")]
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, texts = np.zeros((2, size), np.int32), np.zeros(2, np.int64)
-        for own, sizes, toxic in stored(batches):
-            for label in (0, 1):
-                held[label] += np.bincount(own[np.repeat(toxic == label, sizes)], minlength=size).astype(np.int32)
-            texts += np.bincount(toxic, minlength=2)
-        yield pa.record_batch([pa.array([held.tobytes()]), pa.array([texts.tolist()], pa.list_(pa.int64()))], ["held", "texts"])
-
-    try:
-        held, (n_clean, n_toxic) = np.zeros((2, size), np.int32), np.zeros(2, np.int64)
-        for row in sample.mapInArrow(counted, "held binary, texts array<long>").collect():
-            held += np.frombuffer(row["held"], np.int32).reshape(2, -1)
-            n_clean, n_toxic = n_clean + row["texts"][0], n_toxic + row["texts"][1]
-        if not n_clean or not n_toxic:
-            return ToxicityModel(np.zeros(size, np.float32), 50.0 if n_toxic else -50.0)
-        used = np.flatnonzero(held.any(axis=0)).astype(np.int32)
-        ratios = log_count_ratios(*held[::-1, used], n_toxic, n_clean).astype(np.float32)
-        texts, held = int(n_toxic + n_clean), None
-
-        def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
-            """Mean ridge-penalised logistic loss of the weights and, last, the bias; and its slope."""
-            weights = np.zeros(size, np.float32)
-            weights[used] = x[:-1] * ratios
-            sent, bias = context.broadcast(weights), float(x[-1])
-
-            def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                total, errors, slope = 0.0, 0.0, np.zeros(size)
-                for own, sizes, toxic in stored(batches):
-                    margin = np.add.reduceat(np.append(sent.value[own], np.float32(0)), np.cumsum(sizes) - sizes, dtype=np.float64)
-                    margin = np.where(sizes > 0, margin, 0) + bias
-                    error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic
-                    total += float((np.logaddexp(0, margin) - toxic * margin).sum())
-                    errors += float(error.sum())
-                    slope += np.bincount(own, np.repeat(error, sizes), size)
-                yield pa.record_batch([pa.array([total]), pa.array([errors]), pa.array([slope.astype(np.float32).tobytes()])],
-                                      ["total", "errors", "slope"])
-
-            total, slope = 0.5 * PENALTY * float(x[:-1] @ x[:-1]), np.float32(PENALTY) * x
-            slope[-1] = 0
-            for row in sample.mapInArrow(summed, "total double, errors double, slope binary").collect():
-                total += row["total"]
-                slope[:-1] += ratios * np.frombuffer(row["slope"], np.float32)[used]
-                slope[-1] += row["errors"]
-            sent.destroy()
-            slope /= texts
-            return total / texts, slope
-
-        found = minimize(loss, np.append(np.zeros(len(used)), np.log(n_toxic / n_clean)).astype(np.float32))
-    finally:
-        sample.unpersist()
-    model = ToxicityModel(np.zeros(size, np.float32), float(found[-1]))
-    model.weights[used] = found[:-1] * ratios
-    return model
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
+                toxic.append(np.frombuffer(row["toxic"], np.int8))
+                for band in range(bands):
+                    own[band].append(np.frombuffer(row["ngrams"][band], np.uint16))
+                    each[band].append(np.frombuffer(row["sizes"][band], np.int32))
+        labels = np.concatenate(toxic)
+        if labels.any() and not labels.all():
+            for band in range(bands):  # one at a time, so that no more than one is held twice
+                own[band], each[band] = np.concatenate(own[band]), np.concatenate(each[band])
+            model = fitted(own, each, labels)
+        else:
+            model = ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 50.0 if labels.any() else -50.0)
+        yield pa.record_batch([pa.array([model.weights.astype(np.float32).tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
+    model = sample.repartition(1).mapInArrow(fit, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(model["weights"], np.float32), model["bias"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm.toxicity import document_toxicity, fit_toxicity, log_count_ratios, score_toxicity, training_rows
+from shoplake.llm.toxicity import (HASH_BITS, PENALTY, document_toxicity, fit_toxicity, log_count_ratios, ngrams,
+                                   score_toxicity, training_rows)
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,27 @@ def test_one_insult_in_a_long_text_is_found(labelled):
     assert found[found["toxic"] == 0]["toxicity"].max() < 0.2
 
 
+def test_weights_equal_a_plain_fit(labelled):
+    """Newton steps over a dense matrix of all n-grams, written as a regression on the texts, find the same scores."""
+    rows = labelled.where("doc_id < 150").toPandas()
+    held = np.zeros((len(rows), 1 << HASH_BITS), np.float32)
+    for i, text in enumerate(rows["text"]):
+        held[i, ngrams(text)] = 1
+    toxic = rows["toxic"].to_numpy()
+    held = held[:, held.any(axis=0)]
+    scaled = held * log_count_ratios(held[toxic == 1].sum(axis=0), held[toxic == 0].sum(axis=0), toxic.sum(), (1 - toxic).sum())
+    alike, shares, bias = (scaled @ scaled.T).astype(np.float64), np.zeros(len(rows)), 0.0
+    for _ in range(50):  # weights are shares of the texts, so the fit needs as many unknowns as there are texts
+        chance = 1 / (1 + np.exp(-(alike @ shares + bias)))
+        spread = np.maximum(chance * (1 - chance), 1e-12)
+        system = np.block([[alike + PENALTY * np.diag(1 / spread), np.ones((len(rows), 1))], [np.ones((1, len(rows))), 0]])
+        found = np.linalg.solve(system, np.append(alike @ shares + bias + (toxic - chance) / spread, 0))
+        shares, bias = found[:-1], found[-1]
+    model = fit_toxicity(labelled.where("doc_id < 150"))
+    want = 1 / (1 + np.exp(-(alike @ shares + bias)))
+    assert np.abs(rows["text"].map(model.score) - want).max() < 0.02
+
+
 def test_odd_documents(labelled, odd_documents):
     found = score_toxicity(odd_documents, fit_toxicity(labelled)).toPandas()
     assert len(found) == odd_documents.count()
