@@ -31,9 +31,9 @@ CHUNK_BYTES = 4 << 10
 #: Equal payloads of at least so many bytes are stored once.
 LEAST_SHARED_BYTES = 100
 
-END = b"\r\n\r\n"
-#: Ends one record and begins the next.
-BETWEEN = END + b"WARC/"
+#: Each record begins with ``START``; ``END`` parts its fields from its block and ends the block.  Spark's reader can
+#: only be trusted with a mark that holds no beginning of itself again, so archives are cut at ``START`` alone.
+START, END = b"WARC/", b"\r\n\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked"
 
 RECORDS = ("record_id string, record_type string, url string, page_id long, refers_to string, origin string, "
@@ -117,30 +117,32 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
 
 def records_of(fragments: Iterator[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Fields (names in lower case) and block of each record, from files cut wherever ``BETWEEN`` stands.
+    """Fields (names in lower case) and block of each record, from files cut wherever ``START`` stands.
 
     A block may itself hold that mark: its length tells, and its fragments are
     joined again.  A record that is shorter or longer than it says raises ValueError.
     """
-    file, fields, parts, missing = "", {}, [], 0
+    file, head, fields, parts, missing = "", b"", {}, [], 0
     for path, fragment in fragments:
-        if missing and path == file:
-            parts += [BETWEEN, fragment]
-            missing -= len(BETWEEN) + len(fragment)
-        elif missing:
+        if path != file and (missing or head):
             break
+        file = path
+        if missing:
+            parts += [START, fragment]
+            missing -= len(START) + len(fragment)
+        elif END not in fragment:  # nothing, before the first record, or a field that holds the mark
+            head += fragment and fragment + START
+            continue
         else:
-            head, _, block = fragment.partition(END)
+            head, _, block = (head + fragment).partition(END)
             lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
             fields = {name.strip().lower(): value.strip() for name, _, value in lines}
-            file, parts, missing = path, [block], int(fields["content-length"]) - len(block)
-        if missing == -len(END) and parts[-1].endswith(END):  # the last record of a file
-            parts[-1], missing = parts[-1][:-len(END)], 0
+            head, parts, missing = b"", [block], int(fields["content-length"]) + len(END) - len(block)
         if missing < 0:
             break
         if not missing:
-            yield fields, b"".join(parts)
-    if missing:
+            yield fields, b"".join(parts)[:-len(END)]
+    if missing or head:
         raise ValueError(f"a record in {file} is {'longer' if missing < 0 else 'shorter'} than its Content-Length")
 
 
@@ -169,7 +171,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         if held:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
-    text = spark.read.option("lineSep", BETWEEN.decode()).text(folder)
+    text = spark.read.option("lineSep", START.decode()).text(folder)
     return text.select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(parsed, RECORDS)
 
 

@@ -22,7 +22,7 @@ def payloads():
 
 
 def test_round_trip_of_odd_payloads(spark, payloads):
-    rows = [(i, None if i % 3 else f"https://example.org/\r\n{i}", p, "x", None) for i, p in enumerate(payloads)]
+    rows = [(i, None if i % 3 else f"https://example.org/WARC/1.1/WARC/\r\n{i}", p, "x", None) for i, p in enumerate(payloads)]
     folder = run_folder(spark, "warc")
     warc.write_archives(spark.createDataFrame(rows, PAGES).repartition(3), folder)
     captures = {r.page_id: r for r in warc.read_captures(spark, folder).collect()}
@@ -48,6 +48,17 @@ def test_repeated_rows_and_missing_ids(spark):
                                          (None, "response", 500, 2)}
 
 
+def test_archives_of_many_short_pages(spark):
+    """Made-up pages, so many that every mark falls on the edge of some read buffer."""
+    folder = run_folder(spark, "warc")
+    ends = F.element_at(F.array(*[F.lit(end) for end in ("", "\r\n", "\r\n\r\n", "W", "\r\n\r\nWARC")]), F.pmod("id", F.lit(5)).cast("int") + 1)
+    pages = spark.range(0, 30_000, 1, 2).select(F.col("id").alias("page_id"), F.lit("u").alias("url"),
+                                                F.concat(F.repeat(F.lit("y"), F.pmod("id", F.lit(61)).cast("int")), ends).alias("text"))
+    warc.write_archives(pages.withColumn("payload", F.encode("text", "UTF-8")), folder)
+    found = warc.read_captures(spark, folder).select("page_id", F.decode("payload", "UTF-8").alias("text"))
+    assert found.count() == 30_000 and found.exceptAll(pages.select("page_id", "text")).isEmpty()
+
+
 def test_no_pages(spark):
     folder = run_folder(spark, "warc")
     warc.write_archives(spark.createDataFrame([], PAGES), folder)
