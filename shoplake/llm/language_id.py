@@ -4,27 +4,27 @@ A word seen in training counts with its log frequency in each language.  An
 unseen word counts with the mean over its longest character n-grams that were
 seen, so endings and letter pairs still tell languages apart.
 
-The model is fitted on a bounded number of texts per language and keeps a
-bounded number of terms, so it can be sent to every task.
+The model is fitted by one task on a bounded number of texts per language and keeps
+every term of these, so it can be sent to every task.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.samples import about, held_out
-from shoplake.session import materialize
 
 #: Texts per language that the model learns from, about, where there are more.
 TRAINING_ROWS = 4_000
-#: Words, and n-grams of each size, that the model keeps at most: the most frequent ones.
-KEPT_WORDS, KEPT_NGRAMS = 100_000, 25_000
 NGRAM_SIZES = (5, 4, 3, 2, 1)
 UNDETERMINED = "und"
 HELD_OUT_OF, HELD_OUT = 5, 0
@@ -34,12 +34,17 @@ WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class LanguageModel:
-    """``places`` finds a word, or an n-gram with its size, in the rows of ``log_frequencies`` (one column per language)."""
+    """``terms`` has on each line a word, or an n-gram after its size; ``log_frequencies`` a row for each, a column per language."""
 
     languages: list[str]
-    places: dict[str, int]
+    terms: bytes
     log_frequencies: np.ndarray
 
+    @cached_property
+    def places(self) -> dict[str, int]:
+        """The row of each term, made once in each process that predicts."""
+        return {term: row for row, term in enumerate(self.terms.decode().split("\n"))}
+
     def evidence(self, words: list[str]) -> tuple[list[int], list[float]]:
         """Rows of the model that speak for a text, and their weights; each word weighs one in all."""
         rows, weights, places = [], [], self.places
@@ -48,9 +53,8 @@ class LanguageModel:
                 rows.append(row)
                 weights.append(1.0)
                 continue
-            marked = f"^{word}$"
             for n in NGRAM_SIZES:
-                seen = [r for i in range(len(marked) - n + 1) if (r := places.get(f"{n}{marked[i:i + n]}")) is not None]
+                seen = [r for gram in ngrams(word, n) if (r := places.get(gram)) is not None]
                 if seen:
                     rows += seen
                     weights += [1 / len(seen)] * len(seen)
@@ -72,31 +76,54 @@ class LanguageModel:
         return self.languages[best], float(chances[best] / chances.sum())
 
 
+def ngrams(word: str, n: int) -> Iterator[str]:
+    """The character n-grams of a word with its ends marked, each after its size."""
+    marked = f"^{word}$"
+    return (f"{n}{marked[i:i + n]}" for i in range(len(marked) - n + 1))
+
+
+def fitted(words: dict[str, Counter[str]]) -> LanguageModel:
+    """The model of the given word counts by language; words and n-grams of each size are shares of their own kind."""
+    languages, terms, frequencies = sorted(words), [], []
+    for n in (None, *NGRAM_SIZES):
+        rows: defaultdict[str, int] = defaultdict(lambda: len(rows))
+        counts = []
+        for column, lang in enumerate(languages):
+            found = words[lang]
+            if n:
+                found = Counter()
+                for word, count in words[lang].items():
+                    for gram in ngrams(word, n):
+                        found[gram] += count
+            counts.append((np.fromiter(map(rows.__getitem__, found), np.int64, len(found)), np.fromiter(found.values(), np.float64)))
+        table = np.zeros((len(rows), len(languages)))
+        for column, (places, values) in enumerate(counts):
+            table[places, column] = values
+        terms += rows
+        frequencies.append(np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * (len(table) + 1))).astype(np.float32))
+    return LanguageModel(languages, "\n".join(terms).encode(), np.vstack(frequencies))
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without either are left out."""
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sample = about(known, TRAINING_ROWS, per="lang")
-    words = materialize(sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("term"))
-                        .groupBy("lang", "term").agg(F.count("*").alias("n")))
-    languages = [r["lang"] for r in words.select("lang").distinct().orderBy("lang").collect()]
-
-    def kept(counts: DataFrame, most: int) -> tuple[list[str], np.ndarray]:
-        per_language = [F.coalesce(F.sum(F.when(F.col("lang") == x, F.col("n"))), F.lit(0)).alias(f"n{i}")
-                        for i, x in enumerate(languages)]
-        top = (counts.groupBy("term").agg(F.sum("n").alias("all"), *per_language)
-               .orderBy(F.desc("all"), "term").limit(most).drop("all").toPandas())
-        n = top.iloc[:, 1:].to_numpy(np.float64)
-        return top["term"].tolist(), np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * (len(n) + 1)))
-
-    if not languages:
-        return LanguageModel([], {}, np.empty((0, 0)))
-    tables = [kept(words, KEPT_WORDS)]
-    for n in NGRAM_SIZES:
-        marked = F.concat(F.lit("^"), "term", F.lit("$"))
-        grams = F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i: F.concat(F.lit(str(n)), F.substr(marked, i, F.lit(n))))
-        tables.append(kept(words.where(F.length(marked) >= n).select("lang", "n", F.explode(grams).alias("term")), KEPT_NGRAMS))
-    terms = reduce(lambda a, b: a + b, (t for t, _ in tables))
-    return LanguageModel(languages, {t: i for i, t in enumerate(terms)}, np.vstack([f for _, f in tables]).astype(np.float32))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: defaultdict[str, Counter[str]] = defaultdict(Counter)
+        for batch in batches:
+            for lang, text in zip(*batch.columns):
+                words[lang.as_py()].update(WORD.findall(text.as_py().lower()))
+        model = fitted(words)
+        yield pa.record_batch([pa.array([model.languages], pa.list_(pa.string())), pa.array([model.terms]),
+                               pa.array([model.log_frequencies.tobytes()])], ["languages", "terms", "log_frequencies"])
+
+    model = (about(known, TRAINING_ROWS, per="lang").select("lang", "text").repartition(1)
+             .mapInArrow(fit, "languages array<string>, terms binary, log_frequencies binary").first())
+    if model is None:  # Spark runs no task over nothing
+        return fitted({})
+    languages = list(model["languages"])
+    frequencies = np.frombuffer(model["log_frequencies"], np.float32).reshape(-1, max(len(languages), 1))
+    return LanguageModel(languages, bytes(model["terms"]), frequencies)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -173,6 +173,8 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityMode
         yield pa.record_batch([pa.array([model.weights.astype(np.float32).tobytes()]), pa.array([model.bias])], ["weights", "bias"])
 
     model = sample.repartition(1).mapInArrow(fit, "weights binary, bias double").first()
+    if model is None:  # Spark runs no task over nothing
+        return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), -50.0)
     return ToxicityModel(np.frombuffer(model["weights"], np.float32), model["bias"])
 
 

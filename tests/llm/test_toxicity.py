@@ -61,6 +61,8 @@ def test_missing_labels_and_no_documents(labelled, no_documents):
     assert score_toxicity(no_documents, fit_toxicity(labelled)).collect() == []
     unlabelled = labelled.withColumn("toxic", F.lit(None).cast("int"))
     assert score_toxicity(labelled.limit(3), fit_toxicity(unlabelled)).agg(F.max("toxicity")).first()[0] < 1e-6
+    nothing = labelled.sparkSession.createDataFrame([], labelled.schema)
+    assert score_toxicity(labelled.limit(3), fit_toxicity(nothing)).agg(F.max("toxicity")).first()[0] < 1e-6
     only_toxic = labelled.where("toxic = 1")
     assert score_toxicity(labelled.limit(3), fit_toxicity(only_toxic)).agg(F.min("toxicity")).first()[0] > 0.9
 
