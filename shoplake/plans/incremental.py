@@ -37,10 +37,9 @@ def touched_orders(every: Sources, new: Sources) -> DataFrame:
     return reduce(DataFrame.union, [rows.select("order_id") for rows in found]).dropna().distinct()
 
 
-def update_wide_table(spark: SparkSession, warehouse: Warehouse, run_id: str) -> None:
-    """Rebuild the wide rows of the orders that the bronze loads of ``run_id`` touch; repeating it changes no value."""
-    every = bronze_sources(spark, warehouse)
-    touched = materialize(touched_orders(every, bronze_sources(spark, warehouse, run_id)))
+def update_wide_table(spark: SparkSession, warehouse: Warehouse, every: Sources, new: Sources, run_id: str) -> None:
+    """Rebuild the wide rows of the orders that ``new`` touches, a part of ``every``; repeating it changes no value."""
+    touched = materialize(touched_orders(every, new))
     orders, items, reviews = (rows.join(touched, "order_id", "left_semi")
                               for rows in (every.orders, every.order_items, every.reviews))
     rebuilt = silver.consolidate_orders(orders, items, every.customers, every.products, every.sellers, reviews)
@@ -67,5 +66,5 @@ def incremental_orders_consolidated(spark: SparkSession, source_dir: str,
         if run_id == "first":
             write_silver_wide(bronze_sources(spark, warehouse), warehouse, run_id)
         else:
-            update_wide_table(spark, warehouse, run_id)
+            update_wide_table(spark, warehouse, bronze_sources(spark, warehouse), bronze_sources(spark, warehouse, run_id), run_id)
     return warehouse.read(spark, "silver", "orders_consolidated")

@@ -134,10 +134,11 @@ class Warehouse:
         self.write(df.withColumn(LOAD_ID, F.lit(load_id)), layer, table, mode="append", load_id=load_id)
         return load_id
 
-    def read_load(self, spark: SparkSession, layer: str, table: str, load_id: str) -> DataFrame:
-        """Rows one load wrote, without the load id."""
-        folder = self.live_folders(spark, layer, table)[load_id]
-        return spark.read.format(self.fmt).load(f"{self.layer_folder(layer)}/{table}/{folder}").drop(LOAD_ID)
+    def read_load(self, spark: SparkSession, layer: str, table: str, *load_ids: str) -> DataFrame:
+        """Rows that one or more loads wrote, without the load id."""
+        live = self.live_folders(spark, layer, table)
+        folders = [f"{self.layer_folder(layer)}/{table}/{live[load_id]}" for load_id in load_ids]
+        return spark.read.format(self.fmt).load(folders).drop(LOAD_ID)
 
 
 def scratch_warehouse(spark: SparkSession, name: str, env: str = "dev") -> Warehouse:
