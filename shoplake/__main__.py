@@ -13,12 +13,13 @@ import inspect
 import uuid
 
 from .plans import (analytics, bronze, cleaning, exports, headlines, incremental, merges, models, quality, refresh,
-                    silver_care, summaries)
+                    silver_care, summaries, timelines)
 from .session import build_session, run_folder
 from .sources.catalog import Warehouse
 from .sources.export import export_gold
 from .sources.raw import extract_path, load_sources
 from .sources.schemas import SOURCE_SCHEMAS
+from .streaming import arrivals, unpaid
 from .streaming import jobs as streams
 
 STREAMS = {
@@ -26,9 +27,11 @@ STREAMS = {
     "daily_order_counts": streams.run_daily_order_counts,
     "dedupe_reviews": streams.run_dedupe_reviews,
     "seller_revenue": streams.run_seller_revenue,
+    "unpaid_orders": unpaid.run_unpaid_alerts,
+    "all_layers": arrivals.run_arrivals,
 }
 JOB_MODULES = [cleaning, summaries, headlines, analytics, quality, bronze, exports, merges, models, refresh,
-               silver_care, incremental]
+               silver_care, incremental, timelines]
 
 
 def available_jobs() -> dict[str, object]:
