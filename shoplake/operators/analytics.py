@@ -33,13 +33,26 @@ def state_of(df: DataFrame, key: str, state: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(state).alias(state))
 
 
-def clean_item_rows(orders: DataFrame, items: DataFrame, *order_cols: str) -> DataFrame:
-    """Item rows of clean orders, with the requested order columns.
+def item_count() -> Column:
+    """Number of item rows."""
+    return F.count(F.lit(1)).alias("units")
 
-    The clean orders are stored first: Spark splits an order that holds a large
-    share of the items only if neither side of the join is an aggregation.
+
+def item_revenue() -> Column:
+    """Summed line revenue of item rows."""
+    return F.sum(line_revenue()).alias("revenue")
+
+
+def clean_item_totals(orders: DataFrame, items: DataFrame, keys: list[str | Column], totals: list[Column],
+                      *order_cols: str | Column) -> DataFrame:
+    """``totals`` of the item rows of each clean order per ``keys``, with the requested order columns.
+
+    The rows are added up before they meet their order, so an order that holds
+    a large share of all items reaches the join as one row per distinct key.
     """
-    return materialize(clean_orders(orders).select("order_id", *order_cols)).join(items, "order_id")
+    per_order = items.groupBy("order_id", *keys)
+    per_order = per_order.agg(*totals) if totals else per_order.agg(item_count()).drop("units")
+    return clean_orders(orders).select("order_id", *order_cols).join(per_order, "order_id")
 
 
 def _days_between(later: str | Column, earlier: str | Column) -> Column:
@@ -152,10 +165,9 @@ def seller_daily_running_revenue(orders: DataFrame, items: DataFrame) -> DataFra
     The running window runs over one row per seller-day, so even a seller with
     a large share of all lines contributes only as many rows as it has days.
     """
-    daily = (clean_item_rows(orders, items, "order_purchase_timestamp")
-             .withColumn("day", utc_date("order_purchase_timestamp"))
+    daily = (clean_item_totals(orders, items, ["seller_id"], [item_revenue()], utc_date("order_purchase_timestamp").alias("day"))
              .groupBy("seller_id", "day")
-             .agg(F.coalesce(F.sum(line_revenue()), F.lit(0)).cast("decimal(21,2)").alias("day_revenue")))
+             .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(21,2)").alias("day_revenue")))
     to_date = Window.partitionBy("seller_id").orderBy(F.col("day").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running_revenue", F.sum("day_revenue").over(to_date).cast("decimal(31,2)"))
@@ -163,12 +175,9 @@ def seller_daily_running_revenue(orders: DataFrame, items: DataFrame) -> DataFra
 
 def seller_dispatch_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: orders, orders handed to the carrier after the latest shipping limit, share."""
-    pairs = (clean_orders(orders).filter(F.col("order_delivered_carrier_date").isNotNull())
-             .select("order_id", "order_delivered_carrier_date")
-             .join(items.select("order_id", "seller_id", "shipping_limit_date"), "order_id")
-             .groupBy("seller_id", "order_id")
-             .agg(F.max("shipping_limit_date").alias("limit"),
-                  F.max("order_delivered_carrier_date").alias("carrier")))
+    pairs = (clean_item_totals(orders, items, ["seller_id"], [F.max("shipping_limit_date").alias("limit")],
+                               F.col("order_delivered_carrier_date").alias("carrier"))
+             .filter(F.col("carrier").isNotNull()))
     late = F.coalesce(F.col("carrier") > F.col("limit"), F.lit(False))
     return (pairs.groupBy("seller_id")
             .agg(F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late_orders"))
@@ -177,8 +186,8 @@ def seller_dispatch_performance(orders: DataFrame, items: DataFrame) -> DataFram
 
 def seller_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Sum of line revenue per seller over clean orders; sellers with no valued line drop out."""
-    return (clean_item_rows(orders, items)
-            .groupBy("seller_id").agg(F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue"))
+    return (clean_item_totals(orders, items, ["seller_id"], [item_revenue()])
+            .groupBy("seller_id").agg(F.sum("revenue").cast("decimal(21,2)").alias("revenue"))
             .filter(F.col("revenue").isNotNull()))
 
 
@@ -198,8 +207,8 @@ def seller_rank_in_state(orders: DataFrame, items: DataFrame, sellers: DataFrame
 def product_rank_in_category(orders: DataFrame, items: DataFrame, products: DataFrame,
                              k: int = 10) -> DataFrame:
     """Products ranked by units sold within their category; ranks up to ``k`` (ties kept)."""
-    units = (clean_item_rows(orders, items).filter(F.col("product_id").isNotNull())
-             .groupBy("product_id").agg(F.count(F.lit(1)).alias("units")))
+    units = (clean_item_totals(orders, items, ["product_id"], [item_count()]).filter(F.col("product_id").isNotNull())
+             .groupBy("product_id").agg(F.sum("units").alias("units")))
     ranked = (units.join(products.select("product_id", "product_category_name"), "product_id")
               .withColumn("rank", F.rank().over(Window.partitionBy("product_category_name")
                                                 .orderBy(F.col("units").desc())).cast("int")))
@@ -212,7 +221,7 @@ def category_pair_cooccurrence(orders: DataFrame, items: DataFrame, products: Da
     Each order contributes its distinct categories only, so the pairs per
     order are bounded by the size of the category list, not by its items.
     """
-    cats = (clean_item_rows(orders, items)
+    cats = (clean_item_totals(orders, items, ["product_id"], [])
             .join(products.select("product_id", "product_category_name"), "product_id")
             .filter(F.col("product_category_name").isNotNull())
             .select("order_id", F.col("product_category_name").alias("category")).distinct())
@@ -224,24 +233,31 @@ def category_pair_cooccurrence(orders: DataFrame, items: DataFrame, products: Da
 
 def monthly_revenue_by_category(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Item revenue, units and orders per UTC purchase month and category, no review join."""
-    return (clean_item_rows(orders, items, "order_purchase_timestamp")
+    return (clean_item_totals(orders, items, ["product_id"], [item_count(), item_revenue()],
+                              utc_month("order_purchase_timestamp").alias("month"))
             .join(products.select("product_id", "product_category_name"), "product_id")
-            .groupBy(utc_month("order_purchase_timestamp").alias("month"), "product_category_name")
-            .agg(F.count(F.lit(1)).alias("units"),
-                 F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue"),
+            .groupBy("month", "product_category_name")
+            .agg(F.sum("units").alias("units"),
+                 F.sum("revenue").cast("decimal(21,2)").alias("revenue"),
                  F.count_distinct("order_id").alias("orders")))
 
 
 def freight_share_by_route(orders: DataFrame, items: DataFrame, customers: DataFrame,
                            sellers: DataFrame) -> DataFrame:
-    """Freight as a share of price plus freight per seller-state to customer-state route."""
-    rows = (clean_orders(orders).select("order_id", "customer_id")
-            .join(items.filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
-                  .select("order_id", "seller_id", "price", "freight_value"), "order_id")
+    """Freight as a share of price plus freight per seller-state to customer-state route.
+
+    Amounts are added up before every join, so a busy order, customer or seller
+    meets its state as few rows.
+    """
+    amounts = [F.sum(c).alias(c) for c in ("units", "freight_value", "price")]
+    valued = items.filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    rows = (clean_item_totals(orders, valued, ["seller_id"], [item_count(), *amounts[1:]], "customer_id")
+            .groupBy("customer_id", "seller_id").agg(*amounts)
             .join(state_of(customers, "customer_id", "customer_state"), "customer_id")
+            .groupBy("customer_state", "seller_id").agg(*amounts)
             .join(state_of(sellers, "seller_id", "seller_state"), "seller_id"))
     return (rows.groupBy("seller_state", "customer_state")
-            .agg(F.count(F.lit(1)).alias("items"),
+            .agg(F.sum("units").alias("items"),
                  F.sum("freight_value").cast("decimal(20,2)").alias("freight"),
                  F.sum("price").cast("decimal(20,2)").alias("price"))
             .withColumn("freight_share",
@@ -323,10 +339,11 @@ def installments_by_payment_type(payments: DataFrame) -> DataFrame:
 def payment_mix_by_month(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments and value per UTC purchase month and type, with the type's share of the month."""
     mix = (clean_orders(orders).select("order_id", utc_month("order_purchase_timestamp").alias("month"))
-           .join(payments.select("order_id", "payment_type", "payment_value"), "order_id")
+           .join(payments.groupBy("order_id", "payment_type")
+                 .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("value")), "order_id")
            .groupBy("month", "payment_type")
-           .agg(F.count(F.lit(1)).alias("payments"),
-                F.sum("payment_value").cast("decimal(20,2)").alias("value")))
+           .agg(F.sum("payments").alias("payments"),
+                F.sum("value").cast("decimal(20,2)").alias("value")))
     month_total = F.sum("value").over(Window.partitionBy("month"))
     return mix.withColumn("value_share",
                           F.when(month_total != 0, (F.col("value") / month_total).cast("double")))
@@ -400,8 +417,7 @@ def seller_review_summary(orders: DataFrame, items: DataFrame, reviews: DataFram
     order with many lines weighs more; here a review counts once for every
     seller in its order.  low_share is the share of valid scores of 2 or less.
     """
-    seller_orders = clean_item_rows(orders, items).filter(F.col("seller_id").isNotNull()) \
-        .select("seller_id", "order_id").distinct()
+    seller_orders = clean_item_totals(orders, items, ["seller_id"], []).filter(F.col("seller_id").isNotNull())
     return (seller_orders.join(valid_review_totals(reviews), "order_id")
             .groupBy("seller_id")
             .agg(F.count_distinct("order_id").alias("reviewed_orders"),
@@ -423,12 +439,12 @@ def customer_state_revenue_trend(orders: DataFrame, items: DataFrame, customers:
     Only the calendar month before counts as the previous one; after a month
     without revenue, and for orders without a date, there is none.
     """
-    monthly = (clean_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp")
+    monthly = (clean_item_totals(orders, items, [], [item_revenue()], "customer_id",
+                                 utc_month("order_purchase_timestamp").alias("month"))
+               .groupBy("customer_id", "month").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"))
                .join(state_of(customers, "customer_id", "customer_state"), "customer_id")
-               .join(items.select("order_id", "price", "freight_value"), "order_id")
-               .groupBy("customer_state", utc_month("order_purchase_timestamp").alias("month"))
-               .agg(F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue"),
-                    F.count_distinct("order_id").alias("orders")))
+               .groupBy("customer_state", "month")
+               .agg(F.sum("revenue").cast("decimal(21,2)").alias("revenue"), F.sum("orders").alias("orders")))
     return (monthly.withColumn("previous_revenue", month_before("revenue", "customer_state"))
             .withColumn("change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(22,2)")))
 
@@ -441,17 +457,12 @@ def seller_delivery_scorecard(orders: DataFrame, items: DataFrame, reviews: Data
     latest shipping limit of that seller's lines.  Review scores (1-5) are
     reduced to one row per order before the join and count once per seller.
     """
-    pairs = (clean_item_rows(orders, items, "order_purchase_timestamp", "order_status",
-                             "order_delivered_carrier_date", "order_delivered_customer_date",
-                             "order_estimated_delivery_date")
-             .filter(F.col("seller_id").isNotNull())
-             .groupBy("seller_id", "order_id")
-             .agg(F.max("shipping_limit_date").alias("limit"),
-                  F.max("order_purchase_timestamp").alias("purchased"),
-                  F.max("order_status").alias("status"),
-                  F.max("order_delivered_carrier_date").alias("carrier"),
-                  F.max("order_delivered_customer_date").alias("delivered"),
-                  F.max("order_estimated_delivery_date").alias("estimated")))
+    order_cols = {"order_purchase_timestamp": "purchased", "order_status": "status",
+                  "order_delivered_carrier_date": "carrier", "order_delivered_customer_date": "delivered",
+                  "order_estimated_delivery_date": "estimated"}
+    pairs = (clean_item_totals(orders, items, ["seller_id"], [F.max("shipping_limit_date").alias("limit")],
+                               *[F.col(c).alias(name) for c, name in order_cols.items()])
+             .filter(F.col("seller_id").isNotNull()))
     was_delivered = ((F.col("status") == "delivered") & F.col("delivered").isNotNull()
                      & F.col("estimated").isNotNull())
     late_delivery = was_delivered & (F.col("delivered") > F.col("estimated"))
@@ -484,12 +495,13 @@ def price_band(price: Column, edges: tuple[int, ...] = PRICE_BAND_EDGES) -> Colu
 def category_price_bands(orders: DataFrame, items: DataFrame, products: DataFrame,
                          edges: tuple[int, ...] = PRICE_BAND_EDGES) -> DataFrame:
     """Item lines, orders and line revenue per product category and price band, over clean orders."""
-    return (clean_item_rows(orders, items)
+    return (clean_item_totals(orders, items, ["product_id", price_band(F.col("price"), edges).alias("price_band")],
+                              [item_count(), item_revenue()])
             .join(products.select("product_id", "product_category_name"), "product_id")
-            .groupBy("product_category_name", price_band(F.col("price"), edges).alias("price_band"))
-            .agg(F.count(F.lit(1)).alias("lines"),
+            .groupBy("product_category_name", "price_band")
+            .agg(F.sum("units").alias("lines"),
                  F.count_distinct("order_id").alias("orders"),
-                 F.sum(line_revenue()).cast("decimal(21,2)").alias("revenue")))
+                 F.sum("revenue").cast("decimal(21,2)").alias("revenue")))
 
 
 def monthly_category_share(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

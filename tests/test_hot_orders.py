@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import gold
+from shoplake.functions import line_revenue
+from shoplake.operators import analytics, gold
+from shoplake.operators.cleaning import clean_orders
 from shoplake.plans import summaries
 from shoplake.sources.raw import Sources, load_sources
 from tests.compare import normalize, spark_rows
@@ -33,3 +35,18 @@ def test_summaries_of_a_hot_order_equal_those_of_joined_rows(hot, from_totals, f
 def test_an_order_reaches_the_joins_as_few_rows(hot, keys):
     most = summaries.totals(hot, keys).groupBy("order_id").count().agg(F.max("count")).first()[0]
     assert most < 20 < hot.order_items.groupBy("order_id").count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("keys", [[], ["seller_id"], ["product_id"]], ids=["order", "seller", "product"])
+def test_analytic_views_join_totals_of_an_order(hot, keys):
+    joined = analytics.clean_item_totals(hot.orders, hot.order_items, keys, [analytics.item_count()])
+    rows = clean_orders(hot.orders).select("order_id").join(hot.order_items, "order_id")
+    assert joined.agg(F.sum("units")).first()[0] == rows.count()
+    assert joined.groupBy("order_id").count().agg(F.max("count")).first()[0] < 20
+
+
+def test_revenue_trend_with_a_hot_order(hot):
+    trend = analytics.customer_state_revenue_trend(hot.orders, hot.order_items, hot.customers)
+    states = analytics.state_of(hot.customers, "customer_id", "customer_state")
+    rows = clean_orders(hot.orders).join(states, "customer_id").join(hot.order_items, "order_id")
+    assert trend.agg(F.sum("revenue")).first()[0] == rows.agg(F.sum(line_revenue())).first()[0]
