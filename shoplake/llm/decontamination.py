@@ -3,16 +3,20 @@
 1. Documents and items become arrays of word hashes.  A five-word shingle that
    a document shares with an item says where the item could lie in it: there a
    window as long as the item is cut out.  A window as similar as asked shares
-   most of its shingles, so none is missed.
-2. Windows and items get SimHash fingerprints.  Each fingerprint is cut into one
-   block more than the radius has bits, so two within the radius agree in a
-   whole block: an ordinary join on blocks finds all of them.
+   most of its shingles, so none is missed.  An item of fewer words is looked
+   for as a run of just these words.
+2. Windows and items get SimHash fingerprints, cut into four blocks of 16 bits.
+   Two fingerprints within the radius differ in few bits of some block.  Each
+   item lists all values so near to its blocks, and an ordinary join of them
+   with the windows' blocks finds every pair within the radius.
 3. Pairs within the radius are verified by the exact similarity of their
    shingles, each weighted by how often it occurs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Most differing bits of 64.  Texts of similarity 0.8 differ in 10 bits on average.
 RADIUS = 15
+BLOCK_BITS = 16
+#: Fingerprints within ``RADIUS`` differ in at most this many bits of some block.
+BLOCK_RADIUS = RADIUS * BLOCK_BITS // 64
 #: Tables of a few numbers a row are sent to every task up to this many rows (about 32 MB), else shuffled.
 SENT_ROWS = 1_000_000
 
@@ -34,8 +41,14 @@ def word_codes(text: Column) -> Column:
 
 def shingles(codes: Column) -> Column:
     """Hashes of all runs of five words; fewer words are one shingle."""
-    last = F.greatest(F.size(codes) - (SHINGLE_WORDS - 1), F.lit(1))
-    return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(codes, i, SHINGLE_WORDS)))
+    return F.when(F.size(codes) < SHINGLE_WORDS, F.array(F.xxhash64(codes))).otherwise(word_runs(codes, SHINGLE_WORDS))
+
+
+def word_runs(codes: Column, words: int) -> Column:
+    """Hashes of all runs of so many words; none in shorter texts."""
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(codes) - (words - 1), F.lit(1))),
+                       lambda i: F.xxhash64(F.slice(codes, i, words)))
+    return F.when(F.size(codes) >= words, runs).otherwise(F.array().cast("array<bigint>"))
 
 
 def simhash(hashes: Column) -> Column:
@@ -60,10 +73,16 @@ def weighted_similarity(a: Column, b: Column) -> Column:
 
 
 def blocks(fingerprint: Column) -> Column:
-    """The fingerprint in ``RADIUS`` + 1 blocks of nearly equal width."""
-    edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(*[F.shiftrightunsigned(fingerprint, a).bitwiseAND((1 << (b - a)) - 1)
-                     for a, b in zip(edges, edges[1:])])
+    """The fingerprint in blocks of ``BLOCK_BITS``."""
+    return F.array(*[F.shiftrightunsigned(fingerprint, at).bitwiseAND((1 << BLOCK_BITS) - 1)
+                     for at in range(0, 64, BLOCK_BITS)])
+
+
+def near_values(block: Column) -> Column:
+    """All values of a block that differ in at most ``BLOCK_RADIUS`` bits, itself included."""
+    changes = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << BLOCK_BITS) - 1).cast("long")),
+                       lambda change: F.bit_count(change) <= BLOCK_RADIUS)
+    return F.transform(changes, lambda change: block.bitwiseXOR(change))
 
 
 def sent_if_small(table: DataFrame) -> DataFrame:
@@ -77,7 +96,10 @@ def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
         items.select(F.size("codes").alias("words"), F.posexplode(shingles(F.col("codes"))).alias("at", "shingle"))
         .distinct()))
     coded = docs.select("doc_id", word_codes(F.col("text")).alias("codes")).where(F.size("codes") > 0)
-    starts = (coded.select("doc_id", F.posexplode(shingles(F.col("codes"))).alias("place", "shingle"))
+    short = [r["words"] for r in anchors.where(F.col("words") < SHINGLE_WORDS).select("words").distinct().collect()]
+    runs = [coded.select("doc_id", F.posexplode(word_runs(F.col("codes"), n)).alias("place", "shingle")) for n in short]
+    starts = (reduce(DataFrame.unionByName, runs, coded.select(
+                  "doc_id", F.posexplode(shingles(F.col("codes"))).alias("place", "shingle")))
               .join(anchors, "shingle").select("doc_id", (F.col("place") - F.col("at")).alias("start"), "words"))
     starts = materialize(starts.distinct())
     held = sent_if_small(materialize(starts.groupBy("doc_id").agg(F.count("*").alias("n"))).select("doc_id"))
@@ -94,8 +116,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item found several times in a document is reported where it is most
     similar, first place on ties.  Null and blank texts and items hold
-    nothing.  An item of under five words is found only in documents that
-    consist of just these words.  Repeated rows of a document count once; rows
+    nothing.  An item of under five words is found wherever just these words
+    follow each other, which common words often do.  Repeated rows of a document count once; rows
     without a ``doc_id`` are not reported.  Other columns are not read.
     """
     items = materialize(benchmark.select("item_id", word_codes(F.col("text")).alias("codes")).where(F.size("codes") > 0))
@@ -108,11 +130,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = materialize(hashed(item_windows(docs, items)))
     known = hashed(items.withColumn("words", F.size("codes"))).select(
         "item_id", "words", F.col("hashes").alias("item_hashes"), F.col("print").alias("item_print"),
-        F.col("blocks").alias("item_blocks"), F.posexplode("blocks").alias("block", "value"))
+        F.col("blocks").alias("item_blocks"), F.posexplode("blocks").alias("block", "own"))
+    known = known.withColumn("value", F.explode(near_values(F.col("own")))).drop("own")
+
+    def first_near_block(a: Column, b: Column) -> Column:
+        return F.array_position(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= BLOCK_RADIUS), True) - 1
+
     near = (windows.select("*", F.posexplode("blocks").alias("block", "value"))
             .join(known, ["words", "block", "value"])
-            # A pair that agrees in several blocks counts at the first one.
-            .where(F.array_position(F.zip_with("blocks", "item_blocks", lambda a, b: a == b), True) == F.col("block") + 1)
+            # A pair that is near in several blocks counts at the first one.
+            .where(first_near_block(F.col("blocks"), F.col("item_blocks")) == F.col("block"))
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .withColumn("similarity", weighted_similarity(F.col("hashes"), F.col("item_hashes")))
             .where(F.col("similarity") >= SIMILARITY))

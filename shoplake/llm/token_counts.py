@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.encoding import encoder, vocabulary_file
+from shoplake.session import materialize
 
 #: Lengths per span of the two-step running sum; no task sorts more rows than this or the number of spans.
 SPAN = 256
@@ -40,7 +41,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     left when every document is cut at ``n_tokens``; and ``quantile``, the share
     of documents of at most that length.  No documents give no rows.
     """
-    counts = (lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # Stored, as two branches read it: each would encode all texts.
+    counts = (materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")))
               .withColumn("span", F.expr(f"n_tokens div {SPAN}"))
               .withColumn("tokens", F.col("n_tokens") * F.col("documents")))
     after = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)

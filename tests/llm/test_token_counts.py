@@ -28,3 +28,15 @@ def test_no_documents(no_documents):
     histogram = length_histogram(encoded_lengths(no_documents, vocabulary_file()))
     assert histogram.collect() == []
     assert tokens_within(histogram, [5]).collect()[0]["truncated_tokens"] == 0
+
+
+def test_texts_are_encoded_once(spark, odd_documents):
+    encoded = spark.sparkContext.accumulator(0)
+
+    def lengths(batches):
+        for batch in batches:
+            encoded.add(len(batch))
+            yield batch[["doc_id"]].fillna(0).astype("int64").rename(columns={"doc_id": "n_tokens"})
+
+    length_histogram(odd_documents.select("doc_id").mapInPandas(lengths, "n_tokens long")).collect()
+    assert encoded.value == odd_documents.count()
