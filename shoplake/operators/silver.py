@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.schemas import STAMP, columns
@@ -23,6 +23,41 @@ CONSOLIDATED_COLUMNS = (
 )
 
 
+#: Orders are counted in this many groups by hash, to find hot ones without a shuffle of all order ids.
+ORDER_GROUPS = 65_536
+#: Most item rows of one group that are joined in one piece; larger tables allow ten times the mean of a group.
+PIECE_ROWS = 100_000
+
+
+def _order_group() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS))
+
+
+def hot_order_groups(items: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """``order_group`` and ``pieces`` (two or more) of the groups of orders with too many item rows for one piece.
+
+    A hot group holds over ten times the mean, so there are at most
+    ``ORDER_GROUPS`` / 10 of them at any size: small enough to broadcast.
+    """
+    counts = (items.where(F.col("order_id").isNotNull()).groupBy(_order_group().alias("order_group"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    most = F.greatest(F.lit(piece_rows), F.sum("n").over(Window.partitionBy()) * 10 / ORDER_GROUPS)
+    return (counts.withColumn("pieces", F.ceil(F.col("n") / most)).where(F.col("pieces") > 1)
+            .select("order_group", "pieces"))
+
+
+def in_pieces(rows: DataFrame, hot: DataFrame, repeat: bool) -> DataFrame:
+    """``rows`` with a ``piece``: hot orders are dealt out over their pieces, or repeated for each if ``repeat``.
+
+    Dealt rows should come from stored files, whose order is fixed, so that a
+    task run again deals them out the same way.
+    """
+    pieces = F.coalesce("pieces", F.lit(1).cast("long"))
+    piece = F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)) if repeat else F.monotonically_increasing_id() % pieces
+    return (rows.withColumn("order_group", _order_group()).join(F.broadcast(hot), "order_group", "left")
+            .withColumn("piece", piece).drop("order_group", "pieces"))
+
+
 def stamp(df: DataFrame, at=None) -> DataFrame:
     """Stamp every row with one processing time, replacing any earlier stamp."""
     value: Column = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
@@ -31,7 +66,7 @@ def stamp(df: DataFrame, at=None) -> DataFrame:
 
 def consolidate_orders(orders: DataFrame, items: DataFrame, customers: DataFrame,
                        products: DataFrame, sellers: DataFrame, reviews: DataFrame,
-                       at=None, payment_summary: DataFrame | None = None) -> DataFrame:
+                       at=None, payment_summary: DataFrame | None = None, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Clean orders joined to customers, items, reviews, products and sellers.
 
     All joins are inner equi-joins, so null keys never match and every
@@ -46,18 +81,20 @@ def consolidate_orders(orders: DataFrame, items: DataFrame, customers: DataFrame
     items and reviews (and, when given, the per-order ``payment_summary``,
     which keeps only paid orders and adds ``total_pago``) then meet on
     ``order_id`` under one hash partitioning, so the review text is shuffled
-    once.
+    once.  The items of a hot order are dealt out over several pieces, each of
+    which meets the order and its reviews in a task of its own.
     """
-    enriched_items = (items.select(*columns("order_items"))
+    hot = hot_order_groups(items, piece_rows)
+    enriched_items = (in_pieces(items.select(*columns("order_items")), hot, repeat=False)
                       .join(products.select(*columns("products")), "product_id")
                       .join(sellers.select(*columns("sellers")), "seller_id"))
     per_order = (clean_orders(orders.select(*columns("orders")))
                  .join(customers.select(*columns("customers")), "customer_id"))
     if payment_summary is not None:
         per_order = per_order.join(payment_summary.select("order_id", "total_pago"), "order_id")
-    wide = (per_order
-            .join(enriched_items, "order_id")
-            .join(reviews.select("order_id", *REVIEW_COLUMNS), "order_id"))
+    wide = (in_pieces(per_order, hot, repeat=True)
+            .join(enriched_items, ["order_id", "piece"])
+            .join(in_pieces(reviews.select("order_id", *REVIEW_COLUMNS), hot, repeat=True), ["order_id", "piece"]))
     out = CONSOLIDATED_COLUMNS if payment_summary is None else CONSOLIDATED_COLUMNS[:-1] + ["total_pago"]
     return (stamp(wide, at) if payment_summary is None else wide).select(*out)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.functions import line_revenue
-from shoplake.operators import analytics, gold
+from shoplake.operators import analytics, gold, silver
 from shoplake.operators.cleaning import clean_orders
 from shoplake.plans import summaries
 from shoplake.sources.raw import Sources, load_sources
@@ -50,3 +50,16 @@ def test_revenue_trend_with_a_hot_order(hot):
     states = analytics.state_of(hot.customers, "customer_id", "customer_state")
     rows = clean_orders(hot.orders).join(states, "customer_id").join(hot.order_items, "order_id")
     assert trend.agg(F.sum("revenue")).first()[0] == rows.agg(F.sum(line_revenue())).first()[0]
+
+
+def test_the_wide_join_splits_a_hot_order(hot):
+    groups = silver.hot_order_groups(hot.order_items, piece_rows=40)
+    pieces = silver.in_pieces(hot.order_items, groups, repeat=False).groupBy("order_id", "piece").count()
+    largest = hot.order_items.groupBy("order_id").count().agg(F.max("count")).first()[0]
+    assert pieces.agg(F.max("count")).first()[0] < largest / 4
+    assert pieces.agg(F.sum("count")).first()[0] == hot.order_items.count()
+
+    tables = [getattr(hot, name) for name in ("orders", "order_items", "customers", "products", "sellers", "reviews")]
+    split, whole = (silver.consolidate_orders(*tables, at="2024-01-01", piece_rows=n) for n in (40, 10 ** 9))
+    assert split.count() == whole.count() > largest
+    assert split.exceptAll(whole).isEmpty()
