@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..operators.quality import split_reviews
 from ..operators.silver import stamp
 from ..sources.catalog import Warehouse, scratch_warehouse
-from ..sources.raw import extract_path, read_extract
+from ..sources.raw import extract_path, read_csv_by_name, read_extract
 from ..sources.schemas import SOURCE_SCHEMAS, STAMP, columns, raw_table_name
 
 BRONZE = "bronze"
@@ -55,6 +55,17 @@ def ingest(spark: SparkSession, source: str, path: str, warehouse: Warehouse, fm
     return ingest_frame(read_extract(spark, path, source, fmt), source, warehouse, load_id, count_rows)
 
 
+def ingest_by_name(spark: SparkSession, source: str, path: str, warehouse: Warehouse, load_id: str | None = None) -> str:
+    """Load a CSV extract whose columns were moved, dropped or added; returns the load id.
+
+    The table takes up new columns, null in the loads before.  The warehouse
+    must be one that merges schemas.
+    """
+    if not warehouse.merge_schema:
+        raise ValueError("extracts with changing columns need a warehouse with merge_schema")
+    return warehouse.write_load(stamp(read_csv_by_name(spark, path, source)), BRONZE, source, load_id)
+
+
 def loaded_rows(spark: SparkSession, warehouse: Warehouse, report: LoadReport) -> DataFrame:
     """The rows one load wrote, read back from the bronze table."""
     rows = warehouse.read_load(spark, BRONZE, report.table_name, report.load_id)

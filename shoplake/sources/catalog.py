@@ -43,6 +43,8 @@ class Warehouse:
     prefix: str = ""
     catalog: str | None = None
     fmt: str = "parquet"
+    #: Whether loads of a table may differ in columns; readers then find the columns of all loads.
+    merge_schema: bool = False
 
     def database(self, layer: str) -> str:
         db = f"{self.prefix}{layer}_{self.env}"
@@ -87,7 +89,8 @@ class Warehouse:
         bucketed = self._bucketed_name(layer, table, folders[0])
         if len(folders) == 1 and spark.catalog.tableExists(bucketed):
             return spark.table(bucketed)
-        return spark.read.format(self.fmt).load([f"{self.layer_folder(layer)}/{table}/{f}" for f in folders])
+        return (spark.read.format(self.fmt).option("mergeSchema", self.merge_schema)
+                .load([f"{self.layer_folder(layer)}/{table}/{f}" for f in folders]))
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite",
               partition_by: list[str] | None = None,
@@ -123,7 +126,8 @@ class Warehouse:
         self.ensure_layer(spark, layer)
         folders = ",".join(self.live_folders(spark, layer, table).values())
         spark.sql(f"CREATE OR REPLACE VIEW {_quote(self.table_name(layer, table))} AS "
-                  f"SELECT * FROM {self.fmt}.`{self.layer_folder(layer)}/{table}/{{{folders}}}`")
+                  f"SELECT * FROM {self.fmt}.`{self.layer_folder(layer)}/{table}/{{{folders}}}`"
+                  + (" WITH (mergeSchema = 'true')" if self.merge_schema else ""))
 
     def _bucketed_name(self, layer: str, table: str, folder: str) -> str:
         return f"{self.table_name(layer, table)}_{folder.replace('-', '_')}"

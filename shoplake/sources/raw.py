@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import MULTILINE_SOURCES, SOURCE_SCHEMAS, raw_table_name
 
@@ -58,6 +59,20 @@ def read_extract(spark: SparkSession, path: str, source: str, fmt: str = "csv",
     return spark.read.format(fmt).options(**options).schema(schema).load(path)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """Read an extract of ``source`` whose header, not the order of its fields, says what its columns are.
+
+    Known columns come first, in their declared order and types; those that the
+    extract lacks are null, and so are cells that do not parse.  Further columns
+    follow as text.  All files of one extract have the same header.
+    """
+    options = {**CSV_OPTIONS, "nullValue": NO_NULL_TOKEN, "multiLine": str(source in MULTILINE_SOURCES).lower()}
+    rows, schema = spark.read.options(**options).csv(path), SOURCE_SCHEMAS[source]
+    known = [(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType))
+             .alias(f.name) for f in schema]
+    return rows.select(*known, *[f"`{c}`" for c in rows.columns if c not in schema.names])
+
+
 def extract_path(source_dir: str, source: str, fmt: str = "parquet") -> str:
     """Conventional location of an extract inside a landing folder."""
     return f"{source_dir.rstrip('/')}/{raw_table_name(source)}.{fmt}"
