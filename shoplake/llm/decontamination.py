@@ -128,19 +128,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .withColumn("blocks", blocks(F.col("print"))))
 
     windows = materialize(hashed(item_windows(docs, items)))
-    known = hashed(items.withColumn("words", F.size("codes"))).select(
-        "item_id", "words", F.col("hashes").alias("item_hashes"), F.col("print").alias("item_print"),
-        F.col("blocks").alias("item_blocks"), F.posexplode("blocks").alias("block", "own"))
-    known = known.withColumn("value", F.explode(near_values(F.col("own")))).drop("own")
+    known = materialize(hashed(items.withColumn("words", F.size("codes"))).select(
+        F.monotonically_increasing_id().alias("item"), "item_id", F.col("hashes").alias("item_hashes"), "words",
+        F.col("print").alias("item_print")))
+    index = (known.select("item", "words", "item_print", F.posexplode(blocks(F.col("item_print"))).alias("block", "own"))
+             .withColumn("value", F.explode(near_values(F.col("own")))).drop("own"))
 
     def first_near_block(a: Column, b: Column) -> Column:
         return F.array_position(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= BLOCK_RADIUS), True) - 1
 
     near = (windows.select("*", F.posexplode("blocks").alias("block", "value"))
-            .join(known, ["words", "block", "value"])
+            .join(index, ["words", "block", "value"])
             # A pair that is near in several blocks counts at the first one.
-            .where(first_near_block(F.col("blocks"), F.col("item_blocks")) == F.col("block"))
+            .where(first_near_block(F.col("blocks"), blocks(F.col("item_print"))) == F.col("block"))
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+            .join(known.select("item", "item_id", "item_hashes"), "item")
             .withColumn("similarity", weighted_similarity(F.col("hashes"), F.col("item_hashes")))
             .where(F.col("similarity") >= SIMILARITY))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("place"))).alias("best")
