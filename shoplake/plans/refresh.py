@@ -63,7 +63,7 @@ def committed(spark: SparkSession, warehouse: Warehouse, run_id: str, step: str)
     """Whether ``run_id`` has committed the table of ``step``; exports are always written again."""
     layer, _, table = step.partition(":")
     wanted = load_id(run_id, table) if layer == BRONZE else run_id
-    return layer != "export" and wanted in warehouse.live_folders(spark, layer, table)
+    return layer != "export" and warehouse.has_load(spark, layer, table, wanted)
 
 
 def bronze_sources(spark: SparkSession, warehouse: Warehouse, run_id: str | None = None) -> Sources:

@@ -12,28 +12,51 @@ records.  Writes to one table are expected to follow one another.
 
 A load has an id: committing the same id again replaces the first attempt, so
 a repeated load never doubles rows.
+
+Commit records are kept in numbered sets.  A set that is full is followed by one
+that starts with all the table holds, so nobody has to read older ones.  On that
+occasion small loads are put together in one folder.  So a table that takes in a
+load every minute for years still has few records to read and few folders.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
 
 LOAD_ID = "load_id"
-COMMITS = "sequence long, load_id string, folder string, replaces boolean"
+COMMITS = "sequence long, load_id string, upto string, folder string, merges int, replaces boolean"
+#: Commits in a set of records, and folders of small loads that are put together.
+SET_COMMITS = 100
+#: Loads of this many bytes or more keep a folder of their own.
+LARGE_LOAD = 256 << 20
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder of a table: one load, or many small ones from ``load_id`` up to ``upto`` in the order of their ids."""
+
+    load_id: str
+    folder: str
+    upto: str | None = None
+    #: How often the rows were put together with others; none for folders that stay as they are.
+    merges: int | None = None
+
+    def may_hold(self, load_id: str) -> bool:
+        return self.load_id <= load_id <= (self.upto or self.load_id)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Where the layers of one environment live."""
@@ -59,23 +82,60 @@ class Warehouse:
     def ensure_layer(self, spark: SparkSession, layer: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database(layer))} LOCATION '{self.layer_folder(layer)}'")
 
-    def live_folders(self, spark: SparkSession, layer: str, table: str) -> dict[str, str]:
-        """Folder of each load that makes up the table now, by load id; none if it does not exist."""
-        try:
-            commits = spark.read.schema(COMMITS).json(f"{self.layer_folder(layer)}/{table}/commits").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
-        live: dict[str, str] = {}
-        for commit in sorted(commits, key=lambda c: c.sequence):
-            if commit.replaces:
-                live.clear()
-            live[commit.load_id] = commit.folder
-        return live
+    def _records(self, spark: SparkSession, layer: str, table: str) -> tuple[int, list[Row]]:
+        """Number and rows of the newest set of commit records."""
+        def stored(number: int) -> DataFrame | None:
+            try:
+                return spark.read.schema(COMMITS).json(f"{self.layer_folder(layer)}/{table}/commits/{number}")
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return None
+
+        newest, beyond = 0, 1
+        while stored(beyond) is not None:
+            newest, beyond = beyond, 2 * beyond
+        while beyond - newest > 1:
+            middle = (newest + beyond) // 2
+            newest, beyond = (newest, middle) if stored(middle) is None else (middle, beyond)
+        for number in range(newest, -1, -1):  # a write cut short can leave a set without records
+            found = stored(number)
+            if found is not None and (rows := found.collect()):
+                return number, rows
+        return 0, []
+
+    @staticmethod
+    def _live(records: list[Row]) -> list[Part]:
+        start = max((r.sequence for r in records if r.replaces), default=0)
+        live: dict[str, Part] = {}
+        for r in sorted(records, key=lambda r: r.sequence):
+            if r.sequence >= start:
+                live[r.folder if r.upto else r.load_id] = Part(r.load_id, r.folder, r.upto, r.merges)
+        return list(live.values())
+
+    def parts(self, spark: SparkSession, layer: str, table: str) -> list[Part]:
+        """The folders that make up the table now; none if it does not exist."""
+        return self._live(self._records(spark, layer, table)[1])
+
+    def _load(self, spark: SparkSession, layer: str, table: str, parts: list[Part]) -> DataFrame:
+        return (spark.read.format(self.fmt).option("mergeSchema", self.merge_schema)
+                .load([f"{self.layer_folder(layer)}/{table}/{p.folder}" for p in parts]))
+
+    def load_ids(self, spark: SparkSession, layer: str, table: str) -> list[str]:
+        """Ids of the loads that make up the table; small loads without rows may be missing."""
+        parts = self.parts(spark, layer, table)
+        merged = [p for p in parts if p.upto]
+        inside = self._load(spark, layer, table, merged).select(LOAD_ID).distinct().collect() if merged else []
+        return [r[0] for r in inside] + [p.load_id for p in parts if not p.upto]
+
+    def has_load(self, spark: SparkSession, layer: str, table: str, load_id: str) -> bool:
+        """Whether the table holds a load; false for a small one without rows that was put together with others."""
+        near = [p for p in self.parts(spark, layer, table) if p.may_hold(load_id)]
+        return (any(not p.upto for p in near)
+                or bool(near) and not self._load(spark, layer, table, near).where(F.col(LOAD_ID) == load_id).isEmpty())
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return bool(self.live_folders(spark, layer, table))
+        return bool(self.parts(spark, layer, table))
 
     def load_type(self, spark: SparkSession, layer: str, table: str) -> str:
         """'incremental' if the target table exists, otherwise 'full'."""
@@ -83,14 +143,13 @@ class Warehouse:
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         """The table as its last commit left it, also if another process wrote it."""
-        folders = list(self.live_folders(spark, layer, table).values())
-        if not folders:
+        parts = self.parts(spark, layer, table)
+        if not parts:
             raise LookupError(f"no table {self.table_name(layer, table)} under {self.root}")
-        bucketed = self._bucketed_name(layer, table, folders[0])
-        if len(folders) == 1 and spark.catalog.tableExists(bucketed):
+        bucketed = self._bucketed_name(layer, table, parts[0].folder)
+        if len(parts) == 1 and spark.catalog.tableExists(bucketed):
             return spark.table(bucketed)
-        return (spark.read.format(self.fmt).option("mergeSchema", self.merge_schema)
-                .load([f"{self.layer_folder(layer)}/{table}/{f}" for f in folders]))
+        return self._load(spark, layer, table, parts)
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite",
               partition_by: list[str] | None = None,
@@ -114,17 +173,63 @@ class Warehouse:
              .saveAsTable(self._bucketed_name(layer, table, folder)))
         else:
             writer.save(f"{base}/{folder}")
-        commit = spark.range(1).coalesce(1).select(
-            F.lit(time.time_ns()).alias("sequence"), F.lit(load_id or folder).alias("load_id"),
-            F.lit(folder).alias("folder"), F.lit(mode == "overwrite").alias("replaces"))
-        commit.write.mode("append").json(f"{base}/commits")
-        self.register(spark, layer, table)
+        loads = mode == "append" and LOAD_ID in df.columns and not (partition_by or bucket_by)
+        self._commit(spark, layer, table, Part(load_id or folder, folder, merges=0 if loads else None), mode == "overwrite")
         return self.table_name(layer, table)
 
+    def _commit(self, spark: SparkSession, layer: str, table: str, new: Part, replaces: bool) -> None:
+        """Make a written folder part of the table, in place of an earlier load of the same id."""
+        number, records = self._records(spark, layer, table)
+        others = [] if replaces else [p for p in self._live(records) if p.upto or p.load_id != new.load_id]
+        kept, added = [self._without(spark, layer, table, p, new.load_id) for p in others], [new]
+        if kept != others or len({r.sequence for r in records}) >= SET_COMMITS:
+            kept = self._put_together(spark, layer, table, kept)
+            number, added, replaces = number + 1, [*kept, new], True
+        sequence = max([time.time_ns(), *[r.sequence + 1 for r in records]])
+        rows = [(sequence, p.load_id, p.upto, p.folder, p.merges, replaces) for p in added]
+        (spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append")
+         .json(f"{self.layer_folder(layer)}/{table}/commits/{number}"))
+        self._show(spark, layer, table, [*kept, new])
+
+    def _without(self, spark: SparkSession, layer: str, table: str, part: Part, load_id: str) -> Part:
+        """The part itself, or a copy without the load if it is one of several in there."""
+        if not part.upto or not part.may_hold(load_id):
+            return part
+        rows = self._load(spark, layer, table, [part])
+        if rows.where(F.col(LOAD_ID) == load_id).isEmpty():
+            return part
+        return self._rewritten(rows.where(F.col(LOAD_ID) != load_id), layer, table, part)
+
+    def _put_together(self, spark: SparkSession, layer: str, table: str, parts: list[Part]) -> list[Part]:
+        """The parts, small ones that were merged equally often put together where there are many of them."""
+        for merges in sorted({p.merges for p in parts if p.merges is not None}):
+            alike = [p for p in parts if p.merges == merges]
+            if len(alike) < SET_COMMITS:
+                continue
+            files = spark.read.format("binaryFile").load([f"{self.layer_folder(layer)}/{table}/{p.folder}" for p in alike])
+            sizes = dict(files.groupBy(F.element_at(F.split("path", "/"), -2)).agg(F.sum("length")).collect())
+            small = [p for p in alike if sizes.get(p.folder, 0) < LARGE_LOAD]
+            settled = [replace(p, merges=None) for p in alike if p not in small]
+            parts = [p for p in parts if p not in alike] + settled
+            if small:
+                files_wanted = 1 + sum(sizes.get(p.folder, 0) for p in small) // LARGE_LOAD
+                rows = self._load(spark, layer, table, small).repartitionByRange(files_wanted, LOAD_ID)
+                whole = Part(min(p.load_id for p in small), "", max(p.upto or p.load_id for p in small), merges + 1)
+                parts.append(self._rewritten(rows, layer, table, whole))
+        return parts
+
+    def _rewritten(self, rows: DataFrame, layer: str, table: str, part: Part) -> Part:
+        folder = f"data-{uuid.uuid4().hex}"
+        rows.sortWithinPartitions(LOAD_ID).write.format(self.fmt).save(f"{self.layer_folder(layer)}/{table}/{folder}")
+        return replace(part, folder=folder)
+
     def register(self, spark: SparkSession, layer: str, table: str) -> None:
         """Make the table's current rows readable by name in this session's catalog."""
         self.ensure_layer(spark, layer)
-        folders = ",".join(self.live_folders(spark, layer, table).values())
+        self._show(spark, layer, table, self.parts(spark, layer, table))
+
+    def _show(self, spark: SparkSession, layer: str, table: str, parts: list[Part]) -> None:
+        folders = ",".join(p.folder for p in parts)
         spark.sql(f"CREATE OR REPLACE VIEW {_quote(self.table_name(layer, table))} AS "
                   f"SELECT * FROM {self.fmt}.`{self.layer_folder(layer)}/{table}/{{{folders}}}`"
                   + (" WITH (mergeSchema = 'true')" if self.merge_schema else ""))
@@ -134,15 +239,17 @@ class Warehouse:
 
     def write_load(self, df: DataFrame, layer: str, table: str, load_id: str | None = None) -> str:
         """Append ``df`` as one load; repeating a ``load_id`` replaces it.  Returns the load id."""
-        load_id = load_id or uuid.uuid4().hex
+        load_id = load_id or f"{time.time_ns()}-{uuid.uuid4().hex}"  # ascending, so it is not looked for in earlier loads
         self.write(df.withColumn(LOAD_ID, F.lit(load_id)), layer, table, mode="append", load_id=load_id)
         return load_id
 
     def read_load(self, spark: SparkSession, layer: str, table: str, *load_ids: str) -> DataFrame:
         """Rows that one or more loads wrote, without the load id."""
-        live = self.live_folders(spark, layer, table)
-        folders = [f"{self.layer_folder(layer)}/{table}/{live[load_id]}" for load_id in load_ids]
-        return spark.read.format(self.fmt).load(folders).drop(LOAD_ID)
+        parts = [p for p in self.parts(spark, layer, table) if any(map(p.may_hold, load_ids))]
+        if not parts:
+            raise LookupError(f"no load {', '.join(load_ids)} in {self.table_name(layer, table)}")
+        rows = self._load(spark, layer, table, parts)
+        return (rows.where(F.col(LOAD_ID).isin(*load_ids)) if any(p.upto for p in parts) else rows).drop(LOAD_ID)
 
 
 def scratch_warehouse(spark: SparkSession, name: str, env: str = "dev") -> Warehouse:

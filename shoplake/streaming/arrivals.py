@@ -51,8 +51,8 @@ def arrived(spark: SparkSession, warehouse: Warehouse, loads: dict[str, list[str
 
 def apply_new_loads(spark: SparkSession, warehouse: Warehouse) -> bool:
     """Bring silver and gold up to date with bronze; returns whether there was anything new."""
-    live = {source: list(warehouse.live_folders(spark, "bronze", source)) for source in SOURCE_SCHEMAS}
-    applied = warehouse.live_folders(spark, "silver", APPLIED)
+    live = {source: warehouse.load_ids(spark, "bronze", source) for source in SOURCE_SCHEMAS}
+    applied = warehouse.exists(spark, "silver", APPLIED)
     done = {tuple(r) for r in warehouse.read(spark, "silver", APPLIED).select("source", "load").collect()} if applied else set()
     new = {source: [x for x in loads if (source, x) not in done] for source, loads in live.items()}
     if applied and not any(new.values()):

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 from shoplake.plans import refresh, summaries
+from shoplake.sources import catalog
 from shoplake.sources.catalog import Warehouse, scratch_warehouse
 from tests.compare import normalize, spark_rows
 
@@ -56,3 +57,44 @@ def test_other_processes_find_the_tables(spark, sf0001):
     got = warehouse.read(spark, "gold", "product_summary")
     assert normalize(spark_rows(got)) == normalize(spark_rows(summaries.product_summary_of(spark, sf0001)))
     assert warehouse.read(spark, "bronze", "orders").count() == 2 * spark.read.parquet(f"{sf0001}/shop_orders.parquet").count()
+
+
+def test_many_loads_leave_few_records_and_folders(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "SET_COMMITS", 4)
+    warehouse, want = scratch_warehouse(spark, "many"), {}
+    for k in range(40):
+        load = f"batch-{k:03d}"
+        want[load] = [k, k + 1]
+        warehouse.write_load(spark.createDataFrame([(k,), (k + 1,)], "n long").coalesce(1), "bronze", "numbers", load)
+        if k == 33:  # repeat a load that was put together with others long ago
+            want["batch-002"] = [-1]
+            warehouse.write_load(spark.createDataFrame([(-1,)], "n long").coalesce(1), "bronze", "numbers", "batch-002")
+    number, records = warehouse._records(spark, "bronze", "numbers")
+    assert number > 5 and len(records) < 16 and len(warehouse.parts(spark, "bronze", "numbers")) < 13
+    rows = sorted((load, n) for load, numbers in want.items() for n in numbers)
+    for table in (warehouse.read(spark, "bronze", "numbers"), spark.table(warehouse.table_name("bronze", "numbers"))):
+        assert sorted((r["load_id"], r["n"]) for r in table.collect()) == rows
+    assert sorted(warehouse.load_ids(spark, "bronze", "numbers")) == sorted(want)
+    assert sorted(r["n"] for r in warehouse.read_load(spark, "bronze", "numbers", "batch-001", "batch-039").collect()) == [1, 2, 39, 40]
+    assert warehouse.has_load(spark, "bronze", "numbers", "batch-005")
+    assert not warehouse.has_load(spark, "bronze", "numbers", "batch-0055")
+
+
+def test_large_loads_keep_their_folders(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "SET_COMMITS", 3)
+    monkeypatch.setattr(catalog, "LARGE_LOAD", 5_000)
+    warehouse = scratch_warehouse(spark, "large")
+    for k, rows in enumerate((10, 100_000, 10, 10, 10, 10, 10)):
+        warehouse.write_load(spark.range(rows).coalesce(1), "bronze", "numbers", f"load-{k}")
+    parts = {p.load_id: p for p in warehouse.parts(spark, "bronze", "numbers")}
+    assert parts["load-1"].upto is None and parts["load-1"].merges is None and parts["load-0"].upto
+    assert warehouse.read(spark, "bronze", "numbers").count() == 100_060
+
+
+def test_a_set_of_records_cut_short_is_passed_over(spark):
+    warehouse = scratch_warehouse(spark, "cut")
+    warehouse.write(spark.range(5), "silver", "numbers")
+    os.makedirs(f"{warehouse.layer_folder('silver')}/numbers/commits/1/_temporary/0")
+    assert warehouse.read(spark, "silver", "numbers").count() == 5
+    warehouse.write(spark.range(7), "silver", "numbers")
+    assert warehouse.read(spark, "silver", "numbers").count() == 7
