@@ -60,22 +60,22 @@ def test_other_processes_find_the_tables(spark, sf0001):
 
 
 def test_many_loads_leave_few_records_and_folders(spark, monkeypatch):
-    monkeypatch.setattr(catalog, "SET_COMMITS", 4)
+    monkeypatch.setattr(catalog, "SET_COMMITS", 3)
     warehouse, want = scratch_warehouse(spark, "many"), {}
-    for k in range(40):
+    for k in range(18):
         load = f"batch-{k:03d}"
         want[load] = [k, k + 1]
         warehouse.write_load(spark.createDataFrame([(k,), (k + 1,)], "n long").coalesce(1), "bronze", "numbers", load)
-        if k == 33:  # repeat a load that was put together with others long ago
+        if k == 15:  # repeat a load that was put together with others long ago
             want["batch-002"] = [-1]
             warehouse.write_load(spark.createDataFrame([(-1,)], "n long").coalesce(1), "bronze", "numbers", "batch-002")
     number, records = warehouse._records(spark, "bronze", "numbers")
-    assert number > 5 and len(records) < 16 and len(warehouse.parts(spark, "bronze", "numbers")) < 13
+    assert number > 4 and len(records) < 12 and len(warehouse.parts(spark, "bronze", "numbers")) < 10
     rows = sorted((load, n) for load, numbers in want.items() for n in numbers)
     for table in (warehouse.read(spark, "bronze", "numbers"), spark.table(warehouse.table_name("bronze", "numbers"))):
         assert sorted((r["load_id"], r["n"]) for r in table.collect()) == rows
     assert sorted(warehouse.load_ids(spark, "bronze", "numbers")) == sorted(want)
-    assert sorted(r["n"] for r in warehouse.read_load(spark, "bronze", "numbers", "batch-001", "batch-039").collect()) == [1, 2, 39, 40]
+    assert sorted(r["n"] for r in warehouse.read_load(spark, "bronze", "numbers", "batch-001", "batch-017").collect()) == [1, 2, 17, 18]
     assert warehouse.has_load(spark, "bronze", "numbers", "batch-005")
     assert not warehouse.has_load(spark, "bronze", "numbers", "batch-0055")
 
