@@ -19,6 +19,8 @@ from shoplake.session import materialize, run_folder
 
 #: Least probability of the likeliest language.
 LANGUAGE_CERTAINTY = 0.5
+#: Column that tells documents apart while near copies are looked for.
+ROW_KEY = "_id_and_text"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +38,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once if its row is repeated.
+    """One document of each group of near copies, once if its row is repeated.
 
-    Documents without an id cannot be told apart and go.
+    Id and text together tell documents apart, so those without an id and
+    different texts under one id each count.
     """
-    found = simhash_duplicates.near_duplicates(docs, shingle_words=4, radius=4)
-    kept = materialize(found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")))
-    once, repeated = (docs.join(sent_if_small(kept.where(rows)).select("doc_id"), "doc_id", "left_semi")
+    keyed = docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+    found = simhash_duplicates.near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), shingle_words=4, radius=4)
+    kept = materialize(found.where("doc_id = component_id").groupBy(F.col("doc_id").alias(ROW_KEY)).agg(F.count("*").alias("rows")))
+    once, repeated = (keyed.join(sent_if_small(kept.where(rows)).select(ROW_KEY), ROW_KEY, "left_semi")
                       for rows in ("rows = 1", "rows > 1"))
-    return once.unionByName(repeated.dropDuplicates(["doc_id"])).select(docs.columns)
+    return once.unionByName(repeated.dropDuplicates([ROW_KEY])).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
