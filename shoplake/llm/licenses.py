@@ -2,8 +2,8 @@
 
 A multinomial logistic regression over the words and word pairs of a paragraph
 tells licence families from ordinary text.  It learns from the statements
-below, alone and inside paragraphs of the collection, and from ordinary
-paragraphs as the class ``unknown``.  Ordinary paragraphs that it has not seen
+below, alone and inside paragraphs of the collection, and from all ordinary
+paragraphs as the class ``unknown``, but for a fifth.  These, which it has not seen,
 set how sure it must be that a paragraph states a licence.  Then every family of
 which the paragraph holds most of a statement is reported.  Statements of different
 families can be nearly alike; the family counts whose statement fits best, and all of
@@ -21,7 +21,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.samples import about
 from shoplake.session import materialize
 
 #: How licences are stated, by family; the short forms stand alone in real notices.
@@ -80,8 +79,6 @@ STATEMENTS = {
 }
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *STATEMENTS]
-#: Documents, about, whose paragraphs serve as ordinary text in training and calibration.
-ORDINARY_DOCUMENTS = 500
 #: Share of unseen ordinary paragraphs that may pass as a licence before comparison.
 FALSE_ALARMS = 0.001
 #: Bounds of the certainty that this asks for; the upper one holds if few paragraphs could be tried.
@@ -115,15 +112,27 @@ def statement_terms(text: str) -> list[str]:
     return sorted({*words, *map(" ".join, zip(words, words[1:]))})
 
 
-def with_features(lines: DataFrame) -> DataFrame:
-    """``lines`` with their ``terms`` and a vector of those that occur in known statements.
+#: All terms of known statements, each at the place it has in feature vectors.
+KNOWN_TERMS = sorted({t for texts in STATEMENTS.values() for text in texts for t in statement_terms(text)})
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """``rows`` with a vector of those of their ``terms`` that occur in known statements.
 
     What other terms say is said by the absence of these, so the vectors stay
     a few hundred wide.
     """
-    used = sorted({t for texts in STATEMENTS.values() for text in texts for t in statement_terms(text)})
-    return CountVectorizerModel.from_vocabulary(used, inputCol="terms", outputCol="features").transform(
-        lines.withColumn("terms", terms(F.col("line"))))
+    return CountVectorizerModel.from_vocabulary(KNOWN_TERMS, inputCol="terms", outputCol="features").transform(rows)
+
+
+def featured_paragraphs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``paragraph`` and ``features`` of each paragraph that has text."""
+    return with_features(paragraphs(docs).withColumn("terms", terms(F.col("line")))).select("doc_id", "paragraph", "features")
+
+
+def known_terms(features: str) -> Column:
+    """Places in ``KNOWN_TERMS`` of the terms that a feature vector holds."""
+    return F.unwrap_udt(features)["indices"]
 
 
 def statements(spark: SparkSession) -> DataFrame:
@@ -135,9 +144,9 @@ def statements(spark: SparkSession) -> DataFrame:
 
 
 def statement_shares(held: Column) -> dict[tuple[str, frozenset[str]], Column]:
-    """For each known statement, by family and terms, the share of these that a paragraph's terms hold."""
+    """For each known statement, by family and terms, the share of these that a paragraph's ``known_terms`` hold."""
     known = {(family, frozenset(statement_terms(text))) for family, texts in STATEMENTS.items() for text in texts}
-    return {(family, own): F.size(F.array_intersect(held, F.array(*map(F.lit, sorted(own))))) / len(own)
+    return {(family, own): F.size(F.array_intersect(held, F.array(*[F.lit(KNOWN_TERMS.index(t)) for t in sorted(own)]))) / len(own)
             for family, own in sorted(known, key=lambda k: (k[0], sorted(k[1])))}
 
 
@@ -158,28 +167,40 @@ def confirmed_families(shares: Column) -> Column:
     return F.filter(F.array(*found), lambda f: f["statement_share"] > 0)
 
 
-def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """The classifier, and the probability from which a licence prediction counts."""
-    spark = docs.sparkSession
-    known = statements(spark)
-    ordinary = paragraphs(about(docs.select("doc_id", "text"), ORDINARY_DOCUMENTS))
-    ordinary = materialize(ordinary.withColumn("terms", terms(F.col("line"))))
-    ordinary = ordinary.where(F.greatest(*statement_shares(F.col("terms")).values()) < 0.5).drop("terms")
-    # By a hash, a fifth is kept for calibration, two fifths get a statement put before or after them.
-    ordinary = materialize(ordinary.withColumn("part", F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(5))))
+def training_rows(featured: DataFrame) -> DataFrame:
+    """``label`` (null for ordinary text kept for calibration), ``features`` and ``weight`` to learn from.
+
+    All paragraphs of ``featured`` count that state no licence; equal ones make one row
+    that weighs as much.  By a hash, a fifth is kept for calibration and two fifths get a
+    statement added.
+    """
+    known = materialize(statements(featured.sparkSession).withColumn("added", terms(F.col("line"))))
     count = sum(map(len, STATEMENTS.values()))
-    mixed = (ordinary.where("part in (1, 2)").withColumnRenamed("line", "rest")
-             .withColumn("number", F.pmod(F.xxhash64("rest"), F.lit(count)).cast("int")).join(F.broadcast(known), "number")
-             .select("label", F.when(F.col("part") == 1, F.concat_ws(" ", "rest", "line"))
-                     .otherwise(F.concat_ws(" ", "line", "rest")).alias("line"), F.lit(1.0).alias("weight")))
-    rows = (known.select("label", "line", F.lit(100.0).alias("weight")).union(mixed)
-            .union(ordinary.where("part > 2").select(F.lit(0), "line", F.lit(1.0))))
-    model = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=20).fit(
-        materialize(with_features(rows).select("label", "weight", "features").coalesce(4)))
+    dealt = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(5 * count))
+    use = F.when(dealt < count, -2).when(dealt < 3 * count, dealt % count).otherwise(-1).alias("number")
+    # Stored first, so that shares are worked out once for equal paragraphs, not for each.
+    ordinary = materialize(featured.groupBy("features", use).agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    ordinary = materialize(ordinary.where(F.greatest(*statement_shares(known_terms("features")).values()) < 0.5))
+    held = F.transform(known_terms("features"), lambda i: F.element_at(F.array(*map(F.lit, KNOWN_TERMS)), i + 1))
+    mixed = with_features(ordinary.join(F.broadcast(known), "number").select(
+        "label", F.array_union(held, "added").alias("terms"), "weight"))
+    # Statements that stand alone weigh as much as all ordinary text together.
+    total = ordinary.agg(F.sum("weight")).first()[0] or 0
+    alone = with_features(known.select("label", F.col("added").alias("terms"), F.lit(max(100.0, total / count)).alias("weight")))
+    plain = ordinary.where("number < 0").select(F.when(F.col("number") == -1, 0).alias("label"), "features", "weight")
+    return plain.union(mixed.select(plain.columns)).union(alone.select(plain.columns))
+
+
+def train(featured: DataFrame) -> tuple[LogisticRegressionModel, float]:
+    """The classifier, and the probability from which a licence prediction counts."""
+    rows = materialize(training_rows(featured))
+    model = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=20).fit(rows.where("label is not null"))
     # One column is all that later steps read, so the model runs once per paragraph.
     model = model.setRawPredictionCol("").setPredictionCol("")
-    unseen = model.transform(with_features(ordinary.where("part = 0")))
-    least = unseen.agg(F.percentile(1 - vector_to_array("probability")[0], 1 - FALSE_ALARMS)).first()[0]
+    # Counted by ten thousandths, so that no task holds all certainties.
+    certainty = F.ceil((1 - vector_to_array("probability")[0]) * 10_000) / 10_000
+    unseen = model.transform(rows.where("label is null")).groupBy(certainty.alias("certainty")).agg(F.sum("weight").cast("long").alias("n"))
+    least = unseen.agg(F.percentile("certainty", 1 - FALSE_ALARMS, F.col("n"))).first()[0]
     return model, min(max(LEAST_CERTAINTY, least or 0), MOST_CERTAINTY)
 
 
@@ -190,11 +211,13 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     Documents without a notice, null and blank texts give no row; repeated
     documents give their rows again.  Only ``doc_id`` and ``text`` are read.
     """
-    model, least = train(docs)
-    scored = model.transform(with_features(paragraphs(docs))).select("doc_id", "paragraph", "terms", vector_to_array("probability").alias("chances"))
+    featured = materialize(featured_paragraphs(docs))
+    model, least = train(featured)
+    scored = model.transform(featured).select("doc_id", "paragraph", "features", vector_to_array("probability").alias("chances"))
     # Arrays of one or no element, so that the shares are only worked out for likely paragraphs.
-    likely = scored.select("doc_id", "paragraph", F.inline(F.when(1 - F.col("chances")[0] >= least, F.array(F.struct("terms", "chances")))))
-    compared = likely.withColumn("shares", F.array(*statement_shares(F.col("terms")).values()))
+    likely = scored.select("doc_id", "paragraph", F.inline(F.when(
+        1 - F.col("chances")[0] >= least, F.array(F.struct(known_terms("features").alias("held"), "chances")))))
+    compared = likely.withColumn("shares", F.array(*statement_shares(F.col("held")).values()))
     found = compared.select("doc_id", "paragraph", "chances", F.inline(confirmed_families(F.col("shares"))))
     names = F.array(*map(F.lit, FAMILIES))
     return found.select("doc_id", "paragraph", names[F.col("label")].alias("family"), F.col("chances")[F.col("label")].alias("probability"),

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.llm import licenses
 from shoplake.llm.licenses import STATEMENTS, find_licenses
 
 
@@ -36,8 +37,8 @@ HEADERS = {
 // it under the terms of the GNU Affero General Public License as
 // published by the Free Software Foundation, either version 3 of the
 // License, or (at your option) any later version.""",
-    "bsd": """Redistribution and use in source and binary forms, with or without
-modification, are permitted provided that the following conditions
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
 are met:""",
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -59,3 +60,12 @@ def test_usual_headers_wrapped_over_lines(spark, sf001):
     want = [(-1 - i, family) for i, family in enumerate(HEADERS)]
     want += [(-100, "apache"), (-100, "mit"), (-101, "gpl"), (-101, "lgpl"), (-102, "bsd"), (-103, "mit"), (-103, "mit")]
     assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_all_paragraphs_are_learned_from(spark):
+    # Made-up documents: far more than a model needs, each with three paragraphs, two of them alike everywhere.
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('This is the work.\nA copy of ', id, ' in the source.\nThis is the work.') AS text")
+    rows = licenses.training_rows(licenses.featured_paragraphs(docs)).toPandas()
+    learned = rows[rows["weight"] % 1 == 0]  # not the known statements alone, whose weight is a fraction here
+    assert learned["weight"].sum() == 3 * 4000
+    assert abs(learned["weight"][learned["label"].isna()].sum() / (3 * 4000) - 0.2) < 0.02
