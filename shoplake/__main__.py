@@ -133,18 +133,12 @@ def run_layer(spark, args: argparse.Namespace) -> None:
         if not args.source:
             raise SystemExit("--source is required for the bronze layer")
         tables = args.tables.split(",") if args.tables else list(SOURCE_SCHEMAS)
-        for source in tables:
-            report = bronze.ingest(spark, source, extract_path(args.source, source, args.format), warehouse,
-                                   args.format)
+        for report in bronze.ingest_all(spark, args.source, warehouse, args.format, tables=tables):
             print(f"{report.table_name}: {report.rows_loaded} rows, {report.load_type} load")
     elif args.name == "silver":
-        sources = refresh.bronze_sources(spark, warehouse)
-        refresh.write_silver_wide(sources, warehouse)
-        refresh.write_silver_payments(sources, warehouse)
+        refresh.build_silver(refresh.bronze_sources(spark, warehouse), warehouse)
     elif args.name == "gold":
-        paid = refresh.stored_paid_rows(spark, warehouse)
-        for table in refresh.GOLD_TABLES:
-            refresh.write_gold(paid, warehouse, table)
+        refresh.build_gold(spark, warehouse)
     else:
         export_dir = args.exports or f"{warehouse.root.rstrip('/')}/exports"
         export_gold({t: warehouse.read(spark, "gold", t) for t in refresh.GOLD_TABLES}, export_dir)

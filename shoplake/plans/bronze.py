@@ -10,6 +10,7 @@ reveals.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -120,17 +121,18 @@ REPORT_SCHEMA = T.StructType([
 
 
 def ingest_all(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str = "parquet",
-               load_ids: dict[str, str] | None = None, parallel_loads: int = 4) -> list[LoadReport]:
-    """Run the seven bronze loads of one environment, up to ``parallel_loads`` at a time.
+               load_ids: dict[str, str] | None = None, parallel_loads: int = 4,
+               tables: Iterable[str] = tuple(SOURCE_SCHEMAS)) -> list[LoadReport]:
+    """Run the bronze loads of one environment, of all seven sources or of ``tables``, up to ``parallel_loads`` at a time.
 
     The loads write different tables, so Spark runs them as concurrent jobs;
-    the reports come back in source order.
+    the reports come back in the order of ``tables``.
     """
     warehouse.ensure_layer(spark, BRONZE)
     with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
         futures = [pool.submit(ingest, spark, source, extract_path(source_dir, source, fmt), warehouse, fmt,
                                (load_ids or {}).get(source))
-                   for source in SOURCE_SCHEMAS]
+                   for source in tables]
         return [future.result() for future in futures]
 
 

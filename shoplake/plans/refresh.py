@@ -193,13 +193,27 @@ UNION ALL SELECT 'product_summary', count(*) FROM product_summary
 UNION ALL SELECT 'seller_summary', count(*) FROM seller_summary"""
 
 
+def build_silver(sources: Sources, warehouse: Warehouse) -> None:
+    """Write the two silver tables, as concurrent Spark jobs."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(write, sources, warehouse) for write in (write_silver_wide, write_silver_payments)]
+    for table in started:
+        table.result()
+
+
+def build_gold(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Write the three gold tables from the stored silver tables, as concurrent Spark jobs."""
+    paid = stored_paid_rows(spark, warehouse)
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(write_gold, paid, warehouse, table) for table in GOLD_TABLES]
+    for table in started:
+        table.result()
+
+
 def build_silver_and_gold(spark: SparkSession, sources: Sources, warehouse: Warehouse) -> None:
     """Write the two silver tables, then the three gold tables built from them."""
-    write_silver_wide(sources, warehouse)
-    write_silver_payments(sources, warehouse)
-    paid = stored_paid_rows(spark, warehouse)
-    for table in GOLD_TABLES:
-        write_gold(paid, warehouse, table)
+    build_silver(sources, warehouse)
+    build_gold(spark, warehouse)
 
 
 def export_gold_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None,

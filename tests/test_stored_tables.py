@@ -98,3 +98,10 @@ def test_a_set_of_records_cut_short_is_passed_over(spark):
     assert warehouse.read(spark, "silver", "numbers").count() == 5
     warehouse.write(spark.range(7), "silver", "numbers")
     assert warehouse.read(spark, "silver", "numbers").count() == 7
+
+
+def test_a_commit_starts_no_python_worker(spark, monkeypatch):
+    warehouse = scratch_warehouse(spark, "workers")
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    warehouse.write(spark.range(3), "silver", "numbers")
+    assert warehouse.read(spark, "silver", "numbers").count() == 3
